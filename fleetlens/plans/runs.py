@@ -13,16 +13,34 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.operators import anomalies, capacity, jobs, processes, rollup, timelines, usage
-from fleetlens.sources import captures
-from fleetlens.sources.archive import ReportWindow, archive_window, read_table
+from fleetlens import schemas
+from fleetlens.functions.columns import ntz_literal
+from fleetlens.operators import anomalies, capacity, jobs, maintenance, processes, rollup, timelines, usage
+from fleetlens.plans import jobs as plan_jobs
+from fleetlens.plans import reports
+from fleetlens.sources import archive, captures
+from fleetlens.sources.archive import ReportWindow, archive_window, default_window, new_workspace, read_table
+from fleetlens.sources.store import StoredTable
+from fleetlens.streaming import jobs as streams
+
+LINE_STATS = "host STRING, command STRING, snapshot_time_epoch BIGINT, lines BIGINT, parsed BIGINT, skipped BIGINT"
 
 
 def _window(spark, base_dir, window):
     return window or archive_window(spark, base_dir)
 
 
+# Open job records that started this long before a report period are
+# treated as stale (never closed) rather than running.
+STALE_OPEN_JOB_AGE = timedelta(days=7)
+
+
+def stale_cutoff(window: ReportWindow) -> datetime:
+    return datetime.combine(window.start, datetime.min.time()) - STALE_OPEN_JOB_AGE
+
+
 def _processes(spark, base_dir):
     return read_table(spark, base_dir, "processes")
 
@@ -184,9 +202,11 @@ def drain_intervals(spark: SparkSession, base_dir: str, width: int = 30) -> Data
 def job_node_intervals(spark: SparkSession, base_dir: str, window: ReportWindow | None = None,
                        open_since: datetime | None = None) -> DataFrame:
     """Job intervals per node over the report period. ``open_since`` drops
-    open job records that started before it (stale records)."""
+    open job records that started before it (by default the stale-record
+    cutoff, a week before the period)."""
     w = _window(spark, base_dir, window)
-    return timelines.job_node_intervals(_jobs(spark, base_dir), w.start, w.end, w.now, open_since)
+    return timelines.job_node_intervals(_jobs(spark, base_dir), w.start, w.end, w.now,
+                                        open_since or stale_cutoff(w))
 
 
 def jobs_at_bucket(spark: SparkSession, base_dir: str, window: ReportWindow | None = None,
@@ -227,9 +247,7 @@ def stale_open_jobs(spark: SparkSession, base_dir: str, cutoff: datetime | None
     """Open job records that started before ``cutoff`` (by default one week
     before the report period)."""
     w = _window(spark, base_dir, window)
-    if cutoff is None:
-        cutoff = datetime.combine(w.start - timedelta(days=7), datetime.min.time())
-    return jobs.stale_open_jobs(_jobs(spark, base_dir), cutoff, w.now)
+    return jobs.stale_open_jobs(_jobs(spark, base_dir), cutoff or stale_cutoff(w), w.now)
 
 
 def job_memory_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -349,3 +367,167 @@ def quota_usage(spark: SparkSession, base_dir: str, pool: str = captures.DEFAULT
 def capacity_snapshot(spark: SparkSession, base_dir: str, pool: str = captures.DEFAULT_POOL) -> DataFrame:
     snap = capacity.capacity_snapshot(cluster_capacity(spark, base_dir, pool), quota_usage(spark, base_dir, pool))
     return snap.select(*capacity.SNAPSHOT_COLUMNS)
+
+
+# ------------------------------------------------------------ reports
+
+def overview_report(spark: SparkSession, base_dir: str, window: ReportWindow | None = None,
+                    open_since: datetime | None = None) -> DataFrame:
+    w = _window(spark, base_dir, window)
+    return reports.overview_report(_hosts(spark, base_dir), capped(spark, base_dir),
+                                   read_table(spark, base_dir, "gpu_stats"), _nodes(spark, base_dir),
+                                   _jobs(spark, base_dir), w.start, w.end, w.now, open_since or stale_cutoff(w))
+
+
+def per_user_report(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
+    w = _window(spark, base_dir, window)
+    return reports.per_user_report(_hosts(spark, base_dir), capped(spark, base_dir), w.start, w.end)
+
+
+def analytics_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.analytics_report(spark, _hosts(spark, base_dir), capped(spark, base_dir))
+
+
+def process_history_report(spark: SparkSession, base_dir: str, host: str | None = None,
+                           pid: int | None = None, window: ReportWindow | None = None) -> DataFrame:
+    """History of one process id over the 7 days before ``now``; by default
+    the process id sampled most often in that range."""
+    samples = _processes(spark, base_dir)
+    w = _window(spark, base_dir, window)
+    start = datetime.combine(w.now.date() - timedelta(days=7), datetime.min.time())
+    end = w.now + timedelta(days=1)
+    if host is None or pid is None:
+        recent = samples.filter(F.col("host").isNotNull() & F.col("pid").isNotNull()
+                                & F.col("snapshot_datetime").between(ntz_literal(start), ntz_literal(end)))
+        keys = (recent.groupBy("host", "pid").count().orderBy(F.desc("count"), "host", "pid").limit(1)
+                .select("host", "pid"))
+    else:
+        keys = spark.createDataFrame([(host, pid)], "host string, pid int")
+    return reports.process_history_report(samples, keys, start, end)
+
+
+def capacity_report(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write the live capacity document to ``target`` (a stored table,
+    replacing the previous document) and return it."""
+    doc = reports.capacity_report(capacity_snapshot_full(spark, base_dir))
+    table = StoredTable(spark, target or new_workspace(spark, "capacity_report"), "json STRING")
+    table.replace(doc)
+    return table.read()
+
+
+def capacity_snapshot_full(spark: SparkSession, base_dir: str, pool: str = captures.DEFAULT_POOL) -> DataFrame:
+    return capacity.capacity_snapshot(cluster_capacity(spark, base_dir, pool), quota_usage(spark, base_dir, pool))
+
+
+def export_json(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write the top-users report as JSON lines to ``target`` and return
+    (rank, json) read back from it."""
+    target = target or new_workspace(spark, "export_json")
+    doc = maintenance.export_json(top_users_core_hours(spark, base_dir))
+    doc.write.mode("errorifexists").text(target)
+    lines = spark.read.text(target)
+    return lines.select(F.get_json_object("value", "$.rank").cast("int").alias("rank"), F.col("value").alias("json"))
+
+
+def scan_time_range(spark: SparkSession, base_dir: str, start=None, end=None, now: datetime | None = None) -> DataFrame:
+    """Process samples of a date range; by default 14 days before ``now`` to
+    the day after it."""
+    if start is None or end is None:
+        d = default_window(now or archive_window(spark, base_dir).now)
+        start, end = start or d.start, end or d.end
+    return archive.scan_time_range(_processes(spark, base_dir), start, end)
+
+
+def expire_process_summary(spark: SparkSession, base_dir: str, days: int = 90, now: datetime | None = None) -> DataFrame:
+    now = now or archive_window(spark, base_dir).now
+    return maintenance.expire_process_summary(_summary(spark, base_dir), now, days)
+
+
+def upsert_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The job table after folding in every accounting capture."""
+    return maintenance.upsert_jobs(_jobs(spark, base_dir), captures.accounting_rows(_captures(spark, base_dir)))
+
+
+def upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The node history after upserting every node-state capture."""
+    fresh = plan_jobs.node_rows(_captures(spark, base_dir))
+    return maintenance.upsert_latest(_nodes(spark, base_dir), fresh).select(*maintenance.NODE_COLUMNS)
+
+
+# ------------------------------------------------------------ batch jobs (write to a workspace)
+
+def ingest_process_captures(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_workspace(spark, "ingest_process_captures")
+    history = StoredTable(spark, f"{root}/processes", schemas.PROCESSES, by_day="snapshot_datetime")
+    stats = StoredTable(spark, f"{root}/line_stats", LINE_STATS)
+    plan_jobs.ingest_process_captures(_captures(spark, base_dir), history, stats)
+    return history.read()
+
+
+def ingest_gpu_captures(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_workspace(spark, "ingest_gpu_captures")
+    history = StoredTable(spark, f"{root}/gpu_stats", schemas.GPU_STATS, by_day="snapshot_datetime")
+    stats = StoredTable(spark, f"{root}/line_stats", LINE_STATS)
+    plan_jobs.ingest_gpu_captures(_captures(spark, base_dir), history, stats)
+    return history.read()
+
+
+def backfill_load_summary(spark: SparkSession, base_dir: str, window: ReportWindow | None = None,
+                          root: str | None = None) -> DataFrame:
+    """Rebuild the archive period of the load table in one job."""
+    w = _window(spark, base_dir, window)
+    table = StoredTable(spark, root or new_workspace(spark, "load_summary"), schemas.LOAD_SUMMARY,
+                        by_day="snapshot_datetime")
+    start = datetime.combine(w.start, datetime.min.time())
+    end = datetime.combine(w.end + timedelta(days=1), datetime.min.time())
+    return plan_jobs.backfill_load_summary(_processes(spark, base_dir), table, start, end)
+
+
+def collect_job_accounting(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    table = plan_jobs.job_table(spark, root or new_workspace(spark, "slurm_jobs"), _jobs(spark, base_dir))
+    return plan_jobs.collect_job_accounting(_captures(spark, base_dir), table)
+
+
+def collect_capacity(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_workspace(spark, "capacity")
+    history = plan_jobs.node_history(spark, f"{root}/slurm_node_alloc", _nodes(spark, base_dir))
+    live = StoredTable(spark, f"{root}/live_snapshot", plan_jobs.SNAPSHOT_STORE)
+    return plan_jobs.collect_capacity(_captures(spark, base_dir), history, live)
+
+
+# ------------------------------------------------------------ streams (run to completion)
+
+def stream_load_rollup(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_workspace(spark, "stream_load_rollup")
+    history = StoredTable(spark, f"{root}/processes", schemas.PROCESSES, by_day="snapshot_datetime")
+    load_table = StoredTable(spark, f"{root}/load_summary", schemas.LOAD_SUMMARY, by_day="snapshot_datetime")
+    src = streams.read_stream(spark, base_dir, schemas.PROCESSES, "processes.parquet")
+    streams.run_to_end(streams.stream_load_rollup(src, history, load_table, f"{root}/_checkpoint"))
+    return load_table.read()
+
+
+def stream_process_summary(spark: SparkSession, base_dir: str, root: str | None = None,
+                           now: datetime | None = None) -> DataFrame:
+    now = now or archive_window(spark, base_dir).now
+    root = root or new_workspace(spark, "stream_process_summary")
+    table = StoredTable(spark, f"{root}/process_summary", schemas.PROCESS_SUMMARY)
+    src = streams.read_stream(spark, base_dir, schemas.PROCESSES, "processes.parquet")
+    streams.run_to_end(streams.stream_process_summary(src, table, f"{root}/_checkpoint", now))
+    return table.read()
+
+
+def stream_jobs(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_workspace(spark, "stream_jobs")
+    table = plan_jobs.job_table(spark, f"{root}/slurm_jobs", _jobs(spark, base_dir))
+    src = streams.read_stream(spark, base_dir, schemas.CAPTURES, "captures.parquet")
+    streams.run_to_end(streams.stream_jobs(src, table, f"{root}/_checkpoint"))
+    return table.read().select(*maintenance.JOB_COLUMNS)
+
+
+def stream_capacity(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_workspace(spark, "stream_capacity")
+    history = plan_jobs.node_history(spark, f"{root}/slurm_node_alloc", _nodes(spark, base_dir))
+    live = StoredTable(spark, f"{root}/live_snapshot", plan_jobs.SNAPSHOT_STORE)
+    src = streams.read_stream(spark, base_dir, schemas.CAPTURES, "captures.parquet")
+    streams.run_to_end(streams.stream_capacity(src, history, live, f"{root}/_checkpoint"))
+    return history.read().select(*maintenance.NODE_COLUMNS)

@@ -78,14 +78,9 @@ def scan_time_range(df: DataFrame, start: date, end: date, ts: str = "snapshot_d
     return df.filter(F.col(ts).between(lo, hi))
 
 
-# Columns that older stored rows may lack, with the value they read as.
-_FILL_WHEN_ABSENT = {
-    "pss": F.lit(0).cast("bigint"),
-    "total_cpu_seconds": F.lit(0.0),
-    "gpu_processes": F.lit(None).cast("string"),
-    "boot_time": F.lit(None).cast("timestamp_ntz"),
-    "jobs": F.lit(None).cast(f"array<{schemas.JOB_STRUCT}>"),
-}
+# Columns that older stored rows may lack and read as 0; any other absent
+# column (gpu_processes, boot_time, jobs, ...) reads as NULL.
+ZERO_WHEN_ABSENT = ("pss", "total_cpu_seconds")
 
 
 def conform_schema(frames: list[DataFrame], table: str) -> DataFrame:
@@ -106,7 +101,7 @@ def conform_schema(frames: list[DataFrame], table: str) -> DataFrame:
             if name in have:
                 cols.append(F.col(name).cast(types[name]).alias(name))
             else:
-                fill = _FILL_WHEN_ABSENT.get(name, F.lit(None))
+                fill = F.lit(0) if name in ZERO_WHEN_ABSENT else F.lit(None)
                 cols.append(fill.cast(types[name]).alias(name))
         part = df.select(*cols)
         out = part if out is None else out.unionByName(part)
