@@ -171,3 +171,57 @@ def forecast_error(predictions: DataFrame, actual: DataFrame) -> DataFrame:
                  F.avg(F.abs(F.col("predicted_peak_gb") - F.col("max_rss_gb"))).alias("mae_model"),
                  F.avg(F.abs(F.col("req_mem_gb") - F.col("max_rss_gb"))).alias("mae_request"))
 
+
+
+# Independent statements in DuckDB SQL over a ``slurm_jobs`` view, for the
+# period 2025-10-27 to 2025-11-05 used by the tests.
+_FINISHED_IN_PERIOD = """
+  SELECT * FROM slurm_jobs
+  WHERE start_time BETWEEN TIMESTAMP '2025-10-27 00:00:00' AND TIMESTAMP '2025-11-06 00:00:00'
+    AND state IN ('COMPLETED', 'TIMEOUT', 'CANCELLED')
+"""
+
+MEMORY_EFFICIENCY_SQL = """
+WITH j AS (""" + _FINISHED_IN_PERIOD + """), a AS (
+  SELECT username, count(*) AS jobs,
+         count(*) FILTER (WHERE max_rss_gb > 0 AND req_mem_gb > 0) AS measured,
+         sum(max_rss_gb) FILTER (WHERE max_rss_gb > 0 AND req_mem_gb > 0) AS used,
+         sum(req_mem_gb) FILTER (WHERE max_rss_gb > 0 AND req_mem_gb > 0) AS req,
+         sum(greatest(0, req_mem_gb - max_rss_gb) * elapsed_seconds / 3600.0)
+           FILTER (WHERE max_rss_gb > 0 AND req_mem_gb > 0) AS wasted,
+         avg(req_mem_gb) FILTER (WHERE max_rss_gb > 0 AND req_mem_gb > 0) AS avg_req,
+         avg(max_rss_gb) FILTER (WHERE max_rss_gb > 0 AND req_mem_gb > 0) AS avg_used
+  FROM j GROUP BY username)
+SELECT username, jobs, measured, round_even(100.0 * measured / jobs, 1) AS coverage_pct,
+       round_even(100 * used / req, 1) AS efficiency_pct,
+       round_even(100 - round_even(100 * used / req, 1), 1) AS waste_pct,
+       round_even(wasted, 1) AS wasted_gb_hours, round_even(avg_req, 1) AS avg_req_gb,
+       round_even(avg_used, 1) AS avg_used_gb
+FROM a WHERE measured > 0
+"""
+
+CPU_EFFICIENCY_SQL = """
+WITH j AS (""" + _FINISHED_IN_PERIOD + """), a AS (
+  SELECT username, count(*) AS jobs,
+         count(*) FILTER (WHERE total_cpu_seconds > 0 AND alloc_cpus > 0 AND elapsed_seconds > 0) AS measured,
+         sum(alloc_cpus::BIGINT * elapsed_seconds)
+           FILTER (WHERE total_cpu_seconds > 0 AND alloc_cpus > 0 AND elapsed_seconds > 0) AS a,
+         sum(total_cpu_seconds)
+           FILTER (WHERE total_cpu_seconds > 0 AND alloc_cpus > 0 AND elapsed_seconds > 0) AS u,
+         sum(elapsed_seconds)
+           FILTER (WHERE total_cpu_seconds > 0 AND alloc_cpus > 0 AND elapsed_seconds > 0) AS e
+  FROM j GROUP BY username)
+SELECT username, jobs, measured, round_even(100.0 * measured / jobs, 1) AS coverage_pct,
+       round_even(100 * u / a, 1) AS efficiency_pct,
+       round_even(100 - round_even(100 * u / a, 1), 1) AS waste_pct,
+       round_even(greatest(0, a - u) / 3600, 1) AS wasted_core_hours,
+       round_even(a / e, 1) AS avg_alloc_cores, round_even(u / e, 2) AS avg_used_cores
+FROM a WHERE measured > 0
+"""
+
+STALE_OPEN_JOBS_SQL = """
+SELECT job_id, username, state, start_time,
+       (epoch(TIMESTAMP '2025-11-06 00:00:00') - epoch(start_time))::BIGINT // 86400 AS open_days
+FROM slurm_jobs
+WHERE end_time IS NULL AND start_time IS NOT NULL AND start_time < TIMESTAMP '2025-10-20 00:00:00'
+"""

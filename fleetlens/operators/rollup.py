@@ -196,3 +196,43 @@ def zero_fill_metrics(gpu: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(c))
     return gpu.select(*cols)
+
+
+# Independent statements of the write side in DuckDB SQL over views named
+# after the tables; the tests compare the Spark jobs with them.
+FILTER_SERVICE_ACCOUNTS_SQL = """
+SELECT * FROM processes
+WHERE username NOT IN ('root', 'daemon', 'bin', 'nobody', 'munge', 'slurm', 'sshd')
+  AND NOT regexp_full_match(username, '[0-9]+')
+  AND NOT starts_with(username, 'svc-')
+"""
+
+LOAD_ROLLUP_SQL = """
+WITH kept AS (
+  SELECT * FROM (""" + FILTER_SERVICE_ACCOUNTS_SQL + """) WHERE host IS NOT NULL AND pid IS NOT NULL
+), lagged AS (
+  SELECT *, lag(cputimes) OVER w AS prev_cpu, lag(snapshot_time_epoch) OVER w AS prev_epoch
+  FROM kept WINDOW w AS (PARTITION BY host, pid ORDER BY snapshot_time_epoch, cputimes)
+), rated AS (
+  SELECT *, CASE WHEN prev_epoch IS NULL OR snapshot_time_epoch = prev_epoch THEN 0.0
+                 ELSE (cputimes - prev_cpu)::DOUBLE / (snapshot_time_epoch - prev_epoch) END AS cpu_norm
+  FROM lagged
+), grouped AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, snapshot_datetime) AS snapshot_datetime, host, username, comm,
+         sum(cpu_norm) AS cpu, sum(round_even(rss / 100.0, 0)) AS rss_u, sum(round_even(pss / 100.0, 0)) AS pss_u
+  FROM rated WHERE cpu_norm > 0 AND cpu_norm < 10000
+  GROUP BY ALL
+)
+SELECT snapshot_datetime, host, username, comm, round_even(cpu * 10000, 0) / 10000 AS cpu_norm,
+       rss_u / 10000 AS rss, pss_u / 10000 AS pss
+FROM grouped WHERE round_even(cpu * 10000, 0) > 0 OR rss_u > 0
+"""
+
+PROCESS_SUMMARY_SQL = """
+SELECT host, pid, username, comm, left(max(args), 500) AS args,
+       max(rss)::DOUBLE AS peak_rss, max(pss)::DOUBLE AS peak_pss,
+       greatest(max(rss), max(pss))::DOUBLE AS peak_mem, max(cputimes)::DOUBLE AS max_cputimes,
+       max(thcount) AS max_thcount, max(etimes)::DOUBLE AS max_etimes,
+       min(snapshot_datetime) AS first_seen, max(snapshot_datetime) AS last_seen, count(*) AS snapshot_count
+FROM processes GROUP BY host, pid, username, comm
+"""

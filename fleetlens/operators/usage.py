@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import round_even, safe_div
-from fleetlens.operators.rollup import BUCKET_HOURS, BUCKET_MINUTES
+from fleetlens.operators.rollup import BUCKET_HOURS, BUCKET_MINUTES, LOAD_ROLLUP_SQL
 
 METRICS = ("cpu", "mem")
 
@@ -220,3 +220,21 @@ def user_activity_sessions(load: DataFrame, gap_minutes: int = 30) -> DataFrame:
                  (F.sum("cpu") * BUCKET_HOURS).alias("core_hours"))
             .drop("session"))
 
+
+
+# Independent statements in DuckDB SQL over views named after the tables;
+# the tests compare the Spark jobs with them.
+LIST_USERS_SQL = "SELECT DISTINCT username FROM (" + LOAD_ROLLUP_SQL + ")"
+
+DAILY_USAGE_SQL = """
+WITH load AS (""" + LOAD_ROLLUP_SQL + """),
+m AS (SELECT *, CASE WHEN pss > 0 THEN pss ELSE rss END AS mem FROM load),
+c AS (SELECT m.*, h.mem_limit, sum(m.mem) OVER (PARTITION BY m.snapshot_datetime, m.host) AS total
+      FROM m LEFT JOIN hosts h ON m.host = h.host)
+SELECT CAST(snapshot_datetime AS DATE) AS day, host, username,
+       sum(cpu_norm) * 5 / 60 AS core_hours,
+       sum(coalesce(CASE WHEN mem_limit IS NULL THEN NULL
+                         WHEN total > 0 THEN mem * least(1.0, mem_limit / total) ELSE mem END, 0)) * 5 / 60
+         AS gb_hours
+FROM c GROUP BY ALL
+"""

@@ -3,6 +3,7 @@ base folder, always with a declared schema."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -127,11 +128,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
     Taken from the SparkContext's checkpoint directory or the
-    ``spark.checkpoint.dir`` setting; jobs never fall back to a machine-local
-    folder."""
-    directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
+    ``spark.checkpoint.dir`` setting. Only a single-machine (``local``)
+    session without one gets its own temporary folder; on a cluster a
+    machine-local folder would not be shared, so the job refuses to run."""
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not directory and sc.master.startswith("local"):
+        directory = tempfile.mkdtemp(prefix="fleetlens-")
+        sc.setCheckpointDir(directory)
     if not directory:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir (or call "
