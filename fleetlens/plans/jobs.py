@@ -81,17 +81,59 @@ def ingest_gpu_captures(captures: DataFrame, history: StoredTable, stats: Stored
     return rows
 
 
+def samples_with_predecessors(processes: DataFrame, start: datetime, lookback: timedelta = LOOKBACK,
+                               max_steps: int = 16) -> DataFrame:
+    """Kept samples from ``start`` on, plus what their rates need before it.
+
+    Samples of the ``lookback`` before ``start`` are read as they are. A
+    process id seen from ``start`` on but not in that look-back may still
+    have an older previous sample (rates have no gap limit): only for those
+    ids the search goes further back, doubling the span each step, and takes
+    the latest earlier sample per id. Usually the first day resolves every
+    id, so a refresh reads about two days, yet its rates equal a full
+    rebuild's."""
+    ts = F.col("snapshot_datetime")
+    kept = rollup.filter_service_accounts(processes).filter(
+        F.col("host").isNotNull() & F.col("pid").isNotNull())
+    lo = start - lookback
+    recent = kept.filter(ts >= ntz_literal(lo))
+    fresh_keys = kept.filter(ts >= ntz_literal(start)).select("host", "pid").distinct()
+    seen = kept.filter((ts >= ntz_literal(lo)) & (ts < ntz_literal(start))).select("host", "pid").distinct()
+    orphans = fresh_keys.join(seen, ["host", "pid"], "left_anti").persist()
+    parts, step = [recent], lookback
+    earliest = None
+    for _ in range(max_steps):
+        if orphans.limit(1).count() == 0:
+            break
+        if earliest is None:
+            earliest = kept.agg(F.min("snapshot_datetime")).first()[0]
+        if earliest is None or earliest >= lo:
+            break
+        lo2 = lo - step
+        window = kept.filter((ts >= ntz_literal(lo2)) & (ts < ntz_literal(lo)))
+        found = (window.join(orphans, ["host", "pid"], "left_semi")
+                 .groupBy("host", "pid")
+                 .agg(F.max_by(F.struct(*kept.columns), F.struct("snapshot_time_epoch", "cputimes")).alias("r"))
+                 .select("r.*").persist())
+        parts.append(found)
+        orphans = orphans.join(found.select("host", "pid"), ["host", "pid"], "left_anti").persist()
+        lo, step = lo2, step * 2
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def rebuild_load(processes: DataFrame, load_table: StoredTable, start: datetime,
                  end: datetime | None = None, lookback: timedelta = LOOKBACK, tag: str | None = None) -> None:
     """Recompute load buckets in [start, end) (open-ended without ``end``)
-    from process samples, reading ``lookback`` earlier for each process's
-    previous sample, and replace those buckets in the load table. Days the
-    range only partly covers keep their rows outside it."""
-    lo = ntz_literal(start - lookback)
-    samples = processes.filter(F.col("snapshot_datetime") >= lo)
+    from process samples, with every rate's previous sample found (see
+    ``samples_with_predecessors``), and replace those buckets in the load
+    table. Days the range only partly covers keep their rows outside it."""
+    samples = samples_with_predecessors(processes, start, lookback)
     if end is not None:
         samples = samples.filter(F.col("snapshot_datetime") < ntz_literal(end))
-    fresh = rollup.load_from_processes(samples)
+    fresh = rollup.load_rollup(rollup.cpu_rate(samples))
     inside = F.col("snapshot_datetime") >= ntz_literal(start)
     if end is not None:
         inside = inside & (F.col("snapshot_datetime") < ntz_literal(end))

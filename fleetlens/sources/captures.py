@@ -105,9 +105,10 @@ def filter_process_noise(rows: DataFrame, min_cpu: int = 10, users=DEFAULT_NOISE
 
 def pss_values(captures: DataFrame) -> DataFrame:
     """Per (host, epoch, pid) the proportional set size in KB from ``pss``
-    captures: 'pid|KB' lines, KB truncated; the last valid line wins."""
+    captures: 'pid|KB' lines (the whole line trimmed), KB truncated toward
+    zero; the last valid line wins."""
     lines = capture_lines(captures, "pss")
-    rx = r"\A\s*([0-9]+)\s*\|\s*([0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*\z"
+    rx = r"\A\s*([0-9]+)\|([0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*\z"
     ok = lines.filter(F.col("line").rlike(rx))
     kb_text = F.regexp_extract("line", rx, 2)
     kb = F.coalesce(F.nullif(F.substring_index(kb_text, ".", 1), F.lit("")), F.lit("0")).try_cast("bigint")
@@ -134,16 +135,20 @@ _PS_DATA = "---PS_DATA---"
 
 
 def _gpu_sections(captures: DataFrame) -> DataFrame:
-    """GPU capture lines tagged with their section: 0 devices, 1 GPU
-    processes, 2 process owners. A marker line switches the section for the
-    lines after it."""
+    """GPU capture lines tagged with their section: 0 devices (every line
+    before the first GPU-process marker), 1 GPU processes, 2 process owners;
+    after the first marker, each marker switches the section for the lines
+    after it."""
     lines = capture_lines(captures, "gpu")
     t = strip_ws(F.col("line"))
     marker = F.when(t == _GPU_PROCS, 1).when(t == _PS_DATA, 2)
-    w = (Window.partitionBy("host", "snapshot_time_epoch").orderBy("line_no")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    capture = Window.partitionBy("host", "snapshot_time_epoch")
+    running = capture.orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_procs = F.min(F.when(marker == 1, F.col("line_no"))).over(capture)
+    section = (F.when(first_procs.isNull() | (F.col("line_no") < first_procs), F.lit(0))
+               .otherwise(F.last("marker", ignorenulls=True).over(running)))
     return (lines.withColumn("marker", marker)
-            .withColumn("section", F.coalesce(F.last("marker", ignorenulls=True).over(w), F.lit(0)))
+            .withColumn("section", section)
             .filter(F.col("marker").isNull()))
 
 
@@ -234,7 +239,7 @@ def _time_or_null(c):
 def accounting_rows(captures: DataFrame) -> DataFrame:
     """Job rows of accounting captures with ``line_no`` kept for ordering."""
     f = _accounting_fields(captures)
-    jobs = f.filter(~F.col("f")[0].contains(".") & (F.length(strip_ws(F.col("f")[1])) > 0))
+    jobs = f.filter(~F.col("f")[0].contains(".") & (F.length(F.col("f")[1]) > 0))
     peaks = job_step_peak_memory(captures)
     state = F.get(F.split(strip_ws(F.col("f")[7]), r"\s+"), 0)
     part = strip_ws(F.col("f")[2])
@@ -291,7 +296,8 @@ def parse_running_jobs(captures: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- scontrol
 
 def _kv(key: str):
-    return F.regexp_extract(F.col("line"), rf"\b{key}=(\S*)", 1)
+    """Text after ``key=`` up to white space, the key starting a word."""
+    return F.regexp_extract(F.col("line"), rf"(?:^|\s){key}=(\S*)", 1)
 
 
 def _count(key: str):

@@ -116,9 +116,9 @@ def test_attach_pss_last_valid_line_wins(spark):
     rows = spark.createDataFrame([(41, 1, "u1", "sim", 700, 1, 0, 1, 1, 1, None, "", E0, T0, "h0"),
                                   (43, 1, "u1", "sim", 700, 1, 0, 1, 1, 1, None, "", E0, T0, "h0")],
                                  schemas.PROCESSES)
-    caps = _captures(spark, "pss", ["41|1000.9", "42|", "banner", "41|5.2", " 41 | 7 "])
+    caps = _captures(spark, "pss", ["41|1000.9", "42|", "banner", "41|5.2", " 41 | 7 ", "43|-5"])
     got = {r.pid: r.pss for r in cap.attach_pss(rows, caps).collect()}
-    assert got == {41: 7, 43: 0}
+    assert got == {41: 5, 43: 0}
 
 
 def test_gpu_lines_and_labels(spark):
