@@ -138,3 +138,25 @@ def cpu_time_seconds(text: str | Column) -> Column:
         F.coalesce(F.regexp_extract(t, rx, i).try_cast("double"), F.lit(0.0)) for i in (1, 2, 3, 4))
     total = days * 86400 + hours * 3600 + mins * 60 + secs
     return F.when(t.rlike(rx), total).otherwise(F.lit(0.0))
+
+
+# ---------------------------------------------------------------- exact sums
+
+# Load values carry 4 decimals, so their sums often land exactly on a
+# rounding tie; summing binary doubles lets addition order (partitioning)
+# decide such ties. Aggregating as decimals keeps every sum exact.
+EXACT = "decimal(38,10)"
+
+
+def exact(c: str | Column) -> Column:
+    """A double as an exact decimal with 10 places (4-decimal values stay exact)."""
+    return col(c).cast(EXACT)
+
+
+def round_exact(c: str | Column, digits: int) -> Column:
+    """Half-to-even rounding of a decimal, returned as double."""
+    return F.bround(col(c), digits).cast("double")
+
+
+def as_double(c: str | Column) -> Column:
+    return col(c).cast("double")

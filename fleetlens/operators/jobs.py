@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import ntz_literal, round_even, safe_div
+from fleetlens.functions.columns import exact, ntz_literal, round_even, round_exact, safe_div
 from fleetlens.sources.archive import range_bounds
 
 # Job states whose usage figures are final.
@@ -39,24 +39,26 @@ def memory_efficiency(jobs: DataFrame, start: date, end: date) -> DataFrame:
     def m(c):
         return F.when(measured, c)
 
+    # Sums of 2-decimal values are kept exact, so ties round the same way
+    # however the rows are partitioned.
     agg = rows.groupBy("username").agg(
         F.count(F.lit(1)).alias("jobs"),
         F.count_if(measured).alias("measured"),
-        F.sum(m(F.col("max_rss_gb"))).alias("used"),
-        F.sum(m(F.col("req_mem_gb"))).alias("req"),
-        F.sum(m(F.greatest(F.lit(0.0), F.col("req_mem_gb") - F.col("max_rss_gb"))
-                * F.col("elapsed_seconds") / 3600.0)).alias("wasted"),
-        F.avg(m(F.col("req_mem_gb"))).alias("avg_req"),
-        F.avg(m(F.col("max_rss_gb"))).alias("avg_used"))
-    eff = round_even(safe_div(F.col("used") * 100.0, F.col("req")), 1)
+        F.sum(m(exact("max_rss_gb"))).alias("used"),
+        F.sum(m(exact("req_mem_gb"))).alias("req"),
+        F.sum(m(F.greatest(F.lit(0).cast("decimal(38,10)"), exact("req_mem_gb") - exact("max_rss_gb"))
+                * F.col("elapsed_seconds"))).alias("wasted_gb_seconds"),
+        F.avg(m(exact("req_mem_gb"))).alias("avg_req"),
+        F.avg(m(exact("max_rss_gb"))).alias("avg_used"))
+    eff = round_exact(F.when(F.col("req") != 0, F.col("used") * 100 / F.col("req")), 1)
     return (agg.filter(F.col("measured") > 0)
             .select("username", "jobs", "measured",
                     round_even(safe_div(F.col("measured") * 100.0, F.col("jobs")), 1).alias("coverage_pct"),
                     eff.alias("efficiency_pct"),
                     round_even(F.lit(100.0) - eff, 1).alias("waste_pct"),
-                    round_even("wasted", 1).alias("wasted_gb_hours"),
-                    round_even("avg_req", 1).alias("avg_req_gb"),
-                    round_even("avg_used", 1).alias("avg_used_gb"))
+                    round_exact(F.col("wasted_gb_seconds") / 3600, 1).alias("wasted_gb_hours"),
+                    round_exact("avg_req", 1).alias("avg_req_gb"),
+                    round_exact("avg_used", 1).alias("avg_used_gb"))
             .orderBy(F.desc("waste_pct"), "username"))
 
 
@@ -77,18 +79,19 @@ def cpu_efficiency(jobs: DataFrame, start: date, end: date) -> DataFrame:
         F.count(F.lit(1)).alias("jobs"),
         F.count_if(measured).alias("measured"),
         F.sum(m(F.col("alloc_cpus").cast("long") * F.col("elapsed_seconds"))).alias("A"),
-        F.sum(m(F.col("total_cpu_seconds"))).alias("U"),
+        F.sum(m(exact("total_cpu_seconds"))).alias("U"),
         F.sum(m(F.col("elapsed_seconds"))).alias("E"))
-    eff = round_even(safe_div(F.col("U") * 100.0, F.col("A")), 1)
+    a_dec = F.col("A").cast("decimal(38,0)")
+    eff = round_exact(F.when(F.col("A") != 0, F.col("U") * 100 / a_dec), 1)
     return (agg.filter(F.col("measured") > 0)
             .select("username", "jobs", "measured",
                     round_even(safe_div(F.col("measured") * 100.0, F.col("jobs")), 1).alias("coverage_pct"),
                     eff.alias("efficiency_pct"),
                     round_even(F.lit(100.0) - eff, 1).alias("waste_pct"),
-                    round_even(F.greatest(F.lit(0.0), F.col("A") - F.col("U")) / 3600.0, 1)
+                    round_exact(F.greatest(F.lit(0).cast("decimal(38,10)"), a_dec - F.col("U")) / 3600, 1)
                     .alias("wasted_core_hours"),
-                    round_even(safe_div(F.col("A"), F.col("E")), 1).alias("avg_alloc_cores"),
-                    round_even(safe_div(F.col("U"), F.col("E")), 2).alias("avg_used_cores"))
+                    round_exact(F.when(F.col("E") != 0, a_dec / F.col("E")), 1).alias("avg_alloc_cores"),
+                    round_exact(F.when(F.col("E") != 0, F.col("U") / F.col("E")), 2).alias("avg_used_cores"))
             .orderBy(F.desc("waste_pct"), "username"))
 
 

@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import floor_minutes, ntz_literal, round_even
+from fleetlens.functions.columns import as_double, exact, floor_minutes, ntz_literal, round_even
 from fleetlens.sources.archive import scan_time_range
 
 # Accounts excluded from usage by default: system and scheduler daemons.
@@ -171,12 +171,12 @@ def resample_load(capped: DataFrame, start: date, end: date, time_averaged: bool
     sub-buckets, so steady use reads the same at every width."""
     width = report_width_minutes(start, end)
     rows = scan_time_range(capped, start, end)
-    cpu = F.sum("cpu_norm")
+    cpu = F.sum(exact("cpu_norm"))
     if time_averaged:
-        cpu = cpu / F.lit(float(width // BUCKET_MINUTES))
+        cpu = cpu / F.lit(width // BUCKET_MINUTES)
     return (rows.groupBy(floor_minutes("snapshot_datetime", width).alias("snapshot_datetime"),
                          "host", "username", "comm")
-            .agg(cpu.alias("cpu_norm"), F.avg("mem").alias("mem")))
+            .agg(as_double(cpu).alias("cpu_norm"), as_double(F.avg(exact("mem"))).alias("mem")))
 
 
 def zero_fill_metrics(gpu: DataFrame) -> DataFrame:

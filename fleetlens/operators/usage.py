@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import round_even, safe_div
-from fleetlens.operators.rollup import BUCKET_HOURS, BUCKET_MINUTES, LOAD_ROLLUP_SQL
+from fleetlens.functions.columns import as_double, exact, round_exact
+from fleetlens.operators.rollup import BUCKET_MINUTES, LOAD_ROLLUP_SQL
 
 METRICS = ("cpu", "mem")
 
@@ -38,29 +38,30 @@ def user_series(resampled: DataFrame, hosts: DataFrame, k: int = 10) -> DataFram
     metric), the rest folded into ``other``; zero-filled over the buckets
     observed on that host; values at 2 decimals.
 
+    Both metrics come out of one aggregate per (host, bucket, user) and are
+    stacked with ``explode``; user totals and ranks are windows over
+    (metric, host), which the later grouping reuses without another shuffle.
     Output: metric, host, username, snapshot_datetime, value."""
-    rows = _listed(resampled, hosts)
-    parts = []
-    for metric in METRICS:
-        vals = rows.select("host", "username", "snapshot_datetime",
-                           _metric_value(metric).alias("v"), F.lit(metric).alias("metric"))
-        parts.append(vals)
-    vals = parts[0].unionByName(parts[1])
-    totals = vals.groupBy("metric", "host", "username").agg(F.sum("v").alias("total"))
-    rank = F.row_number().over(Window.partitionBy("metric", "host")
-                               .orderBy(F.desc("total"), F.asc("username")))
-    labels = (totals.withColumn("r", rank)
-              .select("metric", "host", "username",
-                      F.when(F.col("r") <= k, F.col("username")).otherwise(F.lit("other")).alias("label")))
-    sums = (vals.join(labels, ["metric", "host", "username"])
-            .groupBy("metric", "host", "label", "snapshot_datetime").agg(F.sum("v").alias("v")))
-    buckets = vals.select("metric", "host", "snapshot_datetime").distinct()
-    kept = labels.select("metric", "host", "label").distinct()
+    per = (_listed(resampled, hosts)
+           .groupBy("host", "snapshot_datetime", "username")
+           .agg(F.sum(exact("cpu_norm")).alias("cpu"),
+                F.sum(exact(F.coalesce(F.col("mem"), F.lit(0.0)))).alias("mem")))
+    stacked = per.select(
+        "host", "snapshot_datetime", "username",
+        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("v")) for m in METRICS]))
+        .alias("m")).select("m.metric", "host", "snapshot_datetime", "username", "m.v")
+    total = F.sum("v").over(Window.partitionBy("metric", "host", "username"))
+    rank = F.dense_rank().over(Window.partitionBy("metric", "host").orderBy(F.desc("total"), F.asc("username")))
+    labelled = (stacked.withColumn("total", total).withColumn("r", rank)
+                .withColumn("label", F.when(F.col("r") <= k, F.col("username")).otherwise(F.lit("other"))))
+    sums = labelled.groupBy("metric", "host", "label", "snapshot_datetime").agg(F.sum("v").alias("v"))
+    labels = sums.select("metric", "host", "label").distinct()
+    buckets = per.select("host", "snapshot_datetime").distinct()
     # Every observed bucket of a host times its at most k + 1 labels.
-    grid = buckets.join(kept, ["metric", "host"])
+    grid = labels.join(buckets, "host")
     return (grid.join(sums, ["metric", "host", "label", "snapshot_datetime"], "left")
             .select("metric", "host", F.col("label").alias("username"), "snapshot_datetime",
-                    round_even(F.coalesce(F.col("v"), F.lit(0.0)), 2).alias("value")))
+                    round_exact(F.coalesce(F.col("v"), F.lit(0).cast("decimal(38,10)")), 2).alias("value")))
 
 
 def top_consumers(resampled: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -68,10 +69,10 @@ def top_consumers(resampled: DataFrame, hosts: DataFrame) -> DataFrame:
     user's rows (one per bucket and command), at 1 decimal."""
     return (_listed(resampled, hosts)
             .groupBy("host", "username")
-            .agg(round_even(F.avg("cpu_norm"), 1).alias("avg_cpu"),
-                 round_even(F.max("cpu_norm"), 1).alias("peak_cpu"),
-                 round_even(F.avg("mem"), 1).alias("avg_mem"),
-                 round_even(F.max("mem"), 1).alias("peak_mem")))
+            .agg(round_exact(F.avg(exact("cpu_norm")), 1).alias("avg_cpu"),
+                 round_exact(F.max(exact("cpu_norm")), 1).alias("peak_cpu"),
+                 round_exact(F.avg(exact("mem")), 1).alias("avg_mem"),
+                 round_exact(F.max(exact("mem")), 1).alias("peak_mem")))
 
 
 def host_utilization(capped: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def host_utilization(capped: DataFrame, hosts: DataFrame) -> DataFrame:
     and memory limits, and core-hours; means cover observed buckets only; a
     host without rows gets zeros. Ordered by core-hours, descending."""
     per_bucket = (capped.groupBy("host", "snapshot_datetime")
-                  .agg(F.sum("cpu_norm").alias("cpu_total"), F.sum("mem").alias("mem_total")))
+                  .agg(F.sum(exact("cpu_norm")).alias("cpu_total"), F.sum(exact("mem")).alias("mem_total")))
     per_host = per_bucket.groupBy("host").agg(
         F.avg("cpu_total").alias("avg_cpu"), F.max("cpu_total").alias("peak_cpu"),
         F.avg("mem_total").alias("avg_mem"), F.max("mem_total").alias("peak_mem"),
@@ -87,31 +88,32 @@ def host_utilization(capped: DataFrame, hosts: DataFrame) -> DataFrame:
     j = hosts.join(per_host, "host", "left")
 
     def pct(v, limit):
-        return round_even(F.coalesce(safe_div(F.col(v) * 100.0, F.col(limit)), F.lit(0.0)), 1)
+        share = F.when(F.col(limit) != 0, F.col(v) * 100 / F.col(limit).cast("decimal(20,4)"))
+        return F.coalesce(round_exact(share, 1), F.lit(0.0))
 
     return (j.select("host", "cpu_limit", "mem_limit",
                      pct("avg_cpu", "cpu_limit").alias("avg_cpu_pct"),
                      pct("peak_cpu", "cpu_limit").alias("peak_cpu_pct"),
                      pct("avg_mem", "mem_limit").alias("avg_mem_pct"),
                      pct("peak_mem", "mem_limit").alias("peak_mem_pct"),
-                     round_even(F.coalesce(F.col("cpu_sum"), F.lit(0.0)) * BUCKET_HOURS, 1)
+                     F.coalesce(round_exact(F.col("cpu_sum") * BUCKET_MINUTES / 60, 1), F.lit(0.0))
                      .alias("total_core_hours"))
             .orderBy(F.desc("total_core_hours"), "host"))
 
 
 def _top_users_by(capped: DataFrame, value, name: str, k: int) -> DataFrame:
-    per_host = (capped.groupBy("username", "host").agg(F.sum(value).alias("s"))
-                .withColumn("h", F.col("s") * BUCKET_HOURS))
+    per_host = (capped.groupBy("username", "host").agg(F.sum(exact(value)).alias("s"))
+                .withColumn("h", F.col("s") * BUCKET_MINUTES / 60))
     per_user = per_host.groupBy("username").agg(F.sum("s").alias("s"))
-    per_user = per_user.withColumn(name, F.col("s") * BUCKET_HOURS)
+    per_user = per_user.withColumn(name, F.col("s") * BUCKET_MINUTES / 60)
     top = _ranked(per_user, [F.desc(name), F.asc("username")], k)
     # Breakdown only for the kept users: a join against at most k rows.
     detail = (per_host.join(top.select("username"), "username", "left_semi")
               .groupBy("username")
-              .agg(F.map_from_entries(F.collect_list(F.struct("host", round_even("h", 1))))
+              .agg(F.map_from_entries(F.collect_list(F.struct("host", round_exact("h", 1))))
                    .alias("servers")))
     return (top.join(detail, "username", "left")
-            .select("rank", "username", round_even(name, 1).alias(name), "servers")
+            .select("rank", "username", round_exact(name, 1).alias(name), "servers")
             .orderBy("rank"))
 
 
@@ -131,8 +133,8 @@ def top_programs(capped: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` commands with most core-hours (ranked after rounding, ties by
     command), with GB-hours and their users in ascending binary order."""
     per_comm = capped.groupBy("comm").agg(
-        round_even(F.sum("cpu_norm") * BUCKET_HOURS, 1).alias("core_hours"),
-        round_even(F.sum(F.coalesce(F.col("mem"), F.lit(0.0))) * BUCKET_HOURS, 1).alias("gb_hours"))
+        round_exact(F.sum(exact("cpu_norm")) * BUCKET_MINUTES / 60, 1).alias("core_hours"),
+        round_exact(F.sum(exact(F.coalesce(F.col("mem"), F.lit(0.0)))) * BUCKET_MINUTES / 60, 1).alias("gb_hours"))
     top = _ranked(per_comm, [F.desc("core_hours"), F.asc("comm")], k)
     users = (capped.select("comm", "username").join(top.select("comm"), "comm", "left_semi")
              .distinct()
@@ -168,8 +170,9 @@ def daily_usage(capped: DataFrame) -> DataFrame:
     """Core-hours and capped GB-hours per local day, host and user (NULL
     memory of unlisted hosts counts 0), unrounded, for chargeback."""
     return (capped.groupBy(F.to_date("snapshot_datetime").alias("day"), "host", "username")
-            .agg((F.sum("cpu_norm") * BUCKET_HOURS).alias("core_hours"),
-                 (F.sum(F.coalesce(F.col("mem"), F.lit(0.0))) * BUCKET_HOURS).alias("gb_hours")))
+            .agg(as_double(F.sum(exact("cpu_norm")) * BUCKET_MINUTES / 60).alias("core_hours"),
+                 as_double(F.sum(exact(F.coalesce(F.col("mem"), F.lit(0.0)))) * BUCKET_MINUTES / 60)
+                 .alias("gb_hours")))
 
 
 def host_load_quantiles(capped: DataFrame, hosts: DataFrame, probabilities=(0.5, 0.9, 0.99),
@@ -180,7 +183,7 @@ def host_load_quantiles(capped: DataFrame, hosts: DataFrame, probabilities=(0.5,
     does not grow with the period; its rank error is at most n / accuracy and
     every value returned is an observed total."""
     per_bucket = (_listed(capped, hosts).groupBy("host", "snapshot_datetime")
-                  .agg(F.sum("cpu_norm").alias("cpu_total")))
+                  .agg(as_double(F.sum(exact("cpu_norm"))).alias("cpu_total")))
     probs = list(probabilities)
     q = per_bucket.groupBy("host").agg(
         F.percentile_approx("cpu_total", probs, accuracy).alias("values"))
@@ -206,7 +209,7 @@ def user_activity_sessions(load: DataFrame, gap_minutes: int = 30) -> DataFrame:
     The window sees one row per (host, user, bucket), so even a dominant
     account costs at most one row per bucket of the period."""
     per_bucket = (load.groupBy("host", "username", "snapshot_datetime")
-                  .agg(F.sum("cpu_norm").alias("cpu")))
+                  .agg(F.sum(exact("cpu_norm")).alias("cpu")))
     w = Window.partitionBy("host", "username").orderBy("snapshot_datetime")
     gap = F.timestamp_diff("SECOND", F.lag("snapshot_datetime").over(w), F.col("snapshot_datetime"))
     starts = per_bucket.withColumn(
@@ -217,7 +220,7 @@ def user_activity_sessions(load: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .agg(F.min("snapshot_datetime").alias("start"),
                  (F.max("snapshot_datetime") + F.expr(f"INTERVAL {BUCKET_MINUTES} MINUTES")).alias("end"),
                  F.count(F.lit(1)).alias("buckets"),
-                 (F.sum("cpu") * BUCKET_HOURS).alias("core_hours"))
+                 as_double(F.sum("cpu") * BUCKET_MINUTES / 60).alias("core_hours"))
             .drop("session"))
 
 

@@ -102,7 +102,7 @@ def test_quantiles_are_observed_values_within_rank_error(spark, sf):
     capped = runs.capped(spark, sf)
     hosts = read_table(spark, sf, "hosts")
     totals = (capped.join(hosts.select("host"), "host", "left_semi").groupBy("host", "snapshot_datetime")
-              .agg(F.sum("cpu_norm").alias("v")))
+              .agg(F.sum(F.col("cpu_norm").cast("decimal(38,10)")).cast("double").alias("v")))
     values = {}
     for r in totals.collect():
         values.setdefault(r.host, []).append(r.v)
