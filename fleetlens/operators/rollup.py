@@ -236,3 +236,57 @@ SELECT host, pid, username, comm, left(max(args), 500) AS args,
        min(snapshot_datetime) AS first_seen, max(snapshot_datetime) AS last_seen, count(*) AS snapshot_count
 FROM processes GROUP BY host, pid, username, comm
 """
+
+CPU_RATE_SQL = """
+WITH lagged AS (
+  SELECT *, lag(cputimes) OVER w AS prev_cpu, lag(snapshot_time_epoch) OVER w AS prev_epoch
+  FROM processes WHERE host IS NOT NULL AND pid IS NOT NULL
+  WINDOW w AS (PARTITION BY host, pid ORDER BY snapshot_time_epoch, cputimes)
+), rated AS (
+  SELECT * EXCLUDE (prev_cpu, prev_epoch),
+         CASE WHEN prev_epoch IS NULL OR snapshot_time_epoch = prev_epoch THEN 0.0
+              ELSE (cputimes - prev_cpu)::DOUBLE / (snapshot_time_epoch - prev_epoch) END AS cpu_norm
+  FROM lagged
+)
+SELECT * FROM rated WHERE cpu_norm > 0 AND cpu_norm < 10000
+"""
+
+EFFECTIVE_MEMORY_SQL = (
+    "SELECT *, CASE WHEN pss > 0 THEN pss ELSE rss END AS mem FROM (" + LOAD_ROLLUP_SQL + ")")
+
+CAP_MEMORY_SQL = """
+WITH m AS (""" + EFFECTIVE_MEMORY_SQL + """),
+c AS (SELECT m.*, h.mem_limit AS lim, sum(m.mem) OVER (PARTITION BY m.snapshot_datetime, m.host) AS total
+      FROM m LEFT JOIN hosts h ON m.host = h.host)
+SELECT snapshot_datetime, host, username, comm, cpu_norm, rss, pss,
+       CASE WHEN lim IS NULL THEN NULL WHEN total > 0 THEN mem * least(1.0, lim / total) ELSE mem END AS mem
+FROM c
+"""
+
+
+def resample_load_sql(minutes: int = 30, time_averaged: bool = False,
+                      start: str = "2025-10-27", end_next: str = "2025-11-06") -> str:
+    """DuckDB statement of ``resample_load`` over the capped load."""
+    cpu = "sum(cpu_norm::DECIMAL(38,10))"
+    if time_averaged:
+        cpu = f"{cpu} / {minutes // BUCKET_MINUTES}"
+    return f"""
+SELECT time_bucket(INTERVAL {minutes} MINUTE, snapshot_datetime) AS snapshot_datetime, host, username, comm,
+       ({cpu})::DOUBLE AS cpu_norm, avg(mem::DECIMAL(38,10))::DOUBLE AS mem
+FROM ({CAP_MEMORY_SQL})
+WHERE snapshot_datetime BETWEEN TIMESTAMP '{start}' AND TIMESTAMP '{end_next}'
+GROUP BY ALL
+"""
+
+
+ZERO_FILL_METRICS_SQL = """
+SELECT host, gpu_index, gpu_name,
+       CASE WHEN utilization_pct IS NULL OR isnan(utilization_pct) OR isinf(utilization_pct) THEN 0.0
+            ELSE utilization_pct END AS utilization_pct,
+       CASE WHEN memory_used_mb IS NULL OR isnan(memory_used_mb) OR isinf(memory_used_mb) THEN 0.0
+            ELSE memory_used_mb END AS memory_used_mb,
+       CASE WHEN memory_total_mb IS NULL OR isnan(memory_total_mb) OR isinf(memory_total_mb) THEN 0.0
+            ELSE memory_total_mb END AS memory_total_mb,
+       coalesce(gpu_processes, '') AS gpu_processes, snapshot_time_epoch, snapshot_datetime
+FROM gpu_stats
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import as_double, exact, round_exact
-from fleetlens.operators.rollup import BUCKET_MINUTES, LOAD_ROLLUP_SQL
+from fleetlens.operators.rollup import BUCKET_MINUTES, CAP_MEMORY_SQL, LOAD_ROLLUP_SQL, resample_load_sql
 
 METRICS = ("cpu", "mem")
 
@@ -241,3 +241,63 @@ SELECT CAST(snapshot_datetime AS DATE) AS day, host, username,
          AS gb_hours
 FROM c GROUP BY ALL
 """
+
+TOP_CONSUMERS_SQL = """
+SELECT r.host, r.username,
+       round_even(avg(cpu_norm::DECIMAL(38,10)), 1)::DOUBLE AS avg_cpu,
+       round_even(max(cpu_norm::DECIMAL(38,10)), 1)::DOUBLE AS peak_cpu,
+       round_even(avg(mem::DECIMAL(38,10)), 1)::DOUBLE AS avg_mem,
+       round_even(max(mem::DECIMAL(38,10)), 1)::DOUBLE AS peak_mem
+FROM (""" + resample_load_sql() + """) r
+WHERE r.host IN (SELECT host FROM hosts)
+GROUP BY r.host, r.username
+"""
+
+HOST_UTILIZATION_SQL = """
+WITH b AS (
+  SELECT host, snapshot_datetime, sum(cpu_norm::DECIMAL(38,10)) AS cpu_total,
+         sum(mem::DECIMAL(38,10)) AS mem_total
+  FROM (""" + CAP_MEMORY_SQL + """) GROUP BY host, snapshot_datetime
+), p AS (
+  SELECT host, avg(cpu_total) AS avg_cpu, max(cpu_total) AS peak_cpu, avg(mem_total) AS avg_mem,
+         max(mem_total) AS peak_mem, sum(cpu_total) AS cpu_sum
+  FROM b GROUP BY host
+)
+SELECT h.host, h.cpu_limit, h.mem_limit,
+       coalesce(round_even(100 * p.avg_cpu / h.cpu_limit, 1)::DOUBLE, 0.0) AS avg_cpu_pct,
+       coalesce(round_even(100 * p.peak_cpu / h.cpu_limit, 1)::DOUBLE, 0.0) AS peak_cpu_pct,
+       coalesce(round_even(100 * p.avg_mem / h.mem_limit::DECIMAL(38,10), 1)::DOUBLE, 0.0) AS avg_mem_pct,
+       coalesce(round_even(100 * p.peak_mem / h.mem_limit::DECIMAL(38,10), 1)::DOUBLE, 0.0) AS peak_mem_pct,
+       coalesce(round_even(p.cpu_sum * 5 / 60, 1)::DOUBLE, 0.0) AS total_core_hours
+FROM hosts h LEFT JOIN p ON h.host = p.host
+"""
+
+
+def _top_users_sql(value: str, name: str) -> str:
+    return f"""
+WITH ph AS (
+  SELECT username, host, sum(({value})::DECIMAL(38,10)) AS s FROM ({CAP_MEMORY_SQL}) GROUP BY username, host
+), pu AS (
+  SELECT username, sum(s) AS s, row_number() OVER (ORDER BY sum(s) DESC, username) AS rank
+  FROM ph GROUP BY username
+)
+SELECT pu.rank::INTEGER AS rank, pu.username, round_even(pu.s * 5 / 60, 1)::DOUBLE AS {name},
+       map_from_entries(list(struct_pack(k := ph.host, v := round_even(ph.s * 5 / 60, 1)::DOUBLE))) AS servers
+FROM pu JOIN ph ON pu.username = ph.username
+WHERE pu.rank <= 20
+GROUP BY pu.rank, pu.username, pu.s
+"""
+
+
+TOP_USERS_CORE_HOURS_SQL = _top_users_sql("cpu_norm", "core_hours")
+TOP_USERS_GB_HOURS_SQL = _top_users_sql("coalesce(mem, 0)", "gb_hours")
+
+TOP_PROGRAMS_SQL = """
+WITH c AS (
+  SELECT comm, round_even(sum(cpu_norm::DECIMAL(38,10)) * 5 / 60, 1)::DOUBLE AS core_hours,
+         round_even(sum(coalesce(mem, 0)::DECIMAL(38,10)) * 5 / 60, 1)::DOUBLE AS gb_hours,
+         list_sort(list(DISTINCT username)) AS users
+  FROM (""" + CAP_MEMORY_SQL + """) GROUP BY comm
+), r AS (SELECT *, row_number() OVER (ORDER BY core_hours DESC, comm) AS rank FROM c)
+SELECT rank::INTEGER AS rank, comm, core_hours, gb_hours, users FROM r WHERE rank <= 10
+"""

@@ -2,29 +2,61 @@
 
 import pytest
 
-from fleetlens.operators import jobs, processes, rollup, usage
+from fleetlens.operators import jobs, processes, rollup, timelines, usage
 from fleetlens.plans import runs
 from helpers import _key, duck, rows_of, same_rows
 
+
+def _search(spark, base):
+    return runs.search_processes(spark, base, window="7d", search="python train")
+
+
 CASES = {
     "filter_service_accounts": (runs.filter_service_accounts, rollup.FILTER_SERVICE_ACCOUNTS_SQL),
+    "cpu_rate": (runs.cpu_rate, rollup.CPU_RATE_SQL),
     "load_rollup": (runs.load_rollup, rollup.LOAD_ROLLUP_SQL),
+    "effective_memory": (runs.effective_memory, rollup.EFFECTIVE_MEMORY_SQL),
+    "cap_memory": (runs.cap_memory, rollup.CAP_MEMORY_SQL),
+    "resample_load": (runs.resample_load, rollup.resample_load_sql()),
+    "time_averaged_load": (runs.time_averaged_load, rollup.resample_load_sql(time_averaged=True)),
+    "zero_fill_metrics": (runs.zero_fill_metrics, rollup.ZERO_FILL_METRICS_SQL),
     "process_summary": (runs.process_summary, rollup.PROCESS_SUMMARY_SQL),
+    "top_consumers": (runs.top_consumers, usage.TOP_CONSUMERS_SQL),
+    "host_utilization": (runs.host_utilization, usage.HOST_UTILIZATION_SQL),
+    "top_users_core_hours": (runs.top_users_core_hours, usage.TOP_USERS_CORE_HOURS_SQL),
+    "top_users_gb_hours": (runs.top_users_gb_hours, usage.TOP_USERS_GB_HOURS_SQL),
+    "top_programs": (runs.top_programs, usage.TOP_PROGRAMS_SQL),
+    "list_users": (runs.list_users, usage.LIST_USERS_SQL),
+    "daily_usage": (runs.daily_usage, usage.DAILY_USAGE_SQL),
+    "host_load_series": (runs.host_load_series, timelines.host_load_series_sql()),
+    "gpu_host_totals": (runs.gpu_host_totals, timelines.GPU_HOST_TOTALS_SQL),
+    "resample_gpu": (runs.resample_gpu, timelines.RESAMPLE_GPU_SQL),
+    "resample_allocation": (runs.resample_allocation, timelines.RESAMPLE_ALLOCATION_SQL),
+    "reboot_events": (runs.reboot_events, timelines.REBOOT_EVENTS_SQL),
+    "job_node_intervals": (runs.job_node_intervals, timelines.JOB_NODE_INTERVALS_SQL),
     "memory_efficiency": (runs.memory_efficiency, jobs.MEMORY_EFFICIENCY_SQL),
     "cpu_efficiency": (runs.cpu_efficiency, jobs.CPU_EFFICIENCY_SQL),
     "stale_open_jobs": (runs.stale_open_jobs, jobs.STALE_OPEN_JOBS_SQL),
     "duplicate_sample_audit": (runs.duplicate_sample_audit, processes.DUPLICATE_SAMPLE_AUDIT_SQL),
-    "list_users": (runs.list_users, usage.LIST_USERS_SQL),
-    "daily_usage": (runs.daily_usage, usage.DAILY_USAGE_SQL),
+    "process_segments": (runs.process_segments, processes.PROCESS_SEGMENTS_SQL),
+    "search_processes": (_search, processes.search_processes_sql(rollup.PROCESS_SUMMARY_SQL)),
 }
 
 
+# Rows that tie on (host, pid, epoch, counter) but differ elsewhere may swap
+# which of them carries the rate; compare what the ordering determines.
+COLUMNS = {"cpu_rate": ["host", "pid", "snapshot_time_epoch", "cputimes", "cpu_norm"]}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_dir, name, folder):
     base = f"{data_dir}/{folder}"
     fn, sql = CASES[name]
-    got = rows_of(fn(spark, base))
+    cols = COLUMNS.get(name)
+    got = rows_of(fn(spark, base), cols)
+    if cols:
+        sql = f"SELECT {', '.join(cols)} FROM ({sql})"
     want = sorted(duck(base, sql), key=_key)
     assert len(got) == len(want)
     assert same_rows(got, want, tol=1e-6)
