@@ -2,9 +2,9 @@
 
 Inputs are the 5-minute load table (``rollup.load_rollup``), its capped form
 (``rollup.capped_load``, each row standing for 5/60 hour) or the report-range
-resampling (``rollup.resample_load``). Top-k reports rank with a distributed
-``orderBy().limit()`` and only then build per-row breakdowns for the kept
-keys, so nothing collects every user's detail.
+resampling (``rollup.resample_load``). Top-k reports aggregate each key's
+breakdown (bounded by the number of hosts or accounts) in the same pass and
+then rank with a distributed ``orderBy().limit()``, so the load is read once.
 """
 
 from __future__ import annotations
@@ -102,19 +102,16 @@ def host_utilization(capped: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def _top_users_by(capped: DataFrame, value, name: str, k: int) -> DataFrame:
+    """Per user the total and a host -> hours map in one aggregation (a
+    user's map is bounded by the number of hosts), then a distributed top-k:
+    the load is read once and nothing is joined back."""
     per_host = (capped.groupBy("username", "host").agg(F.sum(exact(value)).alias("s"))
                 .withColumn("h", F.col("s") * BUCKET_MINUTES / 60))
-    per_user = per_host.groupBy("username").agg(F.sum("s").alias("s"))
-    per_user = per_user.withColumn(name, F.col("s") * BUCKET_MINUTES / 60)
+    per_user = (per_host.groupBy("username")
+                .agg((F.sum("s") * BUCKET_MINUTES / 60).alias(name),
+                     F.map_from_entries(F.collect_list(F.struct("host", round_exact("h", 1)))).alias("servers")))
     top = _ranked(per_user, [F.desc(name), F.asc("username")], k)
-    # Breakdown only for the kept users: a join against at most k rows.
-    detail = (per_host.join(top.select("username"), "username", "left_semi")
-              .groupBy("username")
-              .agg(F.map_from_entries(F.collect_list(F.struct("host", round_exact("h", 1))))
-                   .alias("servers")))
-    return (top.join(detail, "username", "left")
-            .select("rank", "username", round_exact(name, 1).alias(name), "servers")
-            .orderBy("rank"))
+    return top.select("rank", "username", round_exact(name, 1).alias(name), "servers").orderBy("rank")
 
 
 def top_users_core_hours(capped: DataFrame, k: int = 20) -> DataFrame:
@@ -131,16 +128,14 @@ def top_users_gb_hours(capped: DataFrame, k: int = 20) -> DataFrame:
 
 def top_programs(capped: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` commands with most core-hours (ranked after rounding, ties by
-    command), with GB-hours and their users in ascending binary order."""
+    command), with GB-hours and their users in ascending binary order (a
+    command's user set is bounded by the number of accounts)."""
     per_comm = capped.groupBy("comm").agg(
         round_exact(F.sum(exact("cpu_norm")) * BUCKET_MINUTES / 60, 1).alias("core_hours"),
-        round_exact(F.sum(exact(F.coalesce(F.col("mem"), F.lit(0.0)))) * BUCKET_MINUTES / 60, 1).alias("gb_hours"))
+        round_exact(F.sum(exact(F.coalesce(F.col("mem"), F.lit(0.0)))) * BUCKET_MINUTES / 60, 1).alias("gb_hours"),
+        F.array_sort(F.collect_set("username")).alias("users"))
     top = _ranked(per_comm, [F.desc("core_hours"), F.asc("comm")], k)
-    users = (capped.select("comm", "username").join(top.select("comm"), "comm", "left_semi")
-             .distinct()
-             .groupBy("comm").agg(F.array_sort(F.collect_list("username")).alias("users")))
-    return (top.join(users, "comm", "left")
-            .select("rank", "comm", "core_hours", "gb_hours", "users").orderBy("rank"))
+    return top.select("rank", "comm", "core_hours", "gb_hours", "users").orderBy("rank")
 
 
 def list_users(load: DataFrame) -> DataFrame:
