@@ -228,3 +228,11 @@ SELECT job_id, username, state, start_time,
 FROM slurm_jobs
 WHERE end_time IS NULL AND start_time IS NOT NULL AND start_time < TIMESTAMP '2025-10-20 00:00:00'
 """
+
+EFFICIENCY_REPORT_SQL = """
+SELECT coalesce(m.username, c.username) AS username, coalesce(m.jobs, c.jobs) AS jobs,
+       m.waste_pct AS mem_waste_pct, m.wasted_gb_hours, m.coverage_pct AS mem_coverage_pct,
+       c.waste_pct AS cpu_waste_pct, c.wasted_core_hours, c.coverage_pct AS cpu_coverage_pct
+FROM (""" + MEMORY_EFFICIENCY_SQL + """) m FULL OUTER JOIN (""" + CPU_EFFICIENCY_SQL + """) c
+  ON m.username = c.username
+"""

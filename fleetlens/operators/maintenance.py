@@ -112,3 +112,8 @@ def export_json(report: DataFrame, key: str | None = None) -> DataFrame:
             "ignoreNullFields": "false"}
     doc = F.to_json(F.struct(*[F.col(c) for c in report.columns]), opts).alias("json")
     return report.select(F.col(key), doc) if key else report.select(doc)
+
+
+def expire_process_summary_sql(summary_sql: str, cutoff: str) -> str:
+    """DuckDB statement of ``expire_process_summary`` with the cutoff time."""
+    return f"SELECT * FROM ({summary_sql}) WHERE last_seen IS NULL OR last_seen >= TIMESTAMP '{cutoff}'"

@@ -296,3 +296,54 @@ WITH c AS (
 ), r AS (SELECT *, row_number() OVER (ORDER BY core_hours DESC, comm) AS rank FROM c)
 SELECT rank::INTEGER AS rank, comm, core_hours, gb_hours, users FROM r WHERE rank <= 10
 """
+
+
+def user_series_sql(k: int = 10) -> str:
+    """DuckDB statement of ``user_series`` over the 30-minute resampling."""
+    return f"""
+WITH r AS ({resample_load_sql()}),
+p AS (SELECT host, snapshot_datetime, username, sum(cpu_norm::DECIMAL(38,10)) AS cpu,
+             sum(coalesce(mem, 0)::DECIMAL(38,10)) AS mem
+      FROM r WHERE host IN (SELECT host FROM hosts) GROUP BY ALL),
+s AS (SELECT 'cpu' AS metric, host, snapshot_datetime, username, cpu AS v FROM p
+      UNION ALL SELECT 'mem', host, snapshot_datetime, username, mem FROM p),
+t AS (SELECT metric, host, username, sum(v) AS total FROM s GROUP BY ALL),
+rk AS (SELECT *, row_number() OVER (PARTITION BY metric, host ORDER BY total DESC, username) AS r FROM t),
+l AS (SELECT s.*, CASE WHEN rk.r <= {k} THEN s.username ELSE 'other' END AS label
+      FROM s JOIN rk ON s.metric = rk.metric AND s.host = rk.host AND s.username = rk.username),
+sums AS (SELECT metric, host, label, snapshot_datetime, sum(v) AS v FROM l GROUP BY ALL),
+labels AS (SELECT DISTINCT metric, host, label FROM sums),
+buckets AS (SELECT DISTINCT host, snapshot_datetime FROM p)
+SELECT labels.metric, labels.host, labels.label AS username, buckets.snapshot_datetime,
+       round_even(coalesce(sums.v, 0), 2)::DOUBLE AS value
+FROM labels JOIN buckets ON labels.host = buckets.host
+LEFT JOIN sums ON sums.metric = labels.metric AND sums.host = labels.host AND sums.label = labels.label
+              AND sums.snapshot_datetime = buckets.snapshot_datetime
+"""
+
+
+def filter_report_sql(text: str, limit: int = 20) -> str:
+    """DuckDB statement of the top-consumers report filtered on ``text`` in
+    username or host, by peak cores descending."""
+    needle = text.lower().replace("'", "''")
+    return f"""
+SELECT * FROM ({TOP_CONSUMERS_SQL})
+WHERE contains(lower(username), '{needle}') OR contains(lower(host), '{needle}')
+ORDER BY peak_cpu DESC NULLS LAST, username, host
+LIMIT {limit}
+"""
+
+
+USER_ACTIVITY_SESSIONS_SQL = """
+WITH b AS (SELECT host, username, snapshot_datetime, sum(cpu_norm::DECIMAL(38,10)) AS cpu
+           FROM (""" + LOAD_ROLLUP_SQL + """) GROUP BY ALL),
+g AS (SELECT *, CASE WHEN lag(snapshot_datetime) OVER w IS NULL
+                       OR snapshot_datetime - lag(snapshot_datetime) OVER w > INTERVAL 30 MINUTE
+                     THEN 1 ELSE 0 END AS new
+      FROM b WINDOW w AS (PARTITION BY host, username ORDER BY snapshot_datetime)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY host, username ORDER BY snapshot_datetime
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM g)
+SELECT host, username, min(snapshot_datetime) AS start, max(snapshot_datetime) + INTERVAL 5 MINUTE AS "end",
+       count(*) AS buckets, (sum(cpu) * 5 / 60)::DOUBLE AS core_hours
+FROM s GROUP BY host, username, session
+"""

@@ -146,3 +146,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/fleetlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def scan_time_range_sql(start: str, end_next: str) -> str:
+    """DuckDB statement of ``scan_time_range`` over a ``processes`` view."""
+    return (f"SELECT * FROM processes WHERE snapshot_datetime "
+            f"BETWEEN TIMESTAMP '{start} 00:00:00' AND TIMESTAMP '{end_next} 00:00:00'")

@@ -2,15 +2,36 @@
 
 import pytest
 
-from fleetlens.operators import jobs, processes, rollup, timelines, usage
+from datetime import date
+
+from fleetlens.operators import jobs, maintenance, processes, rollup, timelines, usage
 from fleetlens.plans import runs
+from fleetlens.sources import archive
 from helpers import _key, duck, rows_of, same_rows
 
+SEARCH_SQL = processes.search_processes_sql(rollup.PROCESS_SUMMARY_SQL, "2025-10-30 00:00:00", ["python", "train"])
+
 
 def _search(spark, base):
     return runs.search_processes(spark, base, window="7d", search="python train")
 
 
+def _top(spark, base):
+    return runs.top_processes(spark, base, window="7d", search="python train")
+
+
+def _expire(spark, base):
+    return runs.expire_process_summary(spark, base, days=5)
+
+
+def _scan(spark, base):
+    return runs.scan_time_range(spark, base, start=date(2025, 10, 30), end=date(2025, 11, 1))
+
+
+def _filtered(spark, base):
+    return runs.filter_report(spark, base, text="QH")
+
+
 CASES = {
     "filter_service_accounts": (runs.filter_service_accounts, rollup.FILTER_SERVICE_ACCOUNTS_SQL),
     "cpu_rate": (runs.cpu_rate, rollup.CPU_RATE_SQL),
@@ -39,13 +60,33 @@ CASES = {
     "stale_open_jobs": (runs.stale_open_jobs, jobs.STALE_OPEN_JOBS_SQL),
     "duplicate_sample_audit": (runs.duplicate_sample_audit, processes.DUPLICATE_SAMPLE_AUDIT_SQL),
     "process_segments": (runs.process_segments, processes.PROCESS_SEGMENTS_SQL),
-    "search_processes": (_search, processes.search_processes_sql(rollup.PROCESS_SUMMARY_SQL)),
+    "search_processes": (_search, SEARCH_SQL),
+    "top_processes": (_top, processes.top_processes_sql(SEARCH_SQL)),
+    "process_timeline": (runs.process_timeline, processes.PROCESS_TIMELINE_SQL),
+    "process_run_summary": (runs.process_run_summary, processes.PROCESS_RUN_SUMMARY_SQL),
+    "expire_process_summary": (_expire, maintenance.expire_process_summary_sql(rollup.PROCESS_SUMMARY_SQL,
+                                                                                "2025-11-01 00:00:00")),
+    "scan_time_range": (_scan, archive.scan_time_range_sql("2025-10-30", "2025-11-02")),
+    "filter_report": (_filtered, usage.filter_report_sql("QH")),
+    "user_series": (runs.user_series, usage.user_series_sql()),
+    "user_activity_sessions": (runs.user_activity_sessions, usage.USER_ACTIVITY_SESSIONS_SQL),
+    "top_contributors": (runs.top_contributors, timelines.TOP_CONTRIBUTORS_SQL),
+    "drain_intervals": (runs.drain_intervals, timelines.DRAIN_INTERVALS_SQL),
+    "host_catalog": (runs.host_catalog, timelines.HOST_CATALOG_SQL),
+    "allocation_vs_usage": (runs.allocation_vs_usage, timelines.ALLOCATION_VS_USAGE_SQL),
+    "efficiency_report": (runs.efficiency_report, jobs.EFFICIENCY_REPORT_SQL),
 }
 
 
 # Rows that tie on (host, pid, epoch, counter) but differ elsewhere may swap
 # which of them carries the rate; compare what the ordering determines.
-COLUMNS = {"cpu_rate": ["host", "pid", "snapshot_time_epoch", "cputimes", "cpu_norm"]}
+COLUMNS = {
+    "cpu_rate": [["host", "pid", "snapshot_time_epoch", "cputimes", "cpu_norm"]],
+    "process_timeline": [["host", "pid", "snapshot_time_epoch", "snapshot_datetime", "cores"],
+                         ["host", "pid", "snapshot_time_epoch", "mem_gb", "threads"]],
+    "process_run_summary": [["host", "pid", "comm", "cputimes", "peak_mem_gb", "first_seen", "last_seen",
+                             "segments"]],
+}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -53,10 +94,10 @@ COLUMNS = {"cpu_rate": ["host", "pid", "snapshot_time_epoch", "cputimes", "cpu_n
 def test_matches_reference_sql(spark, data_dir, name, folder):
     base = f"{data_dir}/{folder}"
     fn, sql = CASES[name]
-    cols = COLUMNS.get(name)
-    got = rows_of(fn(spark, base), cols)
-    if cols:
-        sql = f"SELECT {', '.join(cols)} FROM ({sql})"
-    want = sorted(duck(base, sql), key=_key)
-    assert len(got) == len(want)
-    assert same_rows(got, want, tol=1e-6)
+    df = fn(spark, base)
+    for cols in COLUMNS.get(name, [None]):
+        got = rows_of(df, cols)
+        query = f"SELECT {', '.join(cols)} FROM ({sql})" if cols else sql
+        want = sorted(duck(base, query), key=_key)
+        assert len(got) == len(want)
+        assert same_rows(got, want, tol=1e-6)
