@@ -236,3 +236,26 @@ SELECT coalesce(m.username, c.username) AS username, coalesce(m.jobs, c.jobs) AS
 FROM (""" + MEMORY_EFFICIENCY_SQL + """) m FULL OUTER JOIN (""" + CPU_EFFICIENCY_SQL + """) c
   ON m.username = c.username
 """
+
+
+def queue_wait_report(jobs: DataFrame, start: date, end: date, accuracy: int = 10000) -> DataFrame:
+    """Per user and partition, how long started jobs waited in the queue.
+
+    Jobs whose start lies in the period (both ends inclusive, as for the
+    efficiency reports) with a submit time; wait = start - submit in seconds,
+    never negative. Output: username, partition_name, jobs, median_wait_min,
+    p90_wait_min (``percentile_approx``, mergeable across partitions),
+    max_wait_min and mean_wait_min, minutes at 1 decimal."""
+    lo, hi = range_bounds(start, end)
+    rows = jobs.filter(F.col("start_time").between(lo, hi) & F.col("submit_time").isNotNull())
+    wait = F.greatest(F.lit(0), F.timestamp_diff("SECOND", F.col("submit_time"), F.col("start_time")))
+    waits = rows.select("username", "partition_name", wait.alias("wait"))
+    q = waits.groupBy("username", "partition_name").agg(
+        F.count(F.lit(1)).alias("jobs"),
+        F.percentile_approx("wait", [0.5, 0.9], accuracy).alias("q"),
+        F.max("wait").alias("max_wait"), F.avg("wait").alias("mean_wait"))
+    return q.select("username", "partition_name", "jobs",
+                    round_even(F.col("q")[0] / 60.0, 1).alias("median_wait_min"),
+                    round_even(F.col("q")[1] / 60.0, 1).alias("p90_wait_min"),
+                    round_even(F.col("max_wait") / 60.0, 1).alias("max_wait_min"),
+                    round_even(F.col("mean_wait") / 60.0, 1).alias("mean_wait_min"))

@@ -531,3 +531,14 @@ def stream_capacity(spark: SparkSession, base_dir: str, root: str | None = None)
     src = streams.read_stream(spark, base_dir, schemas.CAPTURES, "captures.parquet")
     streams.run_to_end(streams.stream_capacity(src, history, live, f"{root}/_checkpoint"))
     return history.read().select(*maintenance.NODE_COLUMNS)
+
+
+# ------------------------------------------------------------ added reports
+
+def queue_wait_report(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
+    w = _window(spark, base_dir, window)
+    return jobs.queue_wait_report(_jobs(spark, base_dir), w.start, w.end)
+
+
+def gpu_user_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timelines.gpu_user_hours(read_table(spark, base_dir, "gpu_stats"))
