@@ -226,3 +226,15 @@ def test_jobs_at_bucket_interval_lookup(spark):
     got = {(r.snapshot_datetime.hour, r.snapshot_datetime.minute): [j.jobid for j in r.jobs]
            for r in timelines.jobs_at_bucket(alloc, intervals, date(2024, 1, 1), date(2024, 1, 1)).collect()}
     assert got == {(0, 0): [], (0, 30): ["101"], (1, 0): ["101", "102"], (2, 0): ["101", "102"], (3, 0): []}
+
+
+def test_duplicate_audit_tells_swapped_nulls_apart(spark):
+    base = (1, 1, "u1", "c", 5, 5, 0, 5, 1, 1, None, "", E0, T0, "h0")
+    rows = [base, base, base,
+            (None, 7, "u1", "c", 5, 5, 0, 5, 1, 1, None, "", E0, T0, "h0"),
+            (7, None, "u1", "c", 5, 5, 0, 5, 1, 1, None, "", E0, T0, "h0"),
+            (1, 1, "u1", "c", 5, 5, 0, 5, 1, 1, None, "", E0, T0, None),
+            (1, 1, "u1", "c", 5, 5, 0, 5, 1, 1, None, "", E0, T0, None)]
+    audit = {r.host: (r.rows, r.repeated) for r in
+             processes.duplicate_sample_audit(spark.createDataFrame(rows, schemas.PROCESSES)).collect()}
+    assert audit == {"h0": (5, 2), None: (2, 1)}
