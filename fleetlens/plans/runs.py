@@ -21,7 +21,8 @@ from fleetlens.operators import anomalies, capacity, jobs, maintenance, processe
 from fleetlens.plans import jobs as plan_jobs
 from fleetlens.plans import reports
 from fleetlens.sources import archive, captures
-from fleetlens.sources.archive import ReportWindow, archive_window, default_window, new_workspace, read_table
+from fleetlens.sources.archive import (ReportWindow, archive_window, default_window, new_workspace, read_table,
+                                       table_exists)
 from fleetlens.sources.store import StoredTable
 from fleetlens.streaming import jobs as streams
 
@@ -50,7 +51,16 @@ def _hosts(spark, base_dir):
 
 
 def load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 5-minute load table rebuilt from the process samples."""
+    """The 5-minute load table: the maintained ``load_summary`` table when
+    the folder has one (reports then never touch raw samples), else rebuilt
+    from the process samples."""
+    if table_exists(spark, base_dir, "load_summary"):
+        return read_table(spark, base_dir, "load_summary")
+    return rollup.load_from_processes(_processes(spark, base_dir))
+
+
+def load_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5-minute load table computed from the process samples."""
     return rollup.load_from_processes(_processes(spark, base_dir))
 
 
@@ -75,10 +85,6 @@ def cpu_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollup.cpu_rate(_processes(spark, base_dir))
 
 
-def load_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load(spark, base_dir)
-
-
 def process_summary(spark: SparkSession, base_dir: str, since=None) -> DataFrame:
     return rollup.process_summary(_processes(spark, base_dir), since)
 

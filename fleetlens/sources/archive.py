@@ -24,6 +24,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
+def table_exists(spark: SparkSession, base_dir: str, name: str) -> bool:
+    """Whether ``base_dir`` holds a dataset for table ``name``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 @dataclass(frozen=True)
 class ReportWindow:
     """The period a report covers and the moment it is produced.

@@ -142,3 +142,11 @@ def test_plans_push_filters_and_stay_in_jvm(spark, sf):
     for slow in ("BatchEvalPython", "ArrowEvalPython"):
         assert slow not in load_plan
     assert "ReadSchema" in load_plan and "vsz" not in load_plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_reports_read_a_stored_load_table(spark, sf, workdir):
+    load = rollup.load_from_processes(read_table(spark, sf, "processes"))
+    load.write.parquet(f"{workdir}/load_summary.parquet")
+    read_table(spark, sf, "hosts").write.parquet(f"{workdir}/hosts.parquet")
+    # No process samples in this folder: the reports must come from the stored table.
+    assert same_rows(rows_of(runs.top_programs(spark, workdir)), rows_of(runs.top_programs(spark, sf)))
