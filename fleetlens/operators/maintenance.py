@@ -55,13 +55,26 @@ def expire_process_summary(summary: DataFrame, now: datetime, days: int = 90) ->
 JOB_COLUMNS = schemas.column_names(schemas.SLURM_JOBS)
 
 
+# Job ids grow with submission time; ids per stored block of the job table.
+JOB_ID_BLOCK = 100_000
+
+
+def job_block(job_id="job_id"):
+    """Stored block of a job: its numeric id prefix divided by
+    ``JOB_ID_BLOCK`` (-1 for ids without one). It never changes for a job and
+    recent jobs share few blocks, so a fold touches few blocks."""
+    prefix = F.regexp_extract(F.col(job_id), r"^([0-9]+)", 1).try_cast("bigint")
+    return F.coalesce(F.floor(prefix / JOB_ID_BLOCK), F.lit(-1)).cast("bigint")
+
+
 def with_job_order(jobs: DataFrame, epoch=None, line=None) -> DataFrame:
     """Attach the order key an upsert folds by: stored rows sort before any
-    capture (-1), parsed rows by (capture epoch, line number)."""
+    capture (-1), parsed rows by (capture epoch, line number); and the
+    job's stored block."""
     e = F.lit(-1).cast("bigint") if epoch is None else F.col(epoch).cast("bigint")
     n = F.lit(-1).cast("bigint") if line is None else F.col(line).cast("bigint")
     return jobs.select(*JOB_COLUMNS, F.struct(e.alias("e"), n.alias("n")).alias("_first"),
-                       F.struct(e.alias("e"), n.alias("n")).alias("_last"))
+                       F.struct(e.alias("e"), n.alias("n")).alias("_last"), job_block().alias("_block"))
 
 
 def fold_jobs(ordered: DataFrame) -> DataFrame:
@@ -76,7 +89,7 @@ def fold_jobs(ordered: DataFrame) -> DataFrame:
     cols = [F.col("job_id")]
     for c in JOB_COLUMNS[1:]:
         cols.append(F.col(f"p.{c}" if c in JOB_PROGRESS_COLUMNS else f"b.{c}").alias(c))
-    return agg.select(*cols, "_first", "_last")
+    return agg.select(*cols, "_first", "_last", job_block().alias("_block"))
 
 
 def upsert_jobs(old: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -179,13 +179,14 @@ def refresh_process_summary(processes: DataFrame, summary_table: StoredTable, no
     return summary_table.read()
 
 
-JOB_STORE = schemas.SLURM_JOBS + ", _first STRUCT<e: BIGINT, n: BIGINT>, _last STRUCT<e: BIGINT, n: BIGINT>"
+JOB_STORE = (schemas.SLURM_JOBS + ", _first STRUCT<e: BIGINT, n: BIGINT>, _last STRUCT<e: BIGINT, n: BIGINT>, "
+             "_block BIGINT")
 
 
 def job_table(spark, root: str, initial: DataFrame | None = None) -> StoredTable:
-    """The job table with its fold keys; seeded from ``initial`` (stored rows
-    sort before every capture) when empty."""
-    table = StoredTable(spark, root, JOB_STORE)
+    """The job table with its fold keys, partitioned by job-id block; seeded
+    from ``initial`` (stored rows sort before every capture) when empty."""
+    table = StoredTable(spark, root, JOB_STORE, by_key="_block")
     if initial is not None and not table.manifest()["parts"]:
         table.replace(maintenance.with_job_order(initial), tag="initial")
     return table
@@ -193,12 +194,16 @@ def job_table(spark, root: str, initial: DataFrame | None = None) -> StoredTable
 
 def collect_job_accounting(captures: DataFrame, table: StoredTable, tag: str | None = None) -> DataFrame:
     """Hourly job: parse accounting captures (with step peak memory) and
-    fold them into the job table; replaying captures changes nothing."""
+    fold them into the job table; replaying captures changes nothing. Only
+    the id blocks the captures touch are read and rewritten (their list is
+    a handful of numbers)."""
     if tag is not None and table.applied(tag):
         return table.read().select(*maintenance.JOB_COLUMNS)
-    fresh = maintenance.with_job_order(cap.accounting_rows(captures), "snapshot_time_epoch", "line_no")
-    merged = maintenance.fold_jobs(table.read().unionByName(fresh))
-    table.replace(merged, tag=tag)
+    fresh = maintenance.with_job_order(cap.accounting_rows(captures), "snapshot_time_epoch", "line_no").persist()
+    blocks = [r[0] for r in fresh.select("_block").distinct().collect()]
+    merged = maintenance.fold_jobs(table.read(blocks).unionByName(fresh))
+    table.replace_days(merged, blocks, tag=tag)
+    fresh.unpersist()
     return table.read().select(*maintenance.JOB_COLUMNS)
 
 

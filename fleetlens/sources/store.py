@@ -2,8 +2,8 @@
 
 A table lives under one root folder::
 
-    root/data/<version>/[day=YYYY-MM-DD/]part-*.parquet   immutable data
-    root/_manifest/<seq>.json                             which data is current
+    root/data/<version>/[day=YYYY-MM-DD/ | part=KEY/]part-*.parquet   immutable data
+    root/_manifest/<seq>.json                                        which data is current
 
 Every write puts new files in a fresh ``data/<version>`` folder and then
 commits a new manifest naming, per day (or ``*`` for tables kept whole), the
@@ -13,7 +13,10 @@ table intact, so every job can simply be re-run. Old versions are never
 removed here; retention belongs to whoever operates the storage.
 
 Day-partitioned tables rewrite only the days a change touches, so refreshing
-the trailing day of a year of history writes one or two days.
+the trailing day of a year of history writes one or two days; key-partitioned
+tables (the job table, by job-id block) likewise rewrite only touched keys.
+The manifest remembers the tags of recent writes (stream batch ids) so a
+replayed batch is skipped.
 """
 
 from __future__ import annotations
@@ -27,6 +30,10 @@ from pyspark.sql import functions as F
 
 WHOLE = "*"
 DAY = "day"
+PART = "part"
+# Write tags remembered for replay detection; a stream only ever replays its
+# most recent batches.
+KEEP_TAGS = 1000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -61,14 +68,23 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def _part_name(value) -> str:
+    return value.isoformat() if isinstance(value, date) else str(value)
+
+
 class StoredTable:
     """A versioned Parquet table at ``root`` with schema ``ddl``.
 
     ``by_day`` names a timestamp column: the table is then partitioned by its
-    local date and changes rewrite only the days they touch."""
+    local date and changes rewrite only the days they touch. ``by_key``
+    instead names a column whose values are the partitions (for example a
+    block of ids)."""
 
-    def __init__(self, spark: SparkSession, root: str, ddl: str, by_day: str | None = None):
-        self.spark, self.root, self.ddl, self.by_day = spark, root.rstrip("/"), ddl, by_day
+    def __init__(self, spark: SparkSession, root: str, ddl: str, by_day: str | None = None,
+                 by_key: str | None = None):
+        self.spark, self.root, self.ddl = spark, root.rstrip("/"), ddl
+        self.by_day, self.by_key = by_day, by_key
+        self.partitioned = bool(by_day or by_key)
 
     # -------------------------------------------------------- manifest
     def manifest(self) -> dict:
@@ -79,7 +95,7 @@ class StoredTable:
 
     def _commit(self, manifest: dict) -> None:
         seq = manifest["seq"] + 1
-        manifest = dict(manifest, seq=seq)
+        manifest = dict(manifest, seq=seq, applied=manifest.get("applied", [])[-KEEP_TAGS:])
         _write_text(self.spark, f"{self.root}/_manifest/{seq:012d}.json", json.dumps(manifest, sort_keys=True))
 
     def applied(self, tag: str) -> bool:
@@ -88,12 +104,13 @@ class StoredTable:
         return tag in self.manifest().get("applied", [])
 
     # -------------------------------------------------------- read
-    def read(self, days: list[date] | None = None) -> DataFrame:
-        """The current table, or only the given days of a day-partitioned
-        table (the other days' files are not even listed)."""
+    def read(self, days: list | None = None) -> DataFrame:
+        """The current table, or only the given partitions (dates of a
+        day-partitioned table, key values otherwise); the other partitions'
+        files are not even listed."""
         parts = self.manifest()["parts"]
-        if days is not None and self.by_day:
-            wanted = {d.isoformat() for d in days}
+        if days is not None and self.partitioned:
+            wanted = {_part_name(d) for d in days}
             parts = {k: v for k, v in parts.items() if k in wanted}
         paths = [f"{self.root}/{p}" for ps in parts.values() for p in ps]
         if not paths:
@@ -108,11 +125,13 @@ class StoredTable:
     def _write(self, df: DataFrame) -> tuple[str, dict]:
         version = f"data/{uuid.uuid4().hex}"
         target = f"{self.root}/{version}"
-        if self.by_day:
-            (df.withColumn(DAY, F.to_date(F.col(self.by_day)).cast("string"))
-             .repartition(DAY).write.mode("errorifexists").partitionBy(DAY).parquet(target))
+        if self.partitioned:
+            name = DAY if self.by_day else PART
+            value = F.to_date(F.col(self.by_day)) if self.by_day else F.col(self.by_key)
+            (df.withColumn(name, value.cast("string"))
+             .repartition(name).write.mode("errorifexists").partitionBy(name).parquet(target))
             written = {n.split("=", 1)[1]: f"{version}/{n}" for n in _ls(self.spark, target)
-                       if n.startswith(f"{DAY}=")}
+                       if n.startswith(f"{name}=")}
         else:
             df.write.mode("errorifexists").parquet(target)
             written = {WHOLE: version}
@@ -131,18 +150,19 @@ class StoredTable:
         self._commit(dict(current, parts=parts, applied=current.get("applied", []) + ([tag] if tag else [])))
         return True
 
-    def replace_days(self, df: DataFrame, days: list[date], tag: str | None = None) -> None:
-        """Make ``df`` the whole content of ``days``; a listed day without
-        rows in ``df`` becomes empty. Other days are untouched."""
+    def replace_days(self, df: DataFrame, days: list, tag: str | None = None) -> None:
+        """Make ``df`` the whole content of the given partitions (``days``:
+        dates, or key values); a listed partition without rows in ``df``
+        becomes empty. Other partitions are untouched."""
         current = self.manifest()
         _, written = self._write(df)
         parts = {k: list(v) for k, v in current["parts"].items()}
-        for d in days:
-            key = d.isoformat()
+        names = {_part_name(d) for d in days}
+        for key in names:
             parts[key] = [written[key]] if key in written else []
-        for key, path in written.items():
-            if key not in {d.isoformat() for d in days}:
-                raise ValueError(f"rows for day {key} outside the replaced days")
+        for key in written:
+            if key not in names:
+                raise ValueError(f"rows for partition {key} outside the replaced ones")
         self._commit(dict(current, parts=parts, applied=current.get("applied", []) + ([tag] if tag else [])))
 
     def replace(self, df: DataFrame, tag: str | None = None) -> None:
