@@ -39,9 +39,11 @@ def user_series(resampled: DataFrame, hosts: DataFrame, k: int = 10) -> DataFram
     observed on that host; values at 2 decimals.
 
     Both metrics come out of one aggregate per (host, bucket, user) and are
-    stacked with ``explode``; user totals and ranks are windows over
-    (metric, host), which the later grouping reuses without another shuffle.
-    Output: metric, host, username, snapshot_datetime, value."""
+    stacked with ``explode``. Everything after that runs on one (metric,
+    host) partitioning: user totals and ranks are windows, each row carries
+    its host's label set (at most k + 1 names), and each bucket's values
+    become a small label map that is expanded over that set, so zero-filling
+    needs no join. Output: metric, host, username, snapshot_datetime, value."""
     per = (_listed(resampled, hosts)
            .groupBy("host", "snapshot_datetime", "username")
            .agg(F.sum(exact("cpu_norm")).alias("cpu"),
@@ -50,18 +52,24 @@ def user_series(resampled: DataFrame, hosts: DataFrame, k: int = 10) -> DataFram
         "host", "snapshot_datetime", "username",
         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("v")) for m in METRICS]))
         .alias("m")).select("m.metric", "host", "snapshot_datetime", "username", "m.v")
+    host_w = Window.partitionBy("metric", "host")
     total = F.sum("v").over(Window.partitionBy("metric", "host", "username"))
-    rank = F.dense_rank().over(Window.partitionBy("metric", "host").orderBy(F.desc("total"), F.asc("username")))
+    rank = F.dense_rank().over(host_w.orderBy(F.desc("total"), F.asc("username")))
     labelled = (stacked.withColumn("total", total).withColumn("r", rank)
-                .withColumn("label", F.when(F.col("r") <= k, F.col("username")).otherwise(F.lit("other"))))
-    sums = labelled.groupBy("metric", "host", "label", "snapshot_datetime").agg(F.sum("v").alias("v"))
-    labels = sums.select("metric", "host", "label").distinct()
-    buckets = per.select("host", "snapshot_datetime").distinct()
-    # Every observed bucket of a host times its at most k + 1 labels.
-    grid = labels.join(buckets, "host")
-    return (grid.join(sums, ["metric", "host", "label", "snapshot_datetime"], "left")
-            .select("metric", "host", F.col("label").alias("username"), "snapshot_datetime",
-                    round_exact(F.coalesce(F.col("v"), F.lit(0).cast("decimal(38,10)")), 2).alias("value")))
+                .withColumn("label", F.when(F.col("r") <= k, F.col("username")).otherwise(F.lit("other")))
+                .withColumn("labels", F.collect_set("label").over(host_w)))
+    # A label with several users ('other') appears several times in a bucket;
+    # sum its entries instead of letting the map keep one.
+    per_bucket = (labelled.groupBy("metric", "host", "snapshot_datetime", "label")
+                  .agg(F.sum("v").alias("v"), F.first("labels").alias("labels"))
+                  .groupBy("metric", "host", "snapshot_datetime")
+                  .agg(F.map_from_entries(F.collect_list(F.struct("label", "v"))).alias("_values"),
+                       F.first("labels").alias("labels")))
+    zero = F.lit(0).cast("decimal(38,10)")
+    return (per_bucket.select("metric", "host", "snapshot_datetime", "_values",
+                              F.explode("labels").alias("username"))
+            .select("metric", "host", "username", "snapshot_datetime",
+                    round_exact(F.coalesce(F.element_at("_values", F.col("username")), zero), 2).alias("value")))
 
 
 def top_consumers(resampled: DataFrame, hosts: DataFrame) -> DataFrame:
