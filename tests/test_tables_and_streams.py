@@ -150,3 +150,22 @@ def test_reports_read_a_stored_load_table(spark, sf, workdir):
     read_table(spark, sf, "hosts").write.parquet(f"{workdir}/hosts.parquet")
     # No process samples in this folder: the reports must come from the stored table.
     assert same_rows(rows_of(runs.top_programs(spark, workdir)), rows_of(runs.top_programs(spark, sf)))
+
+
+def test_interval_lookup_is_an_equi_join(spark, sf):
+    plan = runs.jobs_at_bucket(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    outputs = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            outputs.append([rows_of(runs.top_users_core_hours(spark, sf)), rows_of(runs.host_load_series(spark, sf)),
+                            rows_of(runs.memory_efficiency(spark, sf))])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for a, b in zip(outputs[0], outputs[1]):
+        assert a == b
