@@ -85,11 +85,6 @@ def ntz_literal(value) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (both TIMESTAMP_NTZ)."""
-    return F.timestamp_diff("SECOND", start, end)
-
-
 # ---------------------------------------------------------------- units
 
 def accounting_mem_gb(text: str | Column) -> Column:

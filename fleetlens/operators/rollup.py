@@ -26,8 +26,6 @@ DEFAULT_SERVICE_PREFIXES = ("svc-",)
 # Plausible cores for one process; higher rates are counter glitches.
 MAX_RATE = 10000
 BUCKET_MINUTES = 5
-# Hours one 5-minute bucket stands for.
-BUCKET_HOURS = BUCKET_MINUTES / 60
 
 
 def filter_service_accounts(processes: DataFrame,

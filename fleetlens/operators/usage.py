@@ -18,10 +18,6 @@ from fleetlens.operators.rollup import BUCKET_MINUTES, CAP_MEMORY_SQL, LOAD_ROLL
 METRICS = ("cpu", "mem")
 
 
-def _metric_value(metric: str):
-    return F.col("cpu_norm") if metric == "cpu" else F.coalesce(F.col("mem"), F.lit(0.0))
-
-
 def _listed(df: DataFrame, hosts: DataFrame) -> DataFrame:
     return df.join(hosts.select("host"), "host", "left_semi")
 

@@ -17,7 +17,6 @@ from fleetlens.functions.columns import (
     accounting_mem_gb, cpu_time_seconds, elapsed_seconds, epoch_to_local, floor_minutes,
     is_unsigned_int, resource_mem_gb, round_even, strip_ws, to_number, ws_tokens)
 
-CAPTURE_KEY = ["host", "command", "snapshot_time_epoch"]
 # Site time zone of the sampled hosts' wall clock.
 DEFAULT_TZ = "America/Chicago"
 # Default scheduler partition whose capacity is reported.

@@ -6,7 +6,6 @@ the tests.
 
 from datetime import date, datetime
 
-from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.operators import capacity, jobs, processes, rollup, timelines, usage

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import processes
 from fleetlens.plans import runs
 from fleetlens.sources.archive import read_table
-from helpers import norm, rows_of, same_rows
+from helpers import norm
 
 
 def test_overview_series_equal_their_parts(spark, sf):
