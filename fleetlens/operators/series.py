@@ -35,7 +35,9 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
     out = df
     for v in values:
         out = out.withColumn(prefix + v, F.lag(v).over(w))
-    last = (df.groupBy(*part)
+    # Aggregated from the windowed rows, which are already partitioned by
+    # (key, day): no second scan and no extra shuffle of raw rows.
+    last = (out.groupBy(*part)
             .agg(F.max(F.struct(*[F.col(c) for c in order], *[F.col(v).alias(f"_v_{v}") for v in values]))
                  .alias("_last")))
     carry = (last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(DAY)))
@@ -48,15 +50,39 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
     return out.drop("_first", "_carry")
 
 
-def running_sum(df: DataFrame, keys: list[str], order: list[str], flag: Column, name: str) -> DataFrame:
-    """Adds ``name``: the running sum of ``flag`` per key in ``order``
-    (inclusive), as an in-day running sum plus the totals of earlier days."""
+def segmented(df: DataFrame, keys: list[str], order: list[str], counter: str) -> DataFrame:
+    """Numbers each key's runs: a drop of ``counter`` below the previous
+    row's starts a new segment. Adds ``prev_<counter>``, ``prev_<order[0]>``,
+    ``_dropped`` (this row starts a segment after the first), ``segment`` and
+    ``_top`` (the key's highest segment).
+
+    One pass: rows are windowed per (key, day); a per-(key, day) summary
+    (first and last row, in-day drops) feeds one small window per key that
+    yields each day's carried-in previous row, segment offset and the key's
+    highest segment, joined back once."""
     part = [*keys, DAY]
-    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df.withColumn("_flag", flag).withColumn("_in_day", F.sum("_flag").over(w))
-    per_day = out.groupBy(*part).agg(F.sum("_flag").alias("_day_total"))
-    before = Window.partitionBy(*keys).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(*part, F.coalesce(F.sum("_day_total").over(before), F.lit(0)).alias("_offset"))
-    return (out.join(offsets, part, "left")
-            .withColumn(name, F.col("_offset") + F.col("_in_day"))
-            .drop("_flag", "_in_day", "_offset"))
+    epoch = order[0]
+    w = Window.partitionBy(*part).orderBy(*order)
+    rows = (df.withColumn("_p_c", F.lag(counter).over(w)).withColumn("_p_e", F.lag(epoch).over(w))
+            .withColumn("_in_drop", F.when(F.col(counter) < F.col("_p_c"), 1).otherwise(0)))
+    row = F.struct(*[F.col(c) for c in order], F.col(counter).alias("_c"), F.col(epoch).alias("_e"))
+    days = rows.groupBy(*part).agg(F.min(row).alias("_first"), F.max(row).alias("_last"),
+                                   F.sum("_in_drop").alias("_drops"))
+    per_key = Window.partitionBy(*keys).orderBy(DAY)
+    days = days.withColumn("_carry", F.lag("_last").over(per_key))
+    days = days.withColumn("_total", F.col("_drops") + F.when(
+        F.col("_first._c") < F.col("_carry._c"), 1).otherwise(0))
+    days = (days.withColumn("_offset", F.coalesce(F.sum("_total").over(
+                per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .withColumn("_top", F.lit(1) + F.sum("_total").over(Window.partitionBy(*keys)))
+            .select(*part, F.col("_carry._c").alias("_carry_c"), F.col("_carry._e").alias("_carry_e"),
+                    "_offset", "_top"))
+    first = F.row_number().over(w) == 1
+    rows = (rows.withColumn("_first_row", first).join(days, part, "left")
+            .withColumn("prev_" + counter, F.when(F.col("_first_row"), F.col("_carry_c")).otherwise(F.col("_p_c")))
+            .withColumn("prev_" + epoch, F.when(F.col("_first_row"), F.col("_carry_e")).otherwise(F.col("_p_e")))
+            .withColumn("_dropped", F.when(F.col(counter) < F.col("prev_" + counter), 1).otherwise(0)))
+    running = F.sum("_dropped").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.withColumn("segment", (F.lit(1) + F.col("_offset") + running).cast("int"))
+            .withColumn("_top", F.col("_top").cast("int"))
+            .drop("_p_c", "_p_e", "_in_drop", "_first_row", "_carry_c", "_carry_e", "_offset"))

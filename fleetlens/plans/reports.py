@@ -95,7 +95,7 @@ def analytics_report(spark: SparkSession, hosts: DataFrame, capped: DataFrame) -
 def process_history_report(samples: DataFrame, keys: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """For each requested (host, pid): the latest run's CPU and memory
     timeline and its run summary, in one record."""
-    segs = processes.process_segments(samples, start, end, keys)
+    segs = processes.segment_rows(samples, start, end, keys)
     timeline = processes.process_timeline(segs)
     summary = processes.process_run_summary(segs, keys)
     series = (timeline.groupBy("host", "pid")

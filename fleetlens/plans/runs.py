@@ -289,13 +289,19 @@ def process_segments(spark: SparkSession, base_dir: str, window: ReportWindow |
     return processes.process_segments(_processes(spark, base_dir), start, w.now + timedelta(days=1), keys)
 
 
+def _segment_rows(spark, base_dir, window):
+    w = _window(spark, base_dir, window)
+    start = datetime.combine(w.start, datetime.min.time())
+    return processes.segment_rows(_processes(spark, base_dir), start, w.now + timedelta(days=1))
+
+
 def process_timeline(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
-    return processes.process_timeline(process_segments(spark, base_dir, window))
+    return processes.process_timeline(_segment_rows(spark, base_dir, window))
 
 
 def process_run_summary(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
     keys = processes.process_keys(_processes(spark, base_dir))
-    return processes.process_run_summary(process_segments(spark, base_dir, window), keys)
+    return processes.process_run_summary(_segment_rows(spark, base_dir, window), keys)
 
 
 def duplicate_sample_audit(spark: SparkSession, base_dir: str) -> DataFrame:

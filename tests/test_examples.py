@@ -70,7 +70,7 @@ def test_summary_and_pid_reuse(spark):
     procs = _procs(spark, EXAMPLE_A)
     s = {r.pid: r for r in rollup.process_summary(procs).collect()}
     assert (s[1].peak_mem, s[1].max_cputimes, s[1].snapshot_count) == (4000000.0, 700.0, 5)
-    segs = processes.process_segments(procs, datetime(2023, 12, 31), datetime(2024, 1, 2))
+    segs = processes.segment_rows(procs, datetime(2023, 12, 31), datetime(2024, 1, 2))
     keys = spark.createDataFrame([("h0", 1), ("h0", 99)], "host string, pid int")
     timeline = processes.process_timeline(segs.filter("pid = 1")).orderBy("snapshot_time_epoch").collect()
     assert [r.cores for r in timeline] == [0.0, 1.0]
