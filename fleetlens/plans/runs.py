@@ -554,3 +554,8 @@ def queue_wait_report(spark: SparkSession, base_dir: str, window: ReportWindow |
 
 def gpu_user_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     return timelines.gpu_user_hours(read_table(spark, base_dir, "gpu_stats"))
+
+
+def idle_reserved_hours(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
+    return timelines.idle_reserved_hours(host_load_series(spark, base_dir, window),
+                                         resample_allocation(spark, base_dir, 30))

@@ -61,3 +61,23 @@ def test_gpu_user_hours(spark, data_dir, folder):
     assert set(got) == set(want)
     for k, v in want.items():
         assert math.isclose(got[k], v, rel_tol=1e-9)
+
+
+def test_idle_reserved_hours_sum_the_bucket_comparison(spark, sf):
+    want = defaultdict(lambda: [0.0, 0.0, 0.0, 0])
+    series = {(r.host, r.snapshot_datetime): r.cpu for r in runs.host_load_series(spark, sf).collect()}
+    for r in runs.resample_allocation(spark, sf).collect():
+        key = (r.host, r.snapshot_datetime)
+        if key in series:
+            w = want[(r.host, r.snapshot_datetime.date())]
+            w[0] += r.alloc_cpus * 0.5
+            w[1] += series[key] * 0.5
+            w[2] += max(0.0, r.alloc_cpus - series[key]) * 0.5
+            w[3] += 1
+    got = {(r.host, r.day): r for r in runs.idle_reserved_hours(spark, sf).collect()}
+    assert set(got) == set(want)
+    for k, (res, used, idle, n) in want.items():
+        r = got[k]
+        assert r.buckets == n
+        for a, b in ((r.reserved_core_hours, res), (r.used_core_hours, used), (r.idle_reserved_core_hours, idle)):
+            assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
