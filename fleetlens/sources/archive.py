@@ -53,8 +53,10 @@ def archive_window(spark: SparkSession, base_dir: str) -> ReportWindow:
 
     Replaying an archive needs a fixed ``now``; the wall clock of the machine
     running the job would make every result depend on when it ran. Reads one
-    column of the process table (a tiny aggregate)."""
-    row = (read_table(spark, base_dir, "processes")
+    column of the process table (a tiny aggregate), or of the maintained load
+    table when the folder holds no process samples."""
+    source = "processes" if table_exists(spark, base_dir, "processes") else "load_summary"
+    row = (read_table(spark, base_dir, source)
            .agg(F.min("snapshot_datetime").alias("lo"), F.max("snapshot_datetime").alias("hi"))
            .first())
     lo, hi = row["lo"], row["hi"]

@@ -150,6 +150,7 @@ def test_reports_read_a_stored_load_table(spark, sf, workdir):
     read_table(spark, sf, "hosts").write.parquet(f"{workdir}/hosts.parquet")
     # No process samples in this folder: the reports must come from the stored table.
     assert same_rows(rows_of(runs.top_programs(spark, workdir)), rows_of(runs.top_programs(spark, sf)))
+    assert same_rows(rows_of(runs.top_consumers(spark, workdir)), rows_of(runs.top_consumers(spark, sf)))
 
 
 def test_interval_lookup_is_an_equi_join(spark, sf):
