@@ -82,7 +82,7 @@ def ingest_gpu_captures(captures: DataFrame, history: StoredTable, stats: Stored
 
 
 def samples_with_predecessors(processes: DataFrame, start: datetime, lookback: timedelta = LOOKBACK,
-                               max_steps: int = 16) -> DataFrame:
+                               max_steps: int = 16, history_start: datetime | None = None) -> DataFrame:
     """Kept samples from ``start`` on, plus what their rates need before it.
 
     Samples of the ``lookback`` before ``start`` are read as they are. A
@@ -91,7 +91,9 @@ def samples_with_predecessors(processes: DataFrame, start: datetime, lookback: t
     ids the search goes further back, doubling the span each step, and takes
     the latest earlier sample per id. Usually the first day resolves every
     id, so a refresh reads about two days, yet its rates equal a full
-    rebuild's."""
+    rebuild's. ``history_start`` (for example a stored table's first day)
+    bounds the search; without it the earliest sample time is looked up once,
+    and only if some id needs an older sample."""
     ts = F.col("snapshot_datetime")
     kept = rollup.filter_service_accounts(processes).filter(
         F.col("host").isNotNull() & F.col("pid").isNotNull())
@@ -101,7 +103,7 @@ def samples_with_predecessors(processes: DataFrame, start: datetime, lookback: t
     seen = kept.filter((ts >= ntz_literal(lo)) & (ts < ntz_literal(start))).select("host", "pid").distinct()
     orphans = fresh_keys.join(seen, ["host", "pid"], "left_anti").persist()
     parts, step = [recent], lookback
-    earliest = None
+    earliest = history_start
     for _ in range(max_steps):
         if orphans.limit(1).count() == 0:
             break
@@ -125,12 +127,13 @@ def samples_with_predecessors(processes: DataFrame, start: datetime, lookback: t
 
 
 def rebuild_load(processes: DataFrame, load_table: StoredTable, start: datetime,
-                 end: datetime | None = None, lookback: timedelta = LOOKBACK, tag: str | None = None) -> None:
+                 end: datetime | None = None, lookback: timedelta = LOOKBACK, tag: str | None = None,
+                 history_start: datetime | None = None) -> None:
     """Recompute load buckets in [start, end) (open-ended without ``end``)
     from process samples, with every rate's previous sample found (see
     ``samples_with_predecessors``), and replace those buckets in the load
     table. Days the range only partly covers keep their rows outside it."""
-    samples = samples_with_predecessors(processes, start, lookback)
+    samples = samples_with_predecessors(processes, start, lookback, history_start=history_start)
     if end is not None:
         samples = samples.filter(F.col("snapshot_datetime") < ntz_literal(end))
     fresh = rollup.load_rollup(rollup.cpu_rate(samples))
@@ -151,12 +154,13 @@ def rebuild_load(processes: DataFrame, load_table: StoredTable, start: datetime,
     load_table.replace_days(content, days, tag=tag)
 
 
-def refresh_load_summary(processes: DataFrame, load_table: StoredTable, now: datetime) -> DataFrame:
+def refresh_load_summary(processes: DataFrame, load_table: StoredTable, now: datetime,
+                         history_start: datetime | None = None) -> DataFrame:
     """Periodic rollup: recompute the trailing day (from ``now`` - 1 day,
     floored to 5 minutes) and replace it. Safe to run again."""
     since = now - timedelta(days=1)
     since = since - timedelta(minutes=since.minute % 5, seconds=since.second, microseconds=since.microsecond)
-    rebuild_load(processes, load_table, since)
+    rebuild_load(processes, load_table, since, history_start=history_start)
     return load_table.read()
 
 
