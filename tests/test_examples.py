@@ -237,3 +237,24 @@ def test_duplicate_audit_tells_swapped_nulls_apart(spark):
     audit = {r.host: (r.rows, r.repeated) for r in
              processes.duplicate_sample_audit(spark.createDataFrame(rows, schemas.PROCESSES)).collect()}
     assert audit == {"h0": (5, 2), None: (2, 1)}
+
+
+def test_conform_schema_fills_columns_older_layouts_lack(spark):
+    from fleetlens.sources.archive import conform_schema
+    old_jobs = spark.createDataFrame([("1", "u1", 2, 8.0, 1.0, 60, "COMPLETED")],
+                                     "job_id string, username string, alloc_cpus int, req_mem_gb double, "
+                                     "max_rss_gb double, elapsed_seconds bigint, state string")
+    job = conform_schema([old_jobs], "slurm_jobs").first()
+    assert job.total_cpu_seconds == 0.0 and job.partition_name is None and job.alloc_cpus == 2
+    old_gpu = spark.createDataFrame([("h0", 0, 5.0, E0, T0)],
+                                    "host string, gpu_index int, utilization_pct double, "
+                                    "snapshot_time_epoch bigint, snapshot_datetime timestamp_ntz")
+    assert conform_schema([old_gpu], "gpu_stats").first().gpu_processes is None
+    old_nodes = spark.createDataFrame([(T0, "h0", 1, 2, 1.0, 2.0, "IDLE")],
+                                      "snapshot_datetime timestamp_ntz, host string, alloc_cpus int, "
+                                      "total_cpus int, alloc_mem_gb double, total_mem_gb double, state string")
+    node = conform_schema([old_nodes], "slurm_node_alloc").first()
+    assert node.boot_time is None and node.jobs is None
+    full = spark.createDataFrame([(T0, "h0", 1, 2, 1.0, 2.0, "IDLE", T0, [])], schemas.SLURM_NODE_ALLOC)
+    both = conform_schema([old_nodes, full], "slurm_node_alloc")
+    assert both.count() == 2 and both.columns == schemas.column_names(schemas.SLURM_NODE_ALLOC)
