@@ -20,6 +20,8 @@ from fleetlens.sources import captures as cap
 from fleetlens.sources.store import StoredTable
 
 LOOKBACK = timedelta(days=1)
+# How much each further step of the predecessor search widens its span.
+SEARCH_GROWTH = 4
 PROCESS_COLUMNS = schemas.column_names(schemas.PROCESSES)
 GPU_COLUMNS = schemas.column_names(schemas.GPU_STATS)
 LOAD_COLUMNS = schemas.column_names(schemas.LOAD_SUMMARY)
@@ -88,7 +90,7 @@ def samples_with_predecessors(processes: DataFrame, start: datetime, lookback: t
     Samples of the ``lookback`` before ``start`` are read as they are. A
     process id seen from ``start`` on but not in that look-back may still
     have an older previous sample (rates have no gap limit): only for those
-    ids the search goes further back, doubling the span each step, and takes
+    ids the search goes further back, widening the span each step, and takes
     the latest earlier sample per id. Usually the first day resolves every
     id, so a refresh reads about two days, yet its rates equal a full
     rebuild's. ``history_start`` (for example a stored table's first day)
@@ -119,7 +121,7 @@ def samples_with_predecessors(processes: DataFrame, start: datetime, lookback: t
                  .select("r.*").persist())
         parts.append(found)
         orphans = orphans.join(found.select("host", "pid"), ["host", "pid"], "left_anti").persist()
-        lo, step = lo2, step * 2
+        lo, step = lo2, step * SEARCH_GROWTH
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
