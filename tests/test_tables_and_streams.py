@@ -170,3 +170,25 @@ def test_results_do_not_depend_on_partitioning(spark, sf):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     for a, b in zip(outputs[0], outputs[1]):
         assert a == b
+
+
+def test_ingest_and_capacity_jobs_are_replay_safe(spark, sf, workdir):
+    caps = read_table(spark, sf, "captures")
+    history = StoredTable(spark, f"{workdir}/p", schemas.PROCESSES, by_day="snapshot_datetime")
+    gpu = StoredTable(spark, f"{workdir}/g", schemas.GPU_STATS, by_day="snapshot_datetime")
+    plan_jobs.ingest_process_captures(caps, history)
+    plan_jobs.ingest_gpu_captures(caps, gpu)
+    first_p, first_g = rows_of(history.read()), rows_of(gpu.read())
+    assert first_p and first_g
+    # The same captures again, one of them stored twice: nothing new is appended.
+    plan_jobs.ingest_process_captures(caps.unionByName(caps), history)
+    plan_jobs.ingest_gpu_captures(caps, gpu)
+    assert rows_of(history.read()) == first_p and rows_of(gpu.read()) == first_g
+
+    nodes = plan_jobs.node_history(spark, f"{workdir}/n", read_table(spark, sf, "slurm_node_alloc"))
+    live = StoredTable(spark, f"{workdir}/live", plan_jobs.SNAPSHOT_STORE)
+    snap = rows_of(plan_jobs.collect_capacity(caps, nodes, live))
+    node_rows = rows_of(nodes.read())
+    assert rows_of(plan_jobs.collect_capacity(caps, nodes, live)) == snap
+    assert rows_of(nodes.read()) == node_rows
+    assert same_rows(rows_of(nodes.read().drop("snapshot_time_epoch")), rows_of(runs.upsert_latest(spark, sf)))
