@@ -47,6 +47,19 @@ class ReportWindow:
         return (self.end - self.start).days
 
 
+_WINDOWS: dict = {}
+
+
+def _dataset_version(spark: SparkSession, path: str):
+    """Size, file count and modification time of a dataset: changes whenever
+    its files do."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
+
+
 def archive_window(spark: SparkSession, base_dir: str) -> ReportWindow:
     """The archive's own period: from the first to the last sampled day, taken
     at the midnight after the last sample.
@@ -54,12 +67,16 @@ def archive_window(spark: SparkSession, base_dir: str) -> ReportWindow:
     Replaying an archive needs a fixed ``now``; the wall clock of the machine
     running the job would make every result depend on when it ran. Reads one
     column of the process table (a tiny aggregate), or of the maintained load
-    table when the folder holds no process samples."""
+    table when the folder holds no process samples; the result is kept for
+    as long as the dataset's files are unchanged."""
     source = "processes" if table_exists(spark, base_dir, "processes") else "load_summary"
-    row = (read_table(spark, base_dir, source)
-           .agg(F.min("snapshot_datetime").alias("lo"), F.max("snapshot_datetime").alias("hi"))
-           .first())
-    lo, hi = row["lo"], row["hi"]
+    key = (table_path(base_dir, source), _dataset_version(spark, table_path(base_dir, source)))
+    if key not in _WINDOWS:
+        row = (read_table(spark, base_dir, source)
+               .agg(F.min("snapshot_datetime").alias("lo"), F.max("snapshot_datetime").alias("hi"))
+               .first())
+        _WINDOWS[key] = (row["lo"], row["hi"])
+    lo, hi = _WINDOWS[key]
     if lo is None:
         today = date.today()
         return ReportWindow(today, today, datetime.combine(today + timedelta(days=1), datetime.min.time()))
