@@ -2,11 +2,11 @@
 
 Each text is the set of its distinct word n-grams. Sets that reach the Jaccard
 threshold must share one of their few rarest n-grams, so only those prefixes
-are joined. A prefix list is first reduced to a star: every text in it is paired
-with the list's smallest id, and lists whose texts have all fallen into one
-component are done. Only lists that still hold several components are joined
-with themselves, across components. Groups of thousands of near copies thus cost
-a linear number of pairs and no link between different components is lost.
+are joined. First every text is paired with one other: of the smallest ids of
+its prefix lists, the one it shares most lists with. Lists whose texts have all
+fallen into one component are then done; only those that still hold several are
+joined with themselves, across components. Groups of thousands of near copies
+thus cost a linear number of pairs and no link between different components is lost.
 
 Pairs pass a length filter, a positional filter and a suffix filter (a lower
 bound of how many n-grams differ, from parity bitmaps), and are then verified
@@ -31,7 +31,7 @@ PERCENT = 75
 #: The n-grams whose frequency decides the order; all others count as equally rare.
 FREQUENT = 100_000
 #: N-grams (8 bytes each) a task holds to count repeated ones.
-COUNTED = 8_000_000
+COUNTED = 3_000_000
 #: Rows of one prefix list that one task handles; longer lists are cut.
 LIST_ROWS = 20_000
 #: Most pairs whose members Spark is asked to broadcast (16 bytes each).
@@ -66,9 +66,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
                      .withColumn("hub", F.min(F.struct("doc_id", "n", "place")).over(in_list))
                      .filter("members > 1 or part > 0").drop("members"), "ngram-lists")
 
-    star = _candidates(entries.select(
+    pairs = _possible(entries.select(
         F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("p_a"),
         F.col("hub.doc_id").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.place").alias("p_b")), percent)
+    star = (pairs.groupBy("a", "b").agg(F.count("*").alias("lists"))
+            .groupBy("a").agg(F.max_by("b", F.struct("lists", -F.col("b"))).alias("b")))
     links = stored(copies.union(_verified(docs, sets, star, percent, size)), "ngram-links")
     found = stored(components(links), "ngram-components")
 
@@ -87,9 +89,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
         (F.col("component_a") != F.col("component_b")) & (F.struct("n_a", "doc_id_a") > F.struct("n_b", "doc_id_b"))
         & (F.col("place_b") < indexed)
         & _may_reach(F.col("n_a"), F.col("place_a"), F.col("n_b"), F.col("place_b"), percent))
-    cross = _candidates(cross.select(
+    cross = _possible(cross.select(
         F.col("doc_id_a").alias("a"), "n_a", F.col("place_a").alias("p_a"),
-        F.col("doc_id_b").alias("b"), "n_b", F.col("place_b").alias("p_b")), percent)
+        F.col("doc_id_b").alias("b"), "n_b", F.col("place_b").alias("p_b")), percent).distinct()
     more = stored(_verified(docs, sets, cross, percent, size), "ngram-links")
     if not more.isEmpty():
         found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
@@ -202,10 +204,10 @@ def _may_reach(n_a: Column, p_a: Column, n_b: Column, p_b: Column, percent: int)
             & (most * (100 + percent) >= (n_a + n_b) * percent))
 
 
-def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) that pass the length and positional filters."""
+def _possible(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that pass the length and positional filters."""
     ok = _may_reach(F.col("n_a"), F.col("p_a"), F.col("n_b"), F.col("p_b"), percent)
-    return pairs.filter((F.col("a") != F.col("b")) & ok).select("a", "b").distinct()
+    return pairs.filter((F.col("a") != F.col("b")) & ok).select("a", "b")
 
 
 def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, size: int) -> DataFrame:
