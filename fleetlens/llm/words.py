@@ -49,6 +49,11 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
 class Words(NamedTuple):
     """The words of some consecutive texts, in order."""
 
