@@ -16,12 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from fleetlens.llm.tables import free_name, read, stored, text_or_empty
+from fleetlens.llm.tables import free_name, read, text_or_empty
 from fleetlens.llm.words import Words, powers, mix, slices, split_words
 
 SPAN_WORDS = 20
 LONG_SENTENCE = 16
+#: Runs (36 bytes each) that a task compares before they are dealt out.
+HELD_RUNS = 2_000_000
 #: Of this many consecutive words in a long sentence, at least one begins a clause.
 CLAUSE_WORDS = 8
 
@@ -43,13 +46,11 @@ def remove_repeated_spans(docs: DataFrame, span_words: int = SPAN_WORDS) -> Data
     docs = docs.withColumns({key: F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)),
                              version: F.xxhash64("text")})
     source = docs.select(F.col(key).alias("doc"), F.col(version).alias("version"), text_or_empty().alias("text"))
-    spans = stored(source.mapInArrow(_spans(span_words), "span long, doc long, version long, sentence int, sentences int"), "spans")
-    place = F.struct("doc", "version", "sentence")
-    shared = (spans.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .filter("first < last").drop("last"))
-    covered = (spans.join(shared, "span").filter(place != F.col("first"))
-               .select("doc", "version", "sentence", "sentences").distinct()
-               .groupBy("doc", "version").agg(F.collect_list(F.struct("sentence", "sentences")).alias(repeats))
+    place, in_span = F.struct("doc", "version", "sentence"), Window.partitionBy("span")
+    covered = (source.mapInArrow(_spans(span_words), "span long, doc long, version long, sentence int, sentences int, later boolean")
+               .withColumn("first", F.min(place).over(in_span))
+               .filter(F.col("later") | (place != F.col("first")))
+               .groupBy("doc", "version").agg(F.collect_set(F.struct("sentence", "sentences")).alias(repeats))
                .withColumnsRenamed({"doc": key, "version": version}))
     out = docs.drop(key, version).withColumn(name, F.lit(0).cast("long")).schema
     changed = docs.join(covered, [key, version], "left")
@@ -83,32 +84,59 @@ def _clauses(words: Words) -> np.ndarray:
 
 
 def _spans(span_words: int):
+    """The runs of all texts. Of those that a task meets several times only the
+    first can be the first of all; the others, marked ``later``, are dealt out by
+    their place instead, so no run's rows gather in one task."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
         for batch in batches:
-            texts = batch.column("text")
-            for i, j in slices(texts):
-                words = split_words(texts.slice(i, j - i))
-                starts = sentence_starts(words)
-                k = np.arange(len(starts))
-                bounds = np.append(starts, len(words.hash))
-                last = np.maximum(np.searchsorted(starts, starts + span_words), k + 2)
-                ok = (last <= len(starts)) & (bounds[np.minimum(last, len(starts))] <= words.first[1:][words.text[starts]])
-                k, last = k[ok], last[ok]
-                a, b = bounds[k], bounds[last]
-                up, down = powers(1 << max(20, int(len(words.data)).bit_length()))
-                total = np.zeros(len(words.hash) + 1, dtype=np.uint64)
-                np.cumsum(words.hash * up[:len(words.hash)], out=total[1:])
-                span = mix((total[b] - total[a]) * down[a] + (b - a).astype(np.uint64)).view(np.int64)
-                text = words.text[a]
-                sentence = k - np.searchsorted(starts, words.first[text])
-                at = pa.array(text + i)
-                yield pa.record_batch([pa.array(span), batch.column("doc").take(at), batch.column("version").take(at),
-                                       pa.array(sentence.astype(np.int32)), pa.array((last - k).astype(np.int32))],
-                                      ["span", "doc", "version", "sentence", "sentences"])
+            for i, j in slices(batch.column("text")):
+                found = _runs(batch.slice(i, j - i), span_words)
+                held.append(found)
+                rows += len(found[0])
+                if rows > HELD_RUNS:
+                    yield _first_marked(held)
+                    held, rows = [], 0
+        if held:
+            yield _first_marked(held)
 
     return run
 
 
+def _runs(texts: pa.RecordBatch, span_words: int) -> tuple[np.ndarray, ...]:
+    """Hash, document, version, first sentence and number of sentences of every run."""
+    words = split_words(texts.column("text"))
+    starts = sentence_starts(words)
+    bounds, k = np.append(starts, len(words.hash)), np.arange(len(starts))
+    last = np.maximum(np.searchsorted(starts, starts + span_words), k + 2)
+    ok = (last <= len(starts)) & (bounds[np.minimum(last, len(starts))] <= words.first[1:][words.text[starts]])
+    k, last = k[ok], last[ok]
+    a, b = bounds[k], bounds[last]
+    up, down = powers(1 << max(20, int(len(words.data)).bit_length()))
+    total = np.zeros(len(words.hash) + 1, dtype=np.uint64)
+    np.cumsum(words.hash * up[:len(words.hash)], out=total[1:])
+    span = mix((total[b] - total[a]) * down[a] + (b - a).astype(np.uint64)).view(np.int64)
+    text = words.text[a]
+    sentence = k - np.searchsorted(starts, words.first[text])
+    return span, texts.column("doc").to_numpy()[text], texts.column("version").to_numpy()[text], sentence, last - k
+
+
+def _first_marked(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    span, doc, version, sentence, sentences = (np.concatenate(c) for c in zip(*held))
+    order = np.lexsort((sentence, version, doc, span))
+    same = np.zeros(len(span), dtype=bool)  # as the one before it, but at another place
+    a, b = order[:-1], order[1:]
+    same[b] = (span[a] == span[b]) & ((doc[a] != doc[b]) | (version[a] != version[b]) | (sentence[a] != sentence[b]))
+    # What follows a marked run at the same place (a repeated row) is marked too.
+    repeat = np.flatnonzero((span[a] == span[b]) & ~same[b])
+    for i in repeat:
+        same[b[i]] = same[a[i]]
+    span = np.where(same, mix(span.view(np.uint64) ^ mix(doc.astype(np.uint64)) + sentence.astype(np.uint64)).view(np.int64), span)
+    return pa.record_batch([pa.array(span), pa.array(doc), pa.array(version), pa.array(sentence.astype(np.int32)),
+                            pa.array(sentences.astype(np.int32)), pa.array(same)], ["span", "doc", "version", "sentence", "sentences", "later"])
+
+
 def _without(repeats: str, name: str, columns: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
