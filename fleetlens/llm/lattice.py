@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tables import read, stored, text_or_empty
+from fleetlens.llm.tables import gathered, read, stored, text_or_empty
 from fleetlens.llm.words import lower, mix, slices, split_words
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -34,6 +34,8 @@ ROUNDS = 2
 #: Longer words are taken as several, cut after each so many bytes.
 WORD_BYTES = 64
 DISCOUNT = 0.75
+#: Words whose lattices are computed together.
+WORDS = 100_000
 #: Groups that the training documents are counted by; those of no group only count for the words' own counts.
 LANGUAGES = ("en", "de", "fr", "es")
 #: Most frequent words whose counts and scores every task holds (56 bytes each); the others are joined.
@@ -199,7 +201,7 @@ def _short(words: list[bytes]) -> tuple[list[bytes], np.ndarray]:
 def _piece_counts(pieces: Pieces):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = np.zeros(len(pieces.hash))
-        for batch in batches:
+        for batch in gathered(batches, WORDS):
             words, of = _short(batch.column("word").to_pylist())
             used += word_lattices(words, pieces, batch.column("known").to_numpy()[of])[1]
         at = np.flatnonzero(used)
@@ -212,7 +214,7 @@ def _word_scores(pieces: Pieces, size: list[tuple[int, int]]):
     """Per word its natural-log probability in each group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches, WORDS):
             words = batch.column("word").to_pylist()
             parts, of = _short(words)
             spelled = np.bincount(of, word_lattices(parts, pieces)[0], len(words))
