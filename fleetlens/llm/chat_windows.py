@@ -9,7 +9,6 @@ backslash is put into it, which reading takes out again."""
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fleetlens.llm.packing import WordIds
+from fleetlens.llm.packing import word_ids
 from fleetlens.llm.tables import stored
 from fleetlens.llm.words import slices
 
@@ -76,8 +75,7 @@ def chat_windows(turns: DataFrame, vocabulary: str, window: int = WINDOW, histor
 
 def _counted(vocabulary: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
-        encode = WordIds(vocabulary)
+        encode = word_ids(vocabulary)
         for batch in batches:
             texts, tokens = batch.column("text"), []
             for i, j in slices(texts):

@@ -12,9 +12,12 @@ partitions without a sequential pass, and token ids are never shuffled."""
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from fleetlens.llm.tables import read, stored, text_or_empty
 from fleetlens.llm.words import slices, split_words
@@ -33,6 +36,8 @@ END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 #: Tasks whose remains one later task joins.
 GATHERED = 64
+#: Most (task, source) pairs that are broadcast (about 40 bytes each).
+BROADCAST_ROWS = 500_000
 #: Words whose ids a worker remembers.
 REMEMBERED = 400_000
 
@@ -74,7 +79,7 @@ def pack(docs: DataFrame, vocabulary: str, shares: Mapping[str, float] | None =
 
 def _dealt(pieces: DataFrame, shares: Mapping[str, float] | None, per_sequence: int, slot_tokens: int) -> DataFrame:
     """Sequence and offset of every piece, by deficit round-robin over the queues."""
-    slots = pieces.filter("full").groupBy("queue", "task").agg((F.max("slot") + 1).alias("slots"))
+    slots = stored(pieces.filter("full").groupBy("queue", "task").agg((F.max("slot") + 1).alias("slots")), "slots")
     earlier = Window.partitionBy("queue").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     tasks = slots.select(F.col("queue").alias("of_queue"), F.col("task").alias("of_task"), F.coalesce(F.sum("slots").over(earlier), F.lit(0)).alias("earlier"))
     length = {r["queue"]: r["n"] for r in slots.groupBy("queue").agg(F.sum("slots").alias("n")).collect()}
@@ -89,6 +94,8 @@ def _dealt(pieces: DataFrame, shares: Mapping[str, float] | None, per_sequence:
                 own = F.col("queue").isNull() if q is None else F.col("queue") == q
                 place = F.when(own, F.lit(begin) + _place(i, [length[x] for x in order], parts, per_sequence)).otherwise(place)
             begin += sum(length[q] for q in order)
+    if slots.count() <= BROADCAST_ROWS:
+        tasks = F.broadcast(tasks)
     placed = (pieces.join(tasks, F.col("queue").eqNullSafe(F.col("of_queue")) & (F.col("task") == F.col("of_task")), "left")
               .select(*_COLUMNS, (F.coalesce("earlier", F.lit(0)) + F.col("slot")).alias("nth"))
               .withColumn("place", F.when(F.col("full"), place).otherwise(F.lit(begin))))
@@ -156,21 +163,65 @@ class _Slots:
             self.rows = []
 
 
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+#: Marks that the tokenizer never joins with a letter beside them. Not among
+#: them: the apostrophe, and what control tokens are written with.
+_MARK = np.zeros(256, dtype=bool)
+_MARK[list(b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~")] = True
+
+
+#: Words of Latin letters alone.
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def _between_letters_and_marks(data: np.ndarray) -> np.ndarray:
+    letter, mark = _LETTER[data], _MARK[data]
+    accented = np.zeros(len(data) + 1, dtype=bool)  # U+00C0 to U+00FF, but for the two that are signs
+    accented[:-2] = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    begins = np.zeros(len(data), dtype=bool)
+    begins[1:] = ((letter | np.append(False, accented[:-2]))[:-1] & mark[1:]) | (mark[:-1] & (letter | accented[:-1])[1:])
+    return begins
+
+
 class WordIds:
     """Token ids of whole texts, looked up by word: the tokenizer only sees words
-    that this worker does not remember."""
+    that this worker does not remember. Words end at white space, and between a
+    letter and a punctuation mark."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_file(vocabulary)
+        # Plain words need no normalizing and no splitting but at spaces, and their last id is one that ends a word.
+        self.plain = Tokenizer.from_file(vocabulary)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
         self.clear()
 
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in order, and how many each has."""
+        plain = np.fromiter((_PLAIN.fullmatch(w) is not None for w in words), bool, len(words))
+        simple = [w.lower() for w, p in zip(words, plain) if p]
+        joined = self.plain.encode_batch_fast([" ".join(simple[i:i + 1000]) for i in range(0, len(simple), 1000)], add_special_tokens=False)
+        own = np.concatenate([np.array(e.ids, np.int32) for e in joined] or [np.zeros(0, np.int32)])
+        others = [e.ids for e in self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False)]
+        size = np.zeros(len(words), np.int64)
+        size[plain] = np.diff(np.flatnonzero(self.ends_word[own]), prepend=-1)
+        size[~plain] = np.fromiter(map(len, others), np.int64, len(others))
+        ids, of_plain = np.empty(size.sum(), np.int32), np.repeat(plain, size)
+        ids[of_plain] = own
+        ids[~of_plain] = np.fromiter(chain.from_iterable(others), np.int32)
+        return ids, size
+
     def clear(self) -> None:
         self.known: dict[int, int] = {}
         self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's begin."""
-        words = split_words(texts, fold=False)
+        words = split_words(texts, fold=False, cut=_between_letters_and_marks)
         unique, at, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.clear()
@@ -179,12 +230,11 @@ class WordIds:
         if len(new):
             data = words.data.tobytes()
             spans = zip(words.start[at[new]].tolist(), words.end[at[new]].tolist())
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in spans], add_special_tokens=False)]
+            ids, size = self.encode([data[a:b].decode() for a, b in spans])
             index[new] = np.arange(len(new)) + len(self.known)
             self.known.update(zip(unique[new].tolist(), index[new].tolist()))
-            ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) + self.first[-1]
-            self.first = np.concatenate([self.first, ends])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for f in found for i in f), np.int32)])
+            self.first = np.concatenate([self.first, np.cumsum(size) + self.first[-1]])
+            self.ids = np.concatenate([self.ids, ids])
         word = index[inverse]
         size = self.first[word + 1] - self.first[word]
         ends = np.concatenate([[0], np.cumsum(size)])
@@ -192,10 +242,16 @@ class WordIds:
         return ids, ends[words.first]
 
 
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """This worker's tokenizer, kept from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
+    return WordIds(vocabulary)
+
+
 def _tokenized(vocabulary: str, end_id: int, slot_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
-        encode, slots = WordIds(vocabulary), _Slots(slot_tokens, TaskContext.get().partitionId())
+        encode, slots = word_ids(vocabulary), _Slots(slot_tokens, TaskContext.get().partitionId())
         for batch in batches:
             docs, sources, texts = batch.column("doc_id").to_pylist(), batch.column("source").to_pylist(), batch.column("text")
             for i, j in slices(texts, 4 << 20):

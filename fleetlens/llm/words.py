@@ -6,7 +6,7 @@ column's UTF-8 buffer with NumPy, so no Python object is made per word."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -81,8 +81,10 @@ def byte_offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], dtype=kind)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
 
 
-def split_words(texts: pa.Array, fold: bool = True) -> Words:
-    """The words of ``texts`` (no nulls) with their hashes, A-Z as a-z if ``fold``."""
+def split_words(texts: pa.Array, fold: bool = True, cut: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
+    """The words of ``texts`` (no nulls) with their hashes, A-Z as a-z if ``fold``.
+
+    ``cut`` may tell, of all bytes, where within a word another one begins."""
     n = len(texts)
     offsets = byte_offsets(texts) if n else np.zeros(1, np.int64)
     buffer = texts.buffers()[2] if n else None
@@ -97,6 +99,10 @@ def split_words(texts: pa.Array, fold: bool = True) -> Words:
         before[0] = True
         before[1:] = gap[:-1]
         before |= edge[:-1]
+    if cut is not None and size:
+        begins = cut(data)
+        before |= begins
+        edge[:-1] |= begins
     start = np.flatnonzero(~gap & before)
     after = np.empty(size, dtype=bool)
     if size:
