@@ -2,8 +2,8 @@
 usual level for that hour of the day.
 
 The baseline is learned per (host, hour of day) with grouped means and
-standard deviations, then joined back by key, so every bucket meets exactly
-one baseline row; nothing is collected per host.
+standard deviations, then joined back by key. A bucket is taken out of its own
+baseline, so that a single outlier cannot hide behind the spread it causes.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import round_even, safe_div
 
 DEFAULT_Z = 3.0
-# Minimum buckets behind a baseline before it may flag anything.
+# Minimum other buckets behind a baseline before it may flag anything.
 MIN_BASELINE_BUCKETS = 8
 
 
@@ -25,16 +25,23 @@ def load_anomalies(capped: DataFrame, hosts: DataFrame, z: float = DEFAULT_Z,
 
     Output: host, snapshot_datetime, cpu, cpu_expected, cpu_z, mem,
     mem_expected, mem_z, anomaly ('cpu', 'mem', 'cpu+mem' or NULL), for every
-    bucket with a usable baseline; filter on ``anomaly`` for the alerts."""
+    bucket; expected values and scores are NULL with fewer than ``min_buckets``
+    other buckets. Filter on ``anomaly`` for the alerts."""
     per_bucket = (capped.join(hosts.select("host"), "host", "left_semi")
                   .groupBy("host", "snapshot_datetime")
                   .agg(F.sum("cpu_norm").alias("cpu"), F.coalesce(F.sum("mem"), F.lit(0.0)).alias("mem"))
                   .withColumn("hour", F.hour("snapshot_datetime")))
     base = per_bucket.groupBy("host", "hour").agg(
-        F.avg("cpu").alias("cpu_expected"), F.stddev_samp("cpu").alias("cpu_sd"),
-        F.avg("mem").alias("mem_expected"), F.stddev_samp("mem").alias("mem_sd"),
+        F.avg("cpu").alias("cpu_mean"), F.var_pop("cpu").alias("cpu_var"),
+        F.avg("mem").alias("mem_mean"), F.var_pop("mem").alias("mem_var"),
         F.count(F.lit(1)).alias("n"))
-    j = per_bucket.join(base.filter(F.col("n") >= min_buckets), ["host", "hour"])
+    j = per_bucket.join(base, ["host", "hour"])
+    usable, others = F.col("n") > min_buckets, F.col("n") - 1
+    for c in ("cpu", "mem"):  # mean and deviation of the other buckets
+        off = F.col(c) - F.col(f"{c}_mean")
+        spread = F.greatest(F.col(f"{c}_var") * F.col("n") - off * off * F.col("n") / others, F.lit(0.0))
+        j = j.withColumns({f"{c}_expected": F.when(usable, F.col(f"{c}_mean") - off / others),
+                           f"{c}_sd": F.when(usable, F.sqrt(spread / (others - 1)))})
     cpu_z = safe_div(F.col("cpu") - F.col("cpu_expected"), F.col("cpu_sd"))
     mem_z = safe_div(F.col("mem") - F.col("mem_expected"), F.col("mem_sd"))
     scored = j.select("host", "snapshot_datetime", "cpu", "cpu_expected", cpu_z.alias("cpu_z"),

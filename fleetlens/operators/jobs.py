@@ -132,7 +132,8 @@ def job_memory_forecast(history: DataFrame, targets: DataFrame, headroom: float
     user, and user with request band and core count. Each level is shrunk
     toward its parent by ``prior_jobs`` pseudo-jobs, so a user with two jobs
     mostly follows the partition while one with hundreds follows their own
-    history. All levels are grouped aggregates joined back by key: no row
+    history. A target that is itself in the history is left out of its own
+    prediction. All levels are grouped aggregates joined back by key: no row
     ever meets more than one statistic per level.
 
     Output per target: job_id, username, partition_name, req_mem_gb,
@@ -143,19 +144,22 @@ def job_memory_forecast(history: DataFrame, targets: DataFrame, headroom: float
     feats = measured.select(
         "username", F.coalesce("partition_name", F.lit("")).alias("part"),
         _request_band(F.col("req_mem_gb")).alias("band"), F.col("alloc_cpus").alias("cpus"),
-        F.least(F.col("max_rss_gb") / F.col("req_mem_gb"), F.lit(4.0)).alias("ratio"))
-    overall = feats.agg(F.avg("ratio").alias("r0"))
+        "job_id", (F.col("max_rss_gb") / F.col("req_mem_gb")).alias("ratio"))
+    overall = feats.agg(F.struct(F.sum("ratio").alias("s"), F.count("ratio").alias("n")).alias("all"))
+    own = feats.groupBy("job_id").agg(F.sum("ratio").alias("own_s"), F.count("ratio").alias("own_n"))
     levels = [("band",), ("part",), ("username",), ("username", "band", "cpus")]
     t = targets.select(
         "job_id", "username", "partition_name", "req_mem_gb", "alloc_cpus",
         F.coalesce("partition_name", F.lit("")).alias("part"),
         _request_band(F.col("req_mem_gb")).alias("band"), F.col("alloc_cpus").alias("cpus"))
-    t = t.withColumn("r", overall.select("r0").scalar())
+    t = t.join(own, "job_id", "left").fillna(0, ["own_s", "own_n"]).withColumn("all", overall.select("all").scalar())
+    t = t.withColumn("r", F.try_divide(F.col("all.s") - F.col("own_s"), F.col("all.n") - F.col("own_n"))).drop("all")
     t = t.withColumn("n_basis", F.lit(0).cast("long"))
     for i, keys in enumerate(levels):
         stats = feats.groupBy(*keys).agg(F.sum("ratio").alias(f"s{i}"), F.count(F.lit(1)).alias(f"n{i}"))
         t = t.join(stats, list(keys), "left")
-        s, n = F.coalesce(F.col(f"s{i}"), F.lit(0.0)), F.coalesce(F.col(f"n{i}"), F.lit(0))
+        s = F.coalesce(F.col(f"s{i}") - F.col("own_s"), F.lit(0.0))
+        n = F.greatest(F.coalesce(F.col(f"n{i}") - F.col("own_n"), F.lit(0)), F.lit(0))
         t = (t.withColumn("r", (s + F.lit(prior_jobs) * F.col("r")) / (n + F.lit(prior_jobs)))
              .withColumn("n_basis", F.greatest(F.col("n_basis"), n.cast("long")))
              .drop(f"s{i}", f"n{i}"))

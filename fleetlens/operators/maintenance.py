@@ -9,6 +9,7 @@ the refresh and streaming jobs safe to re-run after a failure.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -31,14 +32,15 @@ def replace_time_range(old: DataFrame, fresh: DataFrame, start: datetime, end: d
     return old.filter(~inside).unionByName(fresh.filter(inside))
 
 
-def merge_process_summary(old: DataFrame, fresh: DataFrame) -> DataFrame:
+def merge_process_summary(old: DataFrame, fresh: DataFrame, greatest_args: bool = False) -> DataFrame:
     """One row per key of either side (NULL keys match NULL keys): the
     greatest peaks, maxima, last sighting and sample count; the least first
-    sighting; fresh ``args`` when the key is in fresh. Merging the same fresh
+    sighting; fresh ``args`` when the key is in fresh, or the greatest of both with
+    ``greatest_args`` (then batches may come in any order). Merging the same fresh
     rows again changes nothing."""
     tagged = (old.withColumn("_fresh", F.lit(0)).unionByName(fresh.withColumn("_fresh", F.lit(1))))
     agg = tagged.groupBy(*SUMMARY_KEY).agg(
-        F.max_by("args", "_fresh").alias("args"),
+        (F.max("args") if greatest_args else F.max_by("args", "_fresh")).alias("args"),
         *[F.max(c).alias(c) for c in ("peak_rss", "peak_pss", "peak_mem", "max_cputimes",
                                       "max_thcount", "max_etimes", "last_seen", "snapshot_count")],
         F.min("first_seen").alias("first_seen"))
@@ -77,29 +79,29 @@ def with_job_order(jobs: DataFrame, epoch=None, line=None) -> DataFrame:
                        F.struct(e.alias("e"), n.alias("n")).alias("_last"), job_block().alias("_block"))
 
 
-def fold_jobs(ordered: DataFrame) -> DataFrame:
+def fold_jobs(ordered: DataFrame, progress: Sequence[str] = JOB_PROGRESS_COLUMNS) -> DataFrame:
     """Fold rows carrying ``_first``/``_last`` order keys into one row per
-    job: the five progress columns from the row with the greatest key, all
+    job: the ``progress`` columns from the row with the greatest key, all
     others from the row with the least. Keeps the keys for later folds."""
-    rest = [c for c in JOB_COLUMNS if c != "job_id" and c not in JOB_PROGRESS_COLUMNS]
+    rest = [c for c in JOB_COLUMNS if c != "job_id" and c not in progress]
     agg = ordered.groupBy("job_id").agg(
         F.min_by(F.struct(*rest), "_first").alias("b"),
-        F.max_by(F.struct(*JOB_PROGRESS_COLUMNS), "_last").alias("p"),
+        F.max_by(F.struct(*progress), "_last").alias("p"),
         F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     cols = [F.col("job_id")]
     for c in JOB_COLUMNS[1:]:
-        cols.append(F.col(f"p.{c}" if c in JOB_PROGRESS_COLUMNS else f"b.{c}").alias(c))
+        cols.append(F.col(f"p.{c}" if c in progress else f"b.{c}").alias(c))
     return agg.select(*cols, "_first", "_last", job_block().alias("_block"))
 
 
-def upsert_jobs(old: DataFrame, fresh: DataFrame) -> DataFrame:
+def upsert_jobs(old: DataFrame, fresh: DataFrame, progress: Sequence[str] = JOB_PROGRESS_COLUMNS) -> DataFrame:
     """Fold parsed accounting rows (with ``snapshot_time_epoch`` and
     ``line_no``) into the job table: a new job takes its earliest row; every
-    job with fresh rows takes the five progress columns from its latest row
+    job with fresh rows takes the ``progress`` columns from its latest row
     (even NULL); other columns keep their first stored value, so a job first
     seen pending never gains a start time."""
     folded = fold_jobs(with_job_order(old).unionByName(
-        with_job_order(fresh, "snapshot_time_epoch", "line_no")))
+        with_job_order(fresh, "snapshot_time_epoch", "line_no")), progress)
     return folded.select(*JOB_COLUMNS)
 
 

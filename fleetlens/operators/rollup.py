@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import as_double, exact, floor_minutes, ntz_literal, round_even
+from fleetlens.functions.columns import as_double, exact, floor_minutes, ntz_literal, round_exact
 from fleetlens.operators.series import with_day, with_previous
 from fleetlens.sources.archive import scan_time_range
 
@@ -71,7 +71,7 @@ def load_rollup(rated: DataFrame) -> DataFrame:
     Memory turns from KB into GB at 4 decimals per sample (KB / 1e6), then
     cores and memory are summed per (bucket, host, user, command). Buckets
     floor the stored wall clock, so a repeated autumn hour shares buckets.
-    Sums run over scaled integers, so they do not depend on addition order."""
+    Sums run over scaled integers and decimals, so they do not depend on addition order."""
     def gb4(c):
         # KB / 1e6 at 4 decimals, as a count of 1e-4 GB units.
         return F.rint(F.col(c) / F.lit(100.0)).cast("long")
@@ -81,11 +81,11 @@ def load_rollup(rated: DataFrame) -> DataFrame:
                        "host", "username", "comm", "cpu_norm",
                        gb4("rss").alias("rss_u"), gb4("pss").alias("pss_u"))
                .groupBy("snapshot_datetime", "host", "username", "comm")
-               .agg(F.sum("cpu_norm").alias("cpu_norm"),
+               .agg(F.sum(exact("cpu_norm")).alias("cpu_norm"),
                     F.sum("rss_u").alias("rss_u"), F.sum("pss_u").alias("pss_u")))
     return (grouped
             .select("snapshot_datetime", "host", "username", "comm",
-                    round_even("cpu_norm", 4).alias("cpu_norm"),
+                    round_exact("cpu_norm", 4).alias("cpu_norm"),
                     (F.col("rss_u") / F.lit(1e4)).alias("rss"),
                     (F.col("pss_u") / F.lit(1e4)).alias("pss"))
             .filter((F.col("cpu_norm") > 0) | (F.col("rss") > 0)))
@@ -165,14 +165,15 @@ def report_width_minutes(start: date, end: date) -> int:
     return BUCKET_MINUTES
 
 
-def resample_load(capped: DataFrame, start: date, end: date, time_averaged: bool = False) -> DataFrame:
-    """Coarsen capped load for a report range.
+def resample_load(capped: DataFrame, start: date, end: date, time_averaged: bool = False,
+                  width: int | None = None) -> DataFrame:
+    """Coarsen capped load for a report range, to ``width`` minutes or the range's usual width.
 
     Per (bucket, host, user, command) cores are summed and memory averaged
     over present rows. Summing a rate overstates steady use at wider buckets;
     with ``time_averaged`` the sum is divided by the number of 5-minute
     sub-buckets, so steady use reads the same at every width."""
-    width = report_width_minutes(start, end)
+    width = width or report_width_minutes(start, end)
     rows = scan_time_range(capped, start, end)
     cpu = F.sum(exact("cpu_norm"))
     if time_averaged:

@@ -169,8 +169,8 @@ def daily_usage(capped: DataFrame) -> DataFrame:
     """Core-hours and capped GB-hours per local day, host and user (NULL
     memory of unlisted hosts counts 0), unrounded, for chargeback."""
     return (capped.groupBy(F.to_date("snapshot_datetime").alias("day"), "host", "username")
-            .agg(as_double(F.sum(exact("cpu_norm")) * BUCKET_MINUTES / 60).alias("core_hours"),
-                 as_double(F.sum(exact(F.coalesce(F.col("mem"), F.lit(0.0)))) * BUCKET_MINUTES / 60)
+            .agg((as_double(F.sum(exact("cpu_norm"))) * (BUCKET_MINUTES / 60)).alias("core_hours"),
+                 (as_double(F.sum(exact(F.coalesce(F.col("mem"), F.lit(0.0))))) * (BUCKET_MINUTES / 60))
                  .alias("gb_hours")))
 
 
@@ -219,7 +219,7 @@ def user_activity_sessions(load: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .agg(F.min("snapshot_datetime").alias("start"),
                  (F.max("snapshot_datetime") + F.expr(f"INTERVAL {BUCKET_MINUTES} MINUTES")).alias("end"),
                  F.count(F.lit(1)).alias("buckets"),
-                 as_double(F.sum("cpu") * BUCKET_MINUTES / 60).alias("core_hours"))
+                 (as_double(F.sum("cpu")) * (BUCKET_MINUTES / 60)).alias("core_hours"))
             .drop("session"))
 
 

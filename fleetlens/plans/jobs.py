@@ -19,9 +19,6 @@ from fleetlens.operators import capacity, maintenance, rollup
 from fleetlens.sources import captures as cap
 from fleetlens.sources.store import StoredTable
 
-LOOKBACK = timedelta(days=1)
-# How much each further step of the predecessor search widens its span.
-SEARCH_GROWTH = 4
 PROCESS_COLUMNS = schemas.column_names(schemas.PROCESSES)
 GPU_COLUMNS = schemas.column_names(schemas.GPU_STATS)
 LOAD_COLUMNS = schemas.column_names(schemas.LOAD_SUMMARY)
@@ -42,6 +39,12 @@ def _new_captures(rows: DataFrame, history: StoredTable) -> DataFrame:
     return rows.join(seen, ["host", "snapshot_time_epoch"], "left_anti")
 
 
+def _append_stats(fresh: DataFrame, stats: StoredTable) -> None:
+    """Add line counts of captures that have none yet."""
+    keys = ["host", "command", "snapshot_time_epoch"]
+    stats.append(fresh.join(stats.read().select(*keys), keys, "left_anti"))
+
+
 def append_snapshots(batch: DataFrame, history: StoredTable, tag: str | None = None) -> bool:
     """Append sampled rows to a history partitioned by local day, without
     deduplication; existing days' files are untouched. With ``tag`` a second
@@ -65,10 +68,10 @@ def ingest_process_captures(captures: DataFrame, history: StoredTable, stats: St
     already in the history are not appended again; per-capture line counts
     (parsed, skipped) go to ``stats``. Returns the appended rows."""
     rows = cap.attach_pss(cap.filter_process_noise(cap.parse_process_lines(captures, tz)), captures)
-    rows = _new_captures(rows.select(*PROCESS_COLUMNS), history).persist()
+    rows = _new_captures(rows.select(*PROCESS_COLUMNS), history)
     history.append(rows)
     if stats is not None:
-        stats.append(cap.process_line_stats(captures, tz))
+        _append_stats(cap.process_line_stats(captures, tz), stats)
     return rows
 
 
@@ -76,66 +79,47 @@ def ingest_gpu_captures(captures: DataFrame, history: StoredTable, stats: Stored
                         tz: str = cap.DEFAULT_TZ) -> DataFrame:
     """Sampling job: GPU captures to labelled device rows appended to the GPU
     history; replayed captures are skipped, malformed lines counted."""
-    rows = _new_captures(cap.parse_gpu_lines(captures, tz).select(*GPU_COLUMNS), history).persist()
+    rows = _new_captures(cap.parse_gpu_lines(captures, tz).select(*GPU_COLUMNS), history)
     history.append(rows)
     if stats is not None:
-        stats.append(cap.gpu_line_stats(captures))
+        _append_stats(cap.gpu_line_stats(captures), stats)
     return rows
 
 
-def samples_with_predecessors(processes: DataFrame, start: datetime, lookback: timedelta = LOOKBACK,
-                               max_steps: int = 16, history_start: datetime | None = None) -> DataFrame:
-    """Kept samples from ``start`` on, plus what their rates need before it.
+def last_samples(processes: DataFrame) -> DataFrame:
+    """The last sample of every (host, pid) and local day: about a hundredth of
+    the samples, and all that rates on later days need of a day."""
+    day = F.to_date("snapshot_datetime").alias("_day")
+    return (processes.groupBy("host", "pid", day)
+            .agg(F.max_by(F.struct(*processes.columns), F.struct("snapshot_time_epoch", "cputimes")).alias("r"))
+            .select("r.*"))
+
 
-    Samples of the ``lookback`` before ``start`` are read as they are. A
-    process id seen from ``start`` on but not in that look-back may still
-    have an older previous sample (rates have no gap limit): only for those
-    ids the search goes further back, widening the span each step, and takes
-    the latest earlier sample per id. Usually the first day resolves every
-    id, so a refresh reads about two days, yet its rates equal a full
-    rebuild's. ``history_start`` (for example a stored table's first day)
-    bounds the search; without it the earliest sample time is looked up once,
-    and only if some id needs an older sample."""
+def samples_with_predecessors(processes: DataFrame, start: datetime, last: DataFrame | None = None) -> DataFrame:
+    """Kept samples from the day of ``start`` on, plus the last earlier one of each
+    process id, which rates need however old it is.
+
+    Earlier days are read from ``last`` (a maintained table of ``last_samples``)
+    or, without one, from all samples in one grouped scan."""
+    midnight = ntz_literal(start.replace(hour=0, minute=0, second=0, microsecond=0))
     ts = F.col("snapshot_datetime")
-    kept = rollup.filter_service_accounts(processes).filter(
-        F.col("host").isNotNull() & F.col("pid").isNotNull())
-    lo = start - lookback
-    recent = kept.filter(ts >= ntz_literal(lo))
-    fresh_keys = kept.filter(ts >= ntz_literal(start)).select("host", "pid").distinct()
-    seen = kept.filter((ts >= ntz_literal(lo)) & (ts < ntz_literal(start))).select("host", "pid").distinct()
-    orphans = fresh_keys.join(seen, ["host", "pid"], "left_anti").persist()
-    parts, step = [recent], lookback
-    earliest = history_start
-    for _ in range(max_steps):
-        if orphans.limit(1).count() == 0:
-            break
-        if earliest is None:
-            earliest = kept.agg(F.min("snapshot_datetime")).first()[0]
-        if earliest is None or earliest >= lo:
-            break
-        lo2 = lo - step
-        window = kept.filter((ts >= ntz_literal(lo2)) & (ts < ntz_literal(lo)))
-        found = (window.join(orphans, ["host", "pid"], "left_semi")
-                 .groupBy("host", "pid")
-                 .agg(F.max_by(F.struct(*kept.columns), F.struct("snapshot_time_epoch", "cputimes")).alias("r"))
-                 .select("r.*").persist())
-        parts.append(found)
-        orphans = orphans.join(found.select("host", "pid"), ["host", "pid"], "left_anti").persist()
-        lo, step = lo2, step * SEARCH_GROWTH
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def kept(rows: DataFrame) -> DataFrame:
+        return rollup.filter_service_accounts(rows).filter(F.col("host").isNotNull() & F.col("pid").isNotNull())
+
+    recent = kept(processes).filter(ts >= midnight)
+    earlier = kept(processes if last is None else last).filter(ts < midnight)
+    order = F.struct("snapshot_time_epoch", "cputimes")
+    return recent.unionByName(earlier.groupBy("host", "pid").agg(F.max_by(F.struct(*processes.columns), order).alias("r")).select("r.*"))
 
 
 def rebuild_load(processes: DataFrame, load_table: StoredTable, start: datetime,
-                 end: datetime | None = None, lookback: timedelta = LOOKBACK, tag: str | None = None,
-                 history_start: datetime | None = None) -> None:
+                 end: datetime | None = None, tag: str | None = None, last: DataFrame | None = None) -> None:
     """Recompute load buckets in [start, end) (open-ended without ``end``)
     from process samples, with every rate's previous sample found (see
     ``samples_with_predecessors``), and replace those buckets in the load
     table. Days the range only partly covers keep their rows outside it."""
-    samples = samples_with_predecessors(processes, start, lookback, history_start=history_start)
+    samples = samples_with_predecessors(processes, start, last)
     if end is not None:
         samples = samples.filter(F.col("snapshot_datetime") < ntz_literal(end))
     fresh = rollup.load_rollup(rollup.cpu_rate(samples))
@@ -157,12 +141,13 @@ def rebuild_load(processes: DataFrame, load_table: StoredTable, start: datetime,
 
 
 def refresh_load_summary(processes: DataFrame, load_table: StoredTable, now: datetime,
-                         history_start: datetime | None = None) -> DataFrame:
+                         last: DataFrame | None = None) -> DataFrame:
     """Periodic rollup: recompute the trailing day (from ``now`` - 1 day,
-    floored to 5 minutes) and replace it. Safe to run again."""
+    floored to 5 minutes) and replace it. Safe to run again. With ``last`` (a
+    table of ``last_samples``) it reads two days of samples at most."""
     since = now - timedelta(days=1)
     since = since - timedelta(minutes=since.minute % 5, seconds=since.second, microseconds=since.microsecond)
-    rebuild_load(processes, load_table, since, history_start=history_start)
+    rebuild_load(processes, load_table, since, last=last)
     return load_table.read()
 
 
@@ -262,7 +247,7 @@ def collect_capacity(captures: DataFrame, history: StoredTable, live: StoredTabl
     snap = capacity.capacity_snapshot(capacity.cluster_capacity(nodes, pool),
                                       capacity.quota_usage(usage, cap.parse_quotas(captures, pool)), tz)
     epoch = nodes.select(F.max("snapshot_time_epoch")).scalar()
-    snap = snap.withColumn("snapshot_time_epoch", epoch).persist()
+    snap = snap.withColumn("snapshot_time_epoch", epoch)
     newest = snap.select("snapshot_time_epoch").first()
     current = live.read().select(F.max("snapshot_time_epoch")).first()[0]
     if newest is not None and (current is None or newest[0] >= current):

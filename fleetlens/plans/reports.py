@@ -27,12 +27,13 @@ def overview_report(hosts: DataFrame, capped: DataFrame, gpu: DataFrame, nodes:
                     jobs: DataFrame, start: date, end: date, now: datetime,
                     open_since: datetime | None = None) -> DataFrame:
     """One record per monitored host with its limits and time-ordered series:
-    load (cores, memory, capped memory), GPU, scheduler allocation with the
+    load (cores, memory, capped memory) with its largest contributors, GPU, scheduler allocation with the
     jobs present, reboots and drain periods. An absent series is NULL."""
     resampled = rollup.resample_load(capped, start, end)
     width = rollup.report_width_minutes(start, end)
     load = timelines.host_load_series(resampled, hosts)
-    gpu_series = timelines.resample_gpu(timelines.gpu_host_totals(gpu), hosts, width)
+    contributors = timelines.top_contributors(resampled, hosts)
+    gpu_series = timelines.resample_gpu(timelines.gpu_host_totals(scan_time_range(gpu, start, end)), hosts, width)
     nodes = scan_time_range(nodes, start, end)
     alloc = timelines.resample_allocation(nodes, width)
     intervals = timelines.job_node_intervals(jobs, start, end, now, open_since)
@@ -43,6 +44,7 @@ def overview_report(hosts: DataFrame, capped: DataFrame, gpu: DataFrame, nodes:
     out = hosts.select("host", "cpu_limit", "mem_limit", "has_gpu")
     parts = [
         _series(load, "host", ["snapshot_datetime", "cpu", "mem", "mem_capped"], "load"),
+        _series(contributors, "host", ["snapshot_datetime", "metric", "rank", "username", "comm", "value"], "contributors"),
         _series(gpu_series, "host", ["snapshot_datetime", "utilization_pct", "memory_used_mb",
                                      "memory_total_mb", "gpu_count", "gpu_processes"], "gpu"),
         _series(alloc, "host", ["snapshot_datetime", "alloc_cpus", "alloc_mem_gb", "drain", "jobs"], "allocation"),

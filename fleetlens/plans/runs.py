@@ -21,8 +21,8 @@ from fleetlens.operators import anomalies, capacity, jobs, maintenance, processe
 from fleetlens.plans import jobs as plan_jobs
 from fleetlens.plans import reports
 from fleetlens.sources import archive, captures
-from fleetlens.sources.archive import (ReportWindow, archive_window, default_window, new_workspace, read_table,
-                                       table_exists)
+from fleetlens.sources.archive import (ReportWindow, archive_window, default_window, job_window, new_workspace,
+                                       read_table, scan_time_range as scan_range, table_exists, table_path)
 from fleetlens.sources.store import StoredTable
 from fleetlens.streaming import jobs as streams
 
@@ -210,14 +210,14 @@ def job_node_intervals(spark: SparkSession, base_dir: str, window: ReportWindow
     """Job intervals per node over the report period. ``open_since`` drops
     open job records that started before it (by default the stale-record
     cutoff, a week before the period)."""
-    w = _window(spark, base_dir, window)
+    w = window or job_window(spark, base_dir)
     return timelines.job_node_intervals(_jobs(spark, base_dir), w.start, w.end, w.now,
                                         open_since or stale_cutoff(w))
 
 
 def jobs_at_bucket(spark: SparkSession, base_dir: str, window: ReportWindow | None = None,
                    open_since: datetime | None = None, width: int = 30) -> DataFrame:
-    w = _window(spark, base_dir, window)
+    w = window or job_window(spark, base_dir)
     return timelines.jobs_at_bucket(resample_allocation(spark, base_dir, width),
                                     job_node_intervals(spark, base_dir, w, open_since), w.start, w.end)
 
@@ -227,24 +227,30 @@ def host_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def allocation_vs_usage(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
-    return timelines.allocation_vs_usage(host_load_series(spark, base_dir, window),
-                                         resample_allocation(spark, base_dir, 30))
+    return timelines.allocation_vs_usage(_half_hours(spark, base_dir, window), resample_allocation(spark, base_dir, 30))
+
+
+def _half_hours(spark, base_dir, window, time_averaged=False):
+    """Host load in 30-minute buckets, whatever the length of the period."""
+    w = _window(spark, base_dir, window)
+    load_ = rollup.resample_load(capped(spark, base_dir), w.start, w.end, time_averaged, width=30)
+    return timelines.host_load_series(load_, _hosts(spark, base_dir))
 
 
 # ------------------------------------------------------------ jobs
 
 def memory_efficiency(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
-    w = _window(spark, base_dir, window)
+    w = window or job_window(spark, base_dir)
     return jobs.memory_efficiency(_jobs(spark, base_dir), w.start, w.end)
 
 
 def cpu_efficiency(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
-    w = _window(spark, base_dir, window)
+    w = window or job_window(spark, base_dir)
     return jobs.cpu_efficiency(_jobs(spark, base_dir), w.start, w.end)
 
 
 def efficiency_report(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
-    w = _window(spark, base_dir, window)
+    w = window or job_window(spark, base_dir)
     return jobs.efficiency_report(memory_efficiency(spark, base_dir, w), cpu_efficiency(spark, base_dir, w))
 
 
@@ -252,7 +258,7 @@ def stale_open_jobs(spark: SparkSession, base_dir: str, cutoff: datetime | None
                     window: ReportWindow | None = None) -> DataFrame:
     """Open job records that started before ``cutoff`` (by default one week
     before the report period)."""
-    w = _window(spark, base_dir, window)
+    w = window or job_window(spark, base_dir)
     return jobs.stale_open_jobs(_jobs(spark, base_dir), cutoff or stale_cutoff(w), w.now)
 
 
@@ -396,18 +402,27 @@ def per_user_report(spark: SparkSession, base_dir: str, window: ReportWindow | N
     return reports.per_user_report(_hosts(spark, base_dir), capped(spark, base_dir), w.start, w.end)
 
 
-def analytics_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.analytics_report(spark, _hosts(spark, base_dir), capped(spark, base_dir))
+def analytics_report(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
+    """Cluster analytics over the whole archive or the period of ``window``."""
+    rows = load(spark, base_dir)
+    if window is not None:
+        rows = scan_range(rows, window.start, window.end)
+    hosts = _hosts(spark, base_dir)
+    return reports.analytics_report(spark, hosts, rollup.capped_load(rows, hosts))
 
 
 def process_history_report(spark: SparkSession, base_dir: str, host: str | None = None,
                            pid: int | None = None, window: ReportWindow | None = None) -> DataFrame:
-    """History of one process id over the 7 days before ``now``; by default
-    the process id sampled most often in that range."""
+    """History of one process id over the period of ``window``, by default the 7
+    days before the archive's end; by default the process id sampled most often
+    in that range."""
     samples = _processes(spark, base_dir)
-    w = _window(spark, base_dir, window)
-    start = datetime.combine(w.now.date() - timedelta(days=7), datetime.min.time())
-    end = w.now + timedelta(days=1)
+    if window is not None:
+        start = datetime.combine(window.start, datetime.min.time())
+        end = datetime.combine(window.end + timedelta(days=1), datetime.min.time())
+    else:
+        now = archive_window(spark, base_dir).now
+        start, end = datetime.combine(now.date() - timedelta(days=7), datetime.min.time()), now + timedelta(days=1)
     if host is None or pid is None:
         recent = samples.filter(F.col("host").isNotNull() & F.col("pid").isNotNull()
                                 & F.col("snapshot_datetime").between(ntz_literal(start), ntz_literal(end)))
@@ -513,8 +528,9 @@ def stream_load_rollup(spark: SparkSession, base_dir: str, root: str | None = No
     root = root or new_workspace(spark, "stream_load_rollup")
     history = StoredTable(spark, f"{root}/processes", schemas.PROCESSES, by_day="snapshot_datetime")
     load_table = StoredTable(spark, f"{root}/load_summary", schemas.LOAD_SUMMARY, by_day="snapshot_datetime")
-    src = streams.read_stream(spark, base_dir, schemas.PROCESSES, "processes.parquet")
-    streams.run_to_end(streams.stream_load_rollup(src, history, load_table, f"{root}/_checkpoint"))
+    src = streams.read_stream(spark, table_path(base_dir, "processes"), schemas.PROCESSES)
+    last = StoredTable(spark, f"{root}/last_samples", schemas.PROCESSES, by_day="snapshot_datetime")
+    streams.run_to_end(streams.stream_load_rollup(src, history, load_table, f"{root}/_checkpoint", last))
     return load_table.read()
 
 
@@ -523,7 +539,7 @@ def stream_process_summary(spark: SparkSession, base_dir: str, root: str | None
     now = now or archive_window(spark, base_dir).now
     root = root or new_workspace(spark, "stream_process_summary")
     table = StoredTable(spark, f"{root}/process_summary", schemas.PROCESS_SUMMARY)
-    src = streams.read_stream(spark, base_dir, schemas.PROCESSES, "processes.parquet")
+    src = streams.read_stream(spark, table_path(base_dir, "processes"), schemas.PROCESSES)
     streams.run_to_end(streams.stream_process_summary(src, table, f"{root}/_checkpoint", now))
     return table.read()
 
@@ -531,7 +547,7 @@ def stream_process_summary(spark: SparkSession, base_dir: str, root: str | None
 def stream_jobs(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     root = root or new_workspace(spark, "stream_jobs")
     table = plan_jobs.job_table(spark, f"{root}/slurm_jobs", _jobs(spark, base_dir))
-    src = streams.read_stream(spark, base_dir, schemas.CAPTURES, "captures.parquet")
+    src = streams.read_stream(spark, table_path(base_dir, "captures"), schemas.CAPTURES)
     streams.run_to_end(streams.stream_jobs(src, table, f"{root}/_checkpoint"))
     return table.read().select(*maintenance.JOB_COLUMNS)
 
@@ -540,7 +556,7 @@ def stream_capacity(spark: SparkSession, base_dir: str, root: str | None = None)
     root = root or new_workspace(spark, "stream_capacity")
     history = plan_jobs.node_history(spark, f"{root}/slurm_node_alloc", _nodes(spark, base_dir))
     live = StoredTable(spark, f"{root}/live_snapshot", plan_jobs.SNAPSHOT_STORE)
-    src = streams.read_stream(spark, base_dir, schemas.CAPTURES, "captures.parquet")
+    src = streams.read_stream(spark, table_path(base_dir, "captures"), schemas.CAPTURES)
     streams.run_to_end(streams.stream_capacity(src, history, live, f"{root}/_checkpoint"))
     return history.read().select(*maintenance.NODE_COLUMNS)
 
@@ -548,7 +564,7 @@ def stream_capacity(spark: SparkSession, base_dir: str, root: str | None = None)
 # ------------------------------------------------------------ added reports
 
 def queue_wait_report(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
-    w = _window(spark, base_dir, window)
+    w = window or job_window(spark, base_dir)
     return jobs.queue_wait_report(_jobs(spark, base_dir), w.start, w.end)
 
 
@@ -557,5 +573,5 @@ def gpu_user_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def idle_reserved_hours(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
-    return timelines.idle_reserved_hours(host_load_series(spark, base_dir, window),
+    return timelines.idle_reserved_hours(_half_hours(spark, base_dir, window, time_averaged=True),
                                          resample_allocation(spark, base_dir, 30))

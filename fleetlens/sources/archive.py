@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.columns import ntz_literal
+from fleetlens.sources.store import StoredTable
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -20,14 +21,20 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read stored table ``name`` under ``base_dir`` with its declared schema."""
+    """Read table ``name`` under ``base_dir`` with its declared schema: a plain
+    Parquet dataset, or the current version of a ``StoredTable``."""
+    if _exists(spark, f"{table_path(base_dir, name)}/_manifest"):
+        return StoredTable(spark, table_path(base_dir, name), schemas.TABLES[name]).read()
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
 def table_exists(spark: SparkSession, base_dir: str, name: str) -> bool:
     """Whether ``base_dir`` holds a dataset for table ``name``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    return _exists(spark, table_path(base_dir, name))
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
@@ -47,17 +54,8 @@ class ReportWindow:
         return (self.end - self.start).days
 
 
-_WINDOWS: dict = {}
-
-
-def _dataset_version(spark: SparkSession, path: str):
-    """Size, file count and modification time of a dataset: changes whenever
-    its files do."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(p)
-    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
+# Days a report on jobs covers, up to the last submission.
+JOB_REPORT_DAYS = 10
 
 
 def archive_window(spark: SparkSession, base_dir: str) -> ReportWindow:
@@ -67,21 +65,25 @@ def archive_window(spark: SparkSession, base_dir: str) -> ReportWindow:
     Replaying an archive needs a fixed ``now``; the wall clock of the machine
     running the job would make every result depend on when it ran. Reads one
     column of the process table (a tiny aggregate), or of the maintained load
-    table when the folder holds no process samples; the result is kept for
-    as long as the dataset's files are unchanged."""
+    table when the folder holds no process samples."""
     source = "processes" if table_exists(spark, base_dir, "processes") else "load_summary"
-    key = (table_path(base_dir, source), _dataset_version(spark, table_path(base_dir, source)))
-    if key not in _WINDOWS:
-        row = (read_table(spark, base_dir, source)
-               .agg(F.min("snapshot_datetime").alias("lo"), F.max("snapshot_datetime").alias("hi"))
-               .first())
-        _WINDOWS[key] = (row["lo"], row["hi"])
-    lo, hi = _WINDOWS[key]
+    lo, hi = (read_table(spark, base_dir, source)
+              .agg(F.min("snapshot_datetime").alias("lo"), F.max("snapshot_datetime").alias("hi"))
+              .first())
+    return _whole_days(lo, hi)
+
+
+def job_window(spark: SparkSession, base_dir: str) -> ReportWindow:
+    """The period of a report on jobs: the last ``JOB_REPORT_DAYS`` days on
+    which jobs were submitted. Reads one column of the job table."""
+    hi = read_table(spark, base_dir, "slurm_jobs").agg(F.max("submit_time")).first()[0]
+    return _whole_days(hi and hi - timedelta(days=JOB_REPORT_DAYS - 1), hi)
+
+
+def _whole_days(lo: datetime | None, hi: datetime | None) -> ReportWindow:
     if lo is None:
-        today = date.today()
-        return ReportWindow(today, today, datetime.combine(today + timedelta(days=1), datetime.min.time()))
-    end = hi.date()
-    return ReportWindow(lo.date(), end, datetime.combine(end + timedelta(days=1), datetime.min.time()))
+        lo = hi = datetime.combine(date.today(), datetime.min.time())
+    return ReportWindow(lo.date(), hi.date(), datetime.combine(hi.date() + timedelta(days=1), datetime.min.time()))
 
 
 def default_window(now: datetime) -> ReportWindow:
@@ -115,7 +117,8 @@ def conform_schema(frames: list[DataFrame], table: str) -> DataFrame:
 
     Each frame is brought to the declared columns: a column it lacks is filled
     with 0 (``pss``, ``total_cpu_seconds``) or NULL (``gpu_processes``,
-    ``boot_time``, ``jobs``), others with NULL, and present columns are cast to
+    ``boot_time``, ``jobs``), others with NULL; a missing ``peak_mem`` is the
+    greater of the stored peaks; and present columns are cast to
     the declared type. Repeated rows stay."""
     ddl = schemas.TABLES[table]
     names = schemas.column_names(ddl)
@@ -125,7 +128,10 @@ def conform_schema(frames: list[DataFrame], table: str) -> DataFrame:
         have = set(df.columns)
         cols = []
         for name in names:
-            if name in have:
+            if name == "peak_mem" and name not in have:
+                peak = F.greatest("peak_rss", "peak_pss") if "peak_pss" in have else F.col("peak_rss")
+                cols.append(peak.cast(types[name]).alias(name))
+            elif name in have:
                 cols.append(F.col(name).cast(types[name]).alias(name))
             else:
                 fill = F.lit(0) if name in ZERO_WHEN_ABSENT else F.lit(None)

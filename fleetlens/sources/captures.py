@@ -271,25 +271,31 @@ def parse_job_accounting(captures: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- squeue
 
-def parse_running_jobs(captures: DataFrame) -> DataFrame:
-    """Fixed-width running-job captures: characters 1-220 nodes, 221-260
-    user, 261-284 job id, then resources ``cpu=..,mem=..``. Lines with no
+# Widths of the node, user and job-id fields of a running-job line; and of lines
+# that name only the user.
+JOB_FIELDS = (220, 40, 24)
+USER_FIELDS = (0, 30, 0)
+
+
+def parse_running_jobs(captures: DataFrame, fields: tuple[int, int, int] = JOB_FIELDS) -> DataFrame:
+    """Fixed-width running-job captures: nodes, user and job id in the given
+    widths (220, 40 and 24 characters), then resources ``cpu=..,mem=..``. Lines with no
     node field are skipped; a missing resource is 0; memory without a unit
     is MB."""
     lines = capture_lines(captures, "squeue")
     line = F.col("line")
-    res = F.expr("substring(line, 285)")
+    res = F.expr(f"substring(line, {sum(fields) + 1})")
     mem_rx = r"mem=([0-9.]+)([KMGTP]?)"
     has_mem = res.rlike(mem_rx)
     mem = resource_mem_gb(F.regexp_extract(res, mem_rx, 1), F.regexp_extract(res, mem_rx, 2))
     rows = lines.select(
         "snapshot_time_epoch", "line_no",
-        strip_ws(F.substring(line, 1, 220)).alias("nodes"),
-        strip_ws(F.substring(line, 221, 40)).alias("user"),
-        strip_ws(F.substring(line, 261, 24)).alias("jobid"),
+        strip_ws(F.substring(line, 1, fields[0])).alias("nodes"),
+        strip_ws(F.substring(line, fields[0] + 1, fields[1])).alias("user"),
+        strip_ws(F.substring(line, fields[0] + fields[1] + 1, fields[2])).alias("jobid"),
         F.coalesce(F.regexp_extract(res, r"cpu=([0-9]+)", 1).try_cast("int"), F.lit(0)).alias("cpus"),
         F.when(has_mem, F.coalesce(mem, F.lit(0.0))).otherwise(F.lit(0.0)).alias("mem_gb"))
-    return rows.filter(F.length("nodes") > 0)
+    return rows.filter(F.length("nodes" if fields[0] else "user") > 0)
 
 
 # ---------------------------------------------------------------- scontrol

@@ -15,8 +15,8 @@ removed here; retention belongs to whoever operates the storage.
 Day-partitioned tables rewrite only the days a change touches, so refreshing
 the trailing day of a year of history writes one or two days; key-partitioned
 tables (the job table, by job-id block) likewise rewrite only touched keys.
-The manifest remembers the tags of recent writes (stream batch ids) so a
-replayed batch is skipped.
+The manifest remembers the tags of all writes, so a replayed one is skipped.
+The batches of a stream, tagged ``name#number``, take one entry: its last number.
 """
 
 from __future__ import annotations
@@ -31,9 +31,6 @@ from pyspark.sql import functions as F
 WHOLE = "*"
 DAY = "day"
 PART = "part"
-# Write tags remembered for replay detection; a stream only ever replays its
-# most recent batches.
-KEEP_TAGS = 1000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -60,12 +57,33 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file that other readers see whole or not at all."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    _, part = _fs(spark, f"{path}.{uuid.uuid4().hex}.part")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(part, p):
+        raise RuntimeError(f"{path} was written by another job; run this one again")
+
+
+def _split_tag(tag: str) -> tuple[str, int]:
+    name, _, number = tag.partition("#")
+    return name, int(number or 0)
+
+
+def _applied(manifest: dict, tag: str) -> bool:
+    name, number = _split_tag(tag)
+    return manifest["applied"].get(name, -1) >= number
+
+
+def _with_tag(manifest: dict, tag: str | None) -> dict:
+    if tag is None:
+        return manifest["applied"]
+    name, number = _split_tag(tag)
+    return manifest["applied"] | {name: number}
 
 
 def _part_name(value) -> str:
@@ -90,18 +108,18 @@ class StoredTable:
     def manifest(self) -> dict:
         names = [n for n in _ls(self.spark, f"{self.root}/_manifest") if n.endswith(".json")]
         if not names:
-            return {"seq": 0, "parts": {}, "applied": []}
+            return {"seq": 0, "parts": {}, "applied": {}}
         return json.loads(_read_text(self.spark, f"{self.root}/_manifest/{names[-1]}"))
 
     def _commit(self, manifest: dict) -> None:
         seq = manifest["seq"] + 1
-        manifest = dict(manifest, seq=seq, applied=manifest.get("applied", [])[-KEEP_TAGS:])
+        manifest = dict(manifest, seq=seq)
         _write_text(self.spark, f"{self.root}/_manifest/{seq:012d}.json", json.dumps(manifest, sort_keys=True))
 
     def applied(self, tag: str) -> bool:
         """Whether a write tagged ``tag`` (for example a stream batch id) is
         already part of the table."""
-        return tag in self.manifest().get("applied", [])
+        return _applied(self.manifest(), tag)
 
     # -------------------------------------------------------- read
     def read(self, days: list | None = None) -> DataFrame:
@@ -129,7 +147,7 @@ class StoredTable:
             name = DAY if self.by_day else PART
             value = F.to_date(F.col(self.by_day)) if self.by_day else F.col(self.by_key)
             (df.withColumn(name, value.cast("string"))
-             .repartition(name).write.mode("errorifexists").partitionBy(name).parquet(target))
+             .hint("rebalance", name).write.mode("errorifexists").partitionBy(name).parquet(target))
             written = {n.split("=", 1)[1]: f"{version}/{n}" for n in _ls(self.spark, target)
                        if n.startswith(f"{name}=")}
         else:
@@ -141,13 +159,13 @@ class StoredTable:
         """Add rows. With ``tag``, a second append under the same tag is
         skipped. Returns whether anything was written."""
         current = self.manifest()
-        if tag is not None and tag in current.get("applied", []):
+        if tag is not None and _applied(current, tag):
             return False
         _, written = self._write(df)
         parts = {k: list(v) for k, v in current["parts"].items()}
         for key, path in written.items():
             parts.setdefault(key, []).append(path)
-        self._commit(dict(current, parts=parts, applied=current.get("applied", []) + ([tag] if tag else [])))
+        self._commit(dict(current, parts=parts, applied=_with_tag(current, tag)))
         return True
 
     def replace_days(self, df: DataFrame, days: list, tag: str | None = None) -> None:
@@ -163,11 +181,11 @@ class StoredTable:
         for key in written:
             if key not in names:
                 raise ValueError(f"rows for partition {key} outside the replaced ones")
-        self._commit(dict(current, parts=parts, applied=current.get("applied", []) + ([tag] if tag else [])))
+        self._commit(dict(current, parts=parts, applied=_with_tag(current, tag)))
 
     def replace(self, df: DataFrame, tag: str | None = None) -> None:
         """Make ``df`` the whole table (a new version)."""
         current = self.manifest()
         _, written = self._write(df)
         self._commit(dict(current, parts={k: [v] for k, v in written.items()},
-                          applied=current.get("applied", []) + ([tag] if tag else [])))
+                          applied=_with_tag(current, tag)))
