@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 from os.path import commonprefix
 from urllib.parse import urlsplit
 
@@ -39,30 +39,54 @@ CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "
 ARTICLE = frozenset(("article", "main"))
 
 
-class _Lines(HTMLParser):
+#: A comment, declaration or tag; anything else is text.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+_MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.I)
+#: Elements whose content is not markup, and where it ends.
+RAW = {t: re.compile(f"</{t}", re.I) for t in ("script", "style", "textarea", "title")}
+
+
+class _Lines:
     """Collects (text, whether in an article) by block."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool]] = []
         self.text: list[str] = []
         self.open: list[tuple[str, bool]] = []  # elements, and whether each is skipped
         self.skipped = self.articles = 0
 
+    def feed(self, html: str) -> None:
+        at = 0
+        while tag := _TAG.search(html, at):
+            if not self.skipped and tag.start() > at:
+                self.text.append(unescape(html[at:tag.start()]))
+            at = tag.end()
+            if name := (tag[2] or "").lower():
+                if tag[1]:
+                    self.end(name)
+                else:
+                    self.begin(name, tag[3])
+                    if name in RAW:
+                        close = RAW[name].search(html, at)
+                        at = close.start() if close else len(html)
+        if not self.skipped:
+            self.text.append(unescape(html[at:]))
+        self.end_line()
+
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
             self.lines.append((line, self.articles > 0))
         self.text = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def begin(self, tag: str, attributes: str) -> None:
         if tag not in INLINE:
             self.end_line()
         if tag in VOID:
             return
         if self.open and self.open[-1][0] in CLOSED_BY.get(tag, ()):
             self.leave()
-        marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
+        marks = {w for v in _MARKED.findall(attributes) for w in re.split(r"[^a-z]+", v.lower())} if attributes else set()
         inside = tag == "header" and self.articles > 0  # an article's own heading
         skip = (tag in SKIPPED and not inside) or (tag not in ARTICLE and tag not in ("html", "body") and bool(marks & MARKS))
         self.open.append((tag, skip))
@@ -74,7 +98,7 @@ class _Lines(HTMLParser):
         self.skipped -= skip
         self.articles -= tag in ARTICLE
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
         if any(t == tag for t, _ in self.open):
@@ -82,17 +106,11 @@ class _Lines(HTMLParser):
                 self.leave()
             self.leave()
 
-    def handle_data(self, data: str) -> None:
-        if not self.skipped:
-            self.text.append(data)
-
 
 def page_lines(html: str) -> list[tuple[str, bool]]:
     """The page's lines outside of skipped elements, each with whether an article holds it."""
     parser = _Lines()
     parser.feed(html)
-    HTMLParser.close(parser)
-    parser.end_line()
     return parser.lines
 
 
