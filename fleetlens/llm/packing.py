@@ -254,7 +254,7 @@ def _tokenized(vocabulary: str, end_id: int, slot_tokens: int):
         encode, slots = word_ids(vocabulary), _Slots(slot_tokens, TaskContext.get().partitionId())
         for batch in batches:
             docs, sources, texts = batch.column("doc_id").to_pylist(), batch.column("source").to_pylist(), batch.column("text")
-            for i, j in slices(texts, 4 << 20):
+            for i, j in slices(texts, 2 << 20):
                 ids, first = encode(texts.slice(i, j - i))
                 for k in range(i, j):
                     own = np.append(ids[first[k - i]:first[k - i + 1]], np.int32(end_id))
