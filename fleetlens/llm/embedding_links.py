@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components
-from fleetlens.llm.tables import read, stored
+from fleetlens.llm.tables import read, stored, whole_groups
 from fleetlens.llm.words import mix
 
 COSINE = 0.9
@@ -111,20 +111,8 @@ def _lists(x: np.ndarray) -> pa.Array:
 
 def _compared(cosine: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not len(batch):
-                continue
-            held.append(batch)
-            table = pa.Table.from_batches(held).combine_chunks()
-            keys = np.stack([table.column(c).to_numpy() for c in ("bucket", "low", "high")])
-            ends = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-            if len(ends):
-                yield from _groups(table.slice(0, ends[-1]), np.concatenate([[0], ends]), cosine)
-                held = table.slice(ends[-1]).to_batches()
-        if held:
-            table = pa.Table.from_batches(held).combine_chunks()
-            yield from _groups(table, np.array([0, len(table)]), cosine)
+        for table, bounds in whole_groups(batches, ["bucket", "low", "high"]):
+            yield from _groups(table, bounds, cosine)
 
     return run
 

@@ -4,9 +4,11 @@ Each text is the set of its distinct word n-grams. Sets that reach the Jaccard
 threshold must share one of their few rarest n-grams, so only those prefixes
 are joined. First every text is paired with one other: of the smallest ids of
 its prefix lists, the one it shares most lists with. Lists whose texts have all
-fallen into one component are then done; only those that still hold several are
-joined with themselves, across components. Groups of thousands of near copies
-thus cost a linear number of pairs and no link between different components is lost.
+fallen into one component are then done. Of those that still hold several, the
+texts outside the largest component are compared with all others, in blocks, by
+short bitmaps; a pair only becomes a row if it may reach the threshold. Groups of
+thousands of near copies thus cost a linear number of pairs and no link between
+different components is lost.
 
 Pairs pass a length filter, a positional filter and a suffix filter (a lower
 bound of how many n-grams differ, from parity bitmaps), and are then verified
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetlens.llm.components import components
-from fleetlens.llm.tables import read, stored, text_or_empty
+from fleetlens.llm.tables import read, stored, text_or_empty, whole_groups
 from fleetlens.llm.words import SHINGLE_WORDS, mix, shingle_sets
 
 #: Similarity from which two texts are linked, in hundredths.
@@ -34,6 +36,10 @@ FREQUENT = 100_000
 COUNTED = 3_000_000
 #: Rows of one prefix list that one task handles; longer lists are cut.
 LIST_ROWS = 20_000
+#: Texts on either side of a block of comparisons.
+BLOCK = 500
+#: Slots of the bitmaps compared in blocks.
+SLOTS = 1024
 #: Most pairs whose members Spark is asked to broadcast (16 bytes each).
 BROADCAST_PAIRS = 2_000_000
 
@@ -48,7 +54,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
     doc_id count as one document holding each of their texts. A row with a null
     doc_id stays, without links and with a null component_id."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    profile = stored(docs.mapInArrow(_profiles(size), "doc_id long, n int, sign binary, parity binary, gram long, seen long"),
+    profile = stored(docs.mapInArrow(_profiles(size), "doc_id long, n int, sign binary, parity binary, brief binary, gram long, seen long"),
                      "ngram-profile")
     sets = profile.filter("seen is null").drop("gram", "seen")
     named = sets.filter("doc_id is not null and n > 0")
@@ -79,19 +85,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
                 .select("gram", F.coalesce("first", "doc_id").alias("doc_id"), "n", "place").distinct()
                 .join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                 .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rest = stored(labelled.join(mixed, "gram").drop("low", "high"), "ngram-rest")
-    x = rest.select("gram", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "place", "component")])
-    y = rest.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "place", "component")])
-    # The larger set is looked up by its prefix in the shorter prefixes of the smaller ones.
-    indexed = F.col("n_b") - F.ceil(F.col("n_b") * (2.0 * percent / (100 + percent)) - 1e-9) + 1
-    cross = x.join(y, "gram").filter(
-        (F.col("component_a") != F.col("component_b")) & (F.struct("n_a", "doc_id_a") > F.struct("n_b", "doc_id_b"))
-        & (F.col("place_b") < indexed)
-        & _may_reach(F.col("n_a"), F.col("place_a"), F.col("n_b"), F.col("place_b"), percent))
-    cross = _possible(cross.select(
-        F.col("doc_id_a").alias("a"), "n_a", F.col("place_a").alias("p_a"),
-        F.col("doc_id_b").alias("b"), "n_b", F.col("place_b").alias("p_b")), percent).distinct()
+    cross = _across(labelled, sets.select("doc_id", "brief").distinct(), percent)
     more = stored(_verified(docs, sets, cross, percent, size), "ngram-links")
     if not more.isEmpty():
         found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
@@ -110,14 +104,14 @@ def _profiles(size: int):
             rows = []
             for s in shingle_sets(batch.column("text"), size):
                 sign = _sign(s)
-                rows.append((len(s), sign, _parity(s)))
+                rows.append((len(s), sign, *_parities(s)))
                 if sign not in signs:
                     signs.add(sign)
                     held.append(s)
                     size_held += len(s)
-            n, sign, parity = zip(*rows) if rows else ((), (), ())
+            n, sign, parity, brief = zip(*rows) if rows else ((), (), (), ())
             yield _profile(len(rows), doc_id=batch.column("doc_id"), n=pa.array(n, pa.int32()),
-                           sign=pa.array(sign, pa.binary()), parity=pa.array(parity, pa.binary()))
+                           sign=pa.array(sign, pa.binary()), parity=pa.array(parity, pa.binary()), brief=pa.array(brief, pa.binary()))
             if size_held > COUNTED:
                 yield _repeated(held)
                 held, size_held = [], 0
@@ -127,7 +121,8 @@ def _profiles(size: int):
     return run
 
 
-_PROFILE = {"doc_id": pa.int64(), "n": pa.int32(), "sign": pa.binary(), "parity": pa.binary(), "gram": pa.int64(), "seen": pa.int64()}
+_PROFILE = {"doc_id": pa.int64(), "n": pa.int32(), "sign": pa.binary(), "parity": pa.binary(), "brief": pa.binary(),
+            "gram": pa.int64(), "seen": pa.int64()}
 
 
 def _profile(rows: int, **columns: pa.Array) -> pa.RecordBatch:
@@ -148,11 +143,15 @@ def _sign(s: np.ndarray) -> bytes:
     return np.array([s.sum(dtype=np.uint64), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)]).tobytes()
 
 
-def _parity(s: np.ndarray) -> bytes:
-    """For each of some slots, whether an odd number of the set's hashes fall
-    into it. Slots: the power of two from the set's size up, 8 at least."""
-    slots = 1 << max(3, int(len(s)).bit_length())
+def _parities(s: np.ndarray) -> tuple[bytes, bytes]:
+    """For each of some slots, whether an odd number of the set's hashes fall into
+    it. Slots: the power of two from the set's size up, SLOTS at least; and SLOTS."""
+    slots = max(SLOTS, 1 << int(len(s)).bit_length())
     counts = np.bincount((s & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return _bits(counts), _bits(counts.reshape(-1, SLOTS).sum(axis=0))
+
+
+def _bits(counts: np.ndarray) -> bytes:
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
 
 
@@ -210,6 +209,80 @@ def _possible(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.filter((F.col("a") != F.col("b")) & ok).select("a", "b")
 
 
+def _across(entries: DataFrame, briefs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) from different components that share a list of ``entries``
+    (gram, doc_id, n, place, component) and may reach the threshold.
+
+    Of two such texts, one at least is outside the list's largest component: a
+    visitor. All of a list's texts are dealt over some rows of blocks and its
+    visitors over some columns, so each text meets each visitor in one block."""
+    by_component = entries.groupBy("gram", "component").agg(F.count("*").alias("held"))
+    lists = (by_component.groupBy("gram").agg(F.sum("held").alias("members"), F.max(F.struct("held", "component")).alias("main"))
+             .filter("members > main.held")
+             .select("gram", F.col("main.component").alias("main"), F.ceil(F.col("members") / BLOCK).cast("int").alias("rows"),
+                     F.ceil((F.col("members") - F.col("main.held")) / BLOCK).cast("int").alias("columns")))
+    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), F.col(c)).cast("int") for c in ("rows", "columns"))
+    dealt = entries.join(lists, "gram").withColumns({
+        "row": own_row, "column": F.when(F.col("component") != F.col("main"), own_column)})
+    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda k: F.struct(F.col("row").alias("x"), k.alias("y")))
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda k: F.struct(k.alias("x"), F.col("column").alias("y")))
+    blocks = F.when(F.col("column").isNull(), across).otherwise(F.array_union(across, down))
+    return (dealt.join(briefs, "doc_id").withColumn("block", F.explode(blocks))
+            .select("gram", "block.x", "block.y", "row", "column", "doc_id", "n", "place", "component", "brief")
+            .repartition("gram", "x", "y").sortWithinPartitions("gram", "x", "y")
+            .mapInArrow(_near(percent), "a long, b long").distinct())
+
+
+def _near(percent: int):
+    """The pairs of each block that pass the length, positional and suffix filters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, ["gram", "x", "y"]):
+            x, y, row, doc, n, place, component = (
+                table.column(c).to_numpy().astype(np.int64) for c in ("x", "y", "row", "doc_id", "n", "place", "component"))
+            column = table.column("column").fill_null(-1).to_numpy()
+            bits = np.frombuffer(b"".join(table.column("brief").to_pylist()), np.uint64).reshape(len(doc), -1)
+            needed = -(-2 * percent * n // (100 + percent))
+            early = place <= n - needed  # a smaller set's shared n-gram is among its first ones
+            found = []
+            for i, j in _met(bounds, np.flatnonzero(row == x), np.flatnonzero(column == y)):
+                differ = component[i] != component[j]
+                i, j = i[differ], j[differ]
+                swap = (n[i] < n[j]) | ((n[i] == n[j]) & (doc[i] < doc[j]))
+                i, j = np.where(swap, j, i), np.where(swap, i, j)  # i has the larger set
+                most = np.minimum(place[i], place[j]) + np.minimum(n[i] - place[i], n[j] - place[j])
+                ok = early[j] & (n[j] * 100 >= n[i] * percent) & (most * (100 + percent) >= (n[i] + n[j]) * percent)
+                i, j = i[ok], j[ok]
+                apart = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
+                ok = apart <= _most_apart(n[i] + n[j], percent)
+                found.append(np.stack([doc[i[ok]], doc[j[ok]]]))
+            pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+            yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    return run
+
+
+def _met(bounds: np.ndarray, rows: np.ndarray, visitors: np.ndarray, pairs: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each of ``rows`` with each of ``visitors`` of the same group, some ``pairs`` at a time."""
+    first = np.searchsorted(visitors, bounds)
+    group = np.searchsorted(bounds, rows, side="right") - 1
+    size = np.diff(first)[group]
+    ends = np.cumsum(size)
+    at = 0
+    while at < len(rows) or not at:
+        done = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, done + pairs)))
+        held = size[at:to]
+        within = np.arange(held.sum()) - np.repeat(ends[at:to] - held - done, held)
+        yield np.repeat(rows[at:to], held), visitors[np.repeat(first[group[at:to]], held) + within]
+        at = to
+
+
+def _most_apart(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many n-grams two sets of ``n`` together may not share at the threshold."""
+    return n - 2 * -(-percent * n // (100 + percent))
+
+
 def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, size: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold."""
     side = sets.filter("doc_id is not null").select("doc_id", "n", "parity")
@@ -241,7 +314,7 @@ def _suffix_filter(percent: int):
         for batch in batches:
             cols = {c: batch.column(c) for c in ("parity_a", "parity_b")}
             n = batch.column("n_a").to_numpy().astype(np.int64) + batch.column("n_b").to_numpy()
-            most = n - 2 * -(-percent * n // (100 + percent))
+            most = _most_apart(n, percent)
             keep = []
             for x, y, limit in zip(cols["parity_a"].to_pylist(), cols["parity_b"].to_pylist(), most):
                 x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,3 +50,22 @@ def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Record
             held = []
     if held:
         yield pa.concat_batches(held)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups, and where in each the groups begin and end, from
+    rows sorted by ``keys`` (integers). A group must fit the task's memory."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        held.append(batch)
+        table = pa.Table.from_batches(held).combine_chunks()
+        values = np.stack([table.column(k).to_numpy() for k in keys])
+        ends = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
+        if len(ends):
+            yield table.slice(0, ends[-1]), np.concatenate([[0], ends])
+            held = table.slice(ends[-1]).to_batches()
+    if held:
+        table = pa.Table.from_batches(held).combine_chunks()
+        yield table, np.array([0, len(table)])
