@@ -74,6 +74,27 @@ def test_near_duplicates_match_brute_force(docs, rows, empty):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_of_several_components_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 3)  # so that lists take several blocks
+    rng = random.Random(3)
+    base, texts = [f"w{i}" for i in range(70)], []
+    for i in range(70):
+        words = list(base)
+        for k in rng.sample(range(70), rng.randint(0, 4)):
+            words[k] = f"x{i}y{k}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(66)} for t in texts]
+    group = list(range(70))
+    while True:
+        least = [min(group[b] for b in range(70) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])) for a in range(70)]
+        if least == group:
+            break
+        group = least
+    assert len(set(group)) > 5
+    found = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
+
+
 def test_repeated_passages_stay_once(docs, rows, empty):
     found = repeated_spans.remove_repeated_spans(docs)
     assert found.columns == [*docs.columns, "removed_words_"]
