@@ -3,9 +3,10 @@
 A text is cut into sentences: at a full stop, exclamation or question mark, or a
 line break; a sentence of over LONG_SENTENCE words is cut further into clauses,
 at words chosen by their hash, so a passage pasted into the middle of some
-other sentence is cut alike everywhere. From every sentence, the shortest run of
-at least two sentences and SPAN_WORDS words is hashed. Of the runs that occur
-several times, the first occurrence (smallest doc_id, then earliest in the text)
+other sentence is cut alike everywhere. For every sentence, the shortest runs of
+at least two sentences and SPAN_WORDS words that begin and that end with it are
+hashed; together those inside a repeated passage cover all of it. Of the runs that
+occur several times, the first occurrence (smallest doc_id, then earliest in the text)
 stays; sentences that any other occurrence covers are removed."""
 
 from __future__ import annotations
@@ -109,9 +110,13 @@ def _runs(texts: pa.RecordBatch, span_words: int) -> tuple[np.ndarray, ...]:
     words = split_words(texts.column("text"))
     starts = sentence_starts(words)
     bounds, k = np.append(starts, len(words.hash)), np.arange(len(starts))
-    last = np.maximum(np.searchsorted(starts, starts + span_words), k + 2)
-    ok = (last <= len(starts)) & (bounds[np.minimum(last, len(starts))] <= words.first[1:][words.text[starts]])
-    k, last = k[ok], last[ok]
+    text = words.text[starts]
+    last = np.maximum(np.searchsorted(bounds, starts + span_words), k + 2)
+    ok = (last <= len(starts)) & (bounds[np.minimum(last, len(starts))] <= words.first[1:][text])
+    # The run that ends with sentence k, unless it is also the shortest from where it begins.
+    begin = np.minimum(np.searchsorted(bounds, bounds[1:] - span_words, side="right") - 1, k - 1)
+    ends = (begin >= 0) & (bounds[begin] >= words.first[text]) & (last[begin] != k + 1)
+    k, last = np.concatenate([k[ok], begin[ends]]), np.concatenate([last[ok], k[ends] + 1])
     a, b = bounds[k], bounds[last]
     up, down = powers(1 << max(20, int(len(words.data)).bit_length()))
     total = np.zeros(len(words.hash) + 1, dtype=np.uint64)
