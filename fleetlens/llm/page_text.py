@@ -2,8 +2,9 @@
 
 A page is read into lines, one per block of text. Elements that by name never
 hold an article's text (menus, forms, scripts, adverts, comments ...) are left
-out. Each page is then laid beside the page of the same host whose URL path is
-nearest; lines that both have, in the same order, are the site's template and go.
+out. Pages of one host with the same lines count as one. Each is then laid beside
+the other page of the host whose URL path is nearest; lines that both have, in the
+same order, are the site's template and go from every copy.
 Lines of an element that declares itself the article are kept: two articles that
 quote the same passage are not a template."""
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.neighbours import with_neighbours
-from fleetlens.llm.tables import read
+from fleetlens.llm.tables import read, stored
 
 #: Elements without text of the page itself.
 SKIPPED = frozenset("head script style noscript template svg math iframe object canvas audio video select "
@@ -114,9 +115,9 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
     return parser.lines
 
 
-def shared_lines(a: list[str], b: list[str]) -> set[int]:
+def shared_lines(a: list, b: list) -> set[int]:
     """Indexes in ``a`` of a longest common subsequence with ``b``."""
-    places: dict[str, list[int]] = {}
+    places: dict[object, list[int]] = {}
     for j, line in enumerate(b):
         places.setdefault(line, []).append(j)
     ends: list[int] = []  # the least end in b of a common subsequence of each length
@@ -140,18 +141,26 @@ def main_text(pages: DataFrame) -> DataFrame:
     empty pages and where nothing but template is found. Pages without a valid
     URL are compared among themselves."""
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    parsed = rows.mapInArrow(_parsed, f"page_id {rows.schema['page_id'].dataType.simpleString()}, url string, host string, path string, "
-                                      "place long, page struct<path:string,host:string,lines:array<string>,article:array<boolean>>")
-    return (with_neighbours(parsed, ["host", "path", "place"], "page")
-            .select("page_id", "url", "page", "previous", "next")
-            .mapInArrow(_extracted, f"page_id {rows.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars long"))
+    kind = rows.schema["page_id"].dataType.simpleString()
+    parsed = (rows.mapInArrow(_parsed, f"page_id {kind}, url string, host string, path string, lines array<string>, article array<boolean>")
+              .withColumn("version", F.xxhash64("lines")))
+    # Lines are compared by their hashes, so the texts themselves need not be dealt out.
+    distinct = (parsed.filter(F.size("lines") > 0)
+                .select("host", "version", "path", F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"))
+                .groupBy("host", "version").agg(F.min(F.struct("path", "lines")).alias("first"))
+                .select("host", "first.path", "version", F.struct("host", "first.path", "first.lines").alias("page")))
+    templates = stored(with_neighbours(stored(distinct, "pages"), ["host", "path", "version"], "page")
+                       .select("host", "version", "page", "previous", "next")
+                       .mapInArrow(_templates, "host string, version long, template array<int>"), "templates")
+    return (parsed.join(templates, ["host", "version"], "left").select("page_id", "url", "lines", "article", "template")
+            .mapInArrow(_extracted, f"page_id {kind}, url string, text string, n_chars long"))
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
-            hosts, paths, found = [], [], []
+            hosts, paths, texts, articles = [], [], [], []
             for url, html in zip(part.column("url").to_pylist(), part.column("html").to_pylist()):
                 try:
                     parts = urlsplit(url or "")
@@ -160,30 +169,43 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 lines = page_lines(html)
                 hosts.append(parts.netloc.lower())
                 paths.append(parts.path)
-                found.append({"path": parts.path, "host": hosts[-1], "lines": [t for t, _ in lines], "article": [a for _, a in lines]})
-            places = [hash((p, len(h or ""))) for p, h in zip(part.column("page_id").to_pylist(), part.column("html").to_pylist())]
-            kind = pa.struct({"path": pa.string(), "host": pa.string(), "lines": pa.list_(pa.string()), "article": pa.list_(pa.bool_())})
+                texts.append([t for t, _ in lines])
+                articles.append([a for _, a in lines])
             yield pa.record_batch([part.column("page_id"), part.column("url"), pa.array(hosts, pa.string()), pa.array(paths, pa.string()),
-                                   pa.array(places, pa.int64()), pa.array(found, kind)], ["page_id", "url", "host", "path", "place", "page"])
+                                   pa.array(texts, pa.list_(pa.string())), pa.array(articles, pa.list_(pa.bool_()))],
+                                  ["page_id", "url", "host", "path", "lines", "article"])
+
+
+def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which lines of each page are template, for the pages that have any."""
+    for batch in batches:
+        for start in range(0, len(batch), 500):
+            part = batch.slice(start, 500)
+            found = [_template(*p) for p in zip(*(part.column(c).to_pylist() for c in ("page", "previous", "next")))]
+            yield pa.record_batch([part.column("host"), part.column("version"), pa.array(found, pa.list_(pa.int32()))],
+                                  ["host", "version", "template"]).filter(pa.array(map(bool, found), pa.bool_()))
+
+
+def _template(page: dict, *others: dict | None) -> list[int]:
+    near = [o for o in others if o and o["host"] == page["host"]]
+    if not near:
+        return []
+    nearest = max(near, key=lambda o: len(commonprefix([o["path"], page["path"]])))
+    return sorted(shared_lines(page["lines"], nearest["lines"]))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
-            texts = [_text(*p) for p in zip(*(part.column(c).to_pylist() for c in ("page", "previous", "next")))]
+            texts = [_text(*p) for p in zip(*(part.column(c).to_pylist() for c in ("lines", "article", "template")))]
             yield pa.record_batch([part.column("page_id"), part.column("url"), pa.array(texts, pa.string()),
                                    pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
 
-def _text(page: dict, *others: dict | None) -> str:
-    near = [o for o in others if o and o["host"] == page["host"]]
-    template: set[int] = set()
-    if near:
-        nearest = max(near, key=lambda o: len(commonprefix([o["path"], page["path"]])))
-        if nearest["lines"] != page["lines"]:  # a second copy of the page tells nothing
-            template = shared_lines(page["lines"], nearest["lines"])
-    return " ".join(t for i, (t, article) in enumerate(zip(page["lines"], page["article"])) if article or i not in template)
+def _text(lines: list[str], article: list[bool], template: list[int] | None) -> str:
+    gone = set(template or ())
+    return " ".join(t for i, (t, own) in enumerate(zip(lines, article)) if own or i not in gone)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
