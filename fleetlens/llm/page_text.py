@@ -2,7 +2,9 @@
 
 A page is read into lines, one per block of text. Elements that by name never
 hold an article's text (menus, forms, scripts, adverts, comments ...) are left
-out. Pages of one host with the same lines count as one. Each is then laid beside
+out, but for an article inside of them: a layout element may be named after a part
+of it ("with-sidebar"). Where several articles stand in such elements, as teasers
+and comments also do, those within the fewest are the page's. Pages of one host with the same lines count as one. Each is then laid beside
 the other page of the host whose URL path is nearest; lines that both have, in the
 same order, are the site's template and go from every copy.
 Lines of an element that declares itself the article are kept: two articles that
@@ -24,9 +26,10 @@ from pyspark.sql import functions as F
 from fleetlens.llm.neighbours import with_neighbours
 from fleetlens.llm.tables import read, stored
 
-#: Elements without text of the page itself.
-SKIPPED = frozenset("head script style noscript template svg math iframe object canvas audio video select "
-                    "textarea button nav header footer aside form menu dialog".split())
+#: Elements without any text to read.
+SILENT = frozenset("head script style noscript template svg math iframe object canvas audio video select textarea button".split())
+#: Elements without text of the page itself, unless they hold its article.
+SKIPPED = SILENT | frozenset("nav header footer aside form menu dialog".split())
 #: Words in a class, id or role that mark menus, notices, adverts and comments.
 MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                   "disqus footer gdpr header menu modal nav navbar navigation newsletter notice popup promo promoted related "
@@ -48,13 +51,13 @@ RAW = {t: re.compile(f"</{t}", re.I) for t in ("script", "style", "textarea", "t
 
 
 class _Lines:
-    """Collects (text, whether in an article) by block."""
+    """Collects (text, whether in an article, how many skipped elements are around it) by block."""
 
     def __init__(self) -> None:
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, bool, int]] = []
         self.text: list[str] = []
-        self.open: list[tuple[str, bool]] = []  # elements, and whether each is skipped
-        self.skipped = self.articles = 0
+        self.open: list[tuple[str, int, int, int]] = []  # elements, and the three counts before each
+        self.skipped = self.articles = self.around = 0
 
     def feed(self, html: str) -> None:
         at = 0
@@ -77,7 +80,7 @@ class _Lines:
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
-            self.lines.append((line, self.articles > 0))
+            self.lines.append((line, self.articles > 0, self.around))
         self.text = []
 
     def begin(self, tag: str, attributes: str) -> None:
@@ -88,31 +91,43 @@ class _Lines:
         if self.open and self.open[-1][0] in CLOSED_BY.get(tag, ()):
             self.leave()
         marks = {w for v in _MARKED.findall(attributes) for w in re.split(r"[^a-z]+", v.lower())} if attributes else set()
+        marked = bool(marks & MARKS)
         inside = tag == "header" and self.articles > 0  # an article's own heading
-        skip = (tag in SKIPPED and not inside) or (tag not in ARTICLE and tag not in ("html", "body") and bool(marks & MARKS))
-        self.open.append((tag, skip))
-        self.skipped += skip
+        skip = (tag in SKIPPED and not inside) or (tag not in ARTICLE and tag not in ("html", "body") and marked)
+        silent = self.skipped and tag in ARTICLE and any(t in SILENT for t, *_ in self.open)
+        self.open.append((tag, self.skipped, self.articles, self.around))
+        if tag in ARTICLE and self.skipped and not self.articles and not silent:
+            self.around += self.skipped + marked
+            self.skipped = 0
+        elif tag == "form" and not self.skipped and not self.articles:  # perhaps around the whole page
+            self.around += 1
+        else:
+            self.skipped += skip
         self.articles += tag in ARTICLE
 
     def leave(self) -> None:
-        tag, skip = self.open.pop()
-        self.skipped -= skip
-        self.articles -= tag in ARTICLE
+        _, self.skipped, self.articles, self.around = self.open.pop()
 
     def end(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
-        if any(t == tag for t, _ in self.open):
+        if any(t == tag for t, *_ in self.open):
             while self.open[-1][0] != tag:
                 self.leave()
             self.leave()
 
 
 def page_lines(html: str) -> list[tuple[str, bool]]:
-    """The page's lines outside of skipped elements, each with whether an article holds it."""
+    """The page's own lines, each with whether an article holds it.
+
+    A form's lines count where no article is found and the form holds most of the text."""
     parser = _Lines()
     parser.feed(html)
-    return parser.lines
+    fewest = min((around for _, article, around in parser.lines if article), default=None)
+    if fewest is None:
+        inside, outside = (sum(len(t) for t, _, around in parser.lines if (around > 0) == form) for form in (True, False))
+        return [(t, False) for t, _, around in parser.lines if not around or inside > outside]
+    return [(t, article) for t, article, around in parser.lines if not around or (article and around == fewest)]
 
 
 def shared_lines(a: list, b: list) -> set[int]:

@@ -1,5 +1,7 @@
 """Main text of made-up pages: copies of a page, and elements around an article."""
 
+import pytest
+
 from fleetlens.llm import page_text
 
 PAGE = "<body><div>Site name</div><div>{}</div><div>All rights</div></body>"
@@ -14,3 +16,18 @@ def test_copies_lose_the_template_too(spark):
     rows += [(6, "http://a.org/y", PAGE.format("Other text")), (7, "http://b.org/1", PAGE.format("Alone")), (8, "http://b.org/2", PAGE.format("Alone"))]
     alone = "Site name Alone All rights"
     assert texts(spark, rows) == {**dict.fromkeys(range(6), "Copied text"), 6: "Other text", 7: alone, 8: alone}
+
+
+@pytest.mark.parametrize("html, lines", [
+    ("<div class='content with-sidebar'><div class=sidebar>Links</div><article>Text</article></div>", ["Text"]),
+    ("<div id='header-and-content'><ul><li>Home</ul><main><p>One<p>Two<div class=comments>Nice</div></main></div>", ["One", "Two"]),
+    ("<form><nav>Menu</nav><article>Text</article></form>", ["Text"]),
+    ("<a href=#a>Skip</a><form><nav>Menu</nav><div>The whole page</div></form>", ["Skip", "The whole page"]),
+    ("<div>A text of the page</div><form>Search</form>", ["A text of the page"]),
+    ("<article>Text<form>Reply</form></article><div id=comments><article>Nice</article></div>", ["Text"]),
+    ("<div class=with-sidebar><article>Text</article><aside><article>Teaser</article></aside></div>", ["Text"]),
+    ("<div class=with-sidebar><article>Text</article></div><div id=comments><article class=comment>Nice</article></div>", ["Text"]),
+    ("<noscript><article>Enable scripts</article></noscript><nav>Menu</nav>", []),
+])
+def test_an_article_inside_a_skipped_element_stays(html, lines):
+    assert [t for t, _ in page_text.page_lines(f"<html><body>{html}</body></html>")] == lines
