@@ -36,9 +36,9 @@ WORD_BYTES = 64
 DISCOUNT = 0.75
 #: Words whose lattices are computed together.
 WORDS = 100_000
-#: Groups that the training documents are counted by; those of no group only count for the words' own counts.
+#: Groups that the training documents are counted by; all others, and those without a language, form one more.
 LANGUAGES = ("en", "de", "fr", "es")
-#: Most frequent words whose counts and scores every task holds (56 bytes each); the others are joined.
+#: Most frequent words whose counts and scores every task holds (64 bytes each); the others are joined.
 HELD = 200_000
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
@@ -127,18 +127,18 @@ def score_texts(docs: DataFrame, trains: Column, vocabulary: str, groups: Sequen
     train_tokens, base_score and score.
 
     The model learns from the rows for which ``trains`` holds, whose lang names
-    their group. Tokens are lower-cased words and one end per text, so a null or
+    their group; those with a null lang or one outside ``groups`` are a group too. Tokens are lower-cased words and one end per text, so a null or
     empty text has one token. score is the model's log10 probability of the text;
     base_score that of single words counted with one added. Rows may repeat: each
     counts."""
-    groups, k = list(groups), range(len(groups))
+    groups, k = list(groups), range(len(groups) + 1)  # group 0 holds the rows of no other
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"),
                        F.coalesce(F.array_position(F.lit(groups), F.col("lang")), F.lit(0)).cast("int").alias("group"))
     ends = {(r["trains"], r["group"]): r["count"] for r in rows.groupBy("trains", "group").count().collect()}
     trained = F.col("group") >= 0
     words = stored(rows.mapInArrow(_word_counts, "word binary, group int, seen long").groupBy("word").agg(
         F.sum("seen").alias("seen"), F.sum(F.when(trained, F.col("seen")).otherwise(0)).alias("known"),
-        *[F.sum(F.when(F.col("group") == i + 1, F.col("seen")).otherwise(0)).alias(f"c_{i}") for i in k]), "words")
+        *[F.sum(F.when(F.col("group") == i, F.col("seen")).otherwise(0)).alias(f"c_{i}") for i in k]), "words")
     count = words.agg(F.sum("known").alias("known"), F.count_if(F.col("known") > 0).alias("kinds"),
                       *[F.sum(f"c_{i}").alias(f"n_{i}") for i in k], *[F.count_if(F.col(f"c_{i}") > 0).alias(f"v_{i}") for i in k]).first()
     train_docs = sum(n for (t, _), n in ends.items() if t)
@@ -166,7 +166,7 @@ def score_texts(docs: DataFrame, trains: Column, vocabulary: str, groups: Sequen
         return F.col(column) + F.coalesce(f"more_{column}", F.lit(0))
 
     end = (train_docs + 1) / (total + 2)
-    share = [(ends.get((True, i + 1), 0) + 1) / (train_docs + len(groups)) for i in k]
+    share = [(ends.get((True, i), 0) + 1) / (train_docs + len(k)) for i in k]
     by_group = [both(c) + float(np.log(p)) for c, p in zip(s, share)]
     top = F.greatest(*by_group) if len(by_group) > 1 else by_group[0]
     marginal = top + F.log(sum((F.exp(g - top) for g in by_group), F.lit(0.0)))
