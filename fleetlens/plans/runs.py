@@ -21,7 +21,7 @@ from fleetlens.operators import anomalies, capacity, jobs, maintenance, processe
 from fleetlens.plans import jobs as plan_jobs
 from fleetlens.plans import reports
 from fleetlens.sources import archive, captures
-from fleetlens.sources.archive import (ReportWindow, archive_window, default_window, job_window, new_workspace,
+from fleetlens.sources.archive import (ReportWindow, allocation_window, archive_window, default_window, job_window, new_workspace,
                                        read_table, scan_time_range as scan_range, table_exists, table_path)
 from fleetlens.sources.store import StoredTable
 from fleetlens.streaming import jobs as streams
@@ -217,7 +217,7 @@ def job_node_intervals(spark: SparkSession, base_dir: str, window: ReportWindow
 
 def jobs_at_bucket(spark: SparkSession, base_dir: str, window: ReportWindow | None = None,
                    open_since: datetime | None = None, width: int = 30) -> DataFrame:
-    w = window or job_window(spark, base_dir)
+    w = window or allocation_window(spark, base_dir)
     return timelines.jobs_at_bucket(resample_allocation(spark, base_dir, width),
                                     job_node_intervals(spark, base_dir, w, open_since), w.start, w.end)
 

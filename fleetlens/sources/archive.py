@@ -80,6 +80,18 @@ def job_window(spark: SparkSession, base_dir: str) -> ReportWindow:
     return _whole_days(hi and hi - timedelta(days=JOB_REPORT_DAYS - 1), hi)
 
 
+def allocation_window(spark: SparkSession, base_dir: str) -> ReportWindow:
+    """The period of a report on jobs by node bucket: that of ``job_window``,
+    extended to every day the node table has. Reads one column of it."""
+    w = job_window(spark, base_dir)
+    lo, hi = (read_table(spark, base_dir, "slurm_node_alloc")
+              .agg(F.min("snapshot_datetime"), F.max("snapshot_datetime")).first())
+    if lo is None:
+        return w
+    first, last = (datetime.combine(d, datetime.min.time()) for d in (w.start, w.end))
+    return _whole_days(min(lo, first), max(hi, last))
+
+
 def _whole_days(lo: datetime | None, hi: datetime | None) -> ReportWindow:
     if lo is None:
         lo = hi = datetime.combine(date.today(), datetime.min.time())

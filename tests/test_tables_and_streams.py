@@ -1,7 +1,7 @@
 """Stored tables, merges, streams, plans and model accuracy."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -158,6 +158,20 @@ def test_interval_lookup_is_an_equi_join(spark, sf):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_early_node_buckets_get_their_jobs(spark, sf, workdir):
+    def earlier(df, *times):
+        return df.withColumns({t: F.col(t) - F.expr("INTERVAL 40 DAYS") for t in times})
+
+    nodes = read_table(spark, sf, "slurm_node_alloc").withColumn("jobs", F.filter("jobs", lambda _: F.lit(False)))
+    jobs = read_table(spark, sf, "slurm_jobs")
+    nodes.union(earlier(nodes, "snapshot_datetime")).write.parquet(f"{workdir}/slurm_node_alloc.parquet")
+    old = earlier(jobs.filter("end_time is not null"), "submit_time", "start_time", "end_time")
+    jobs.union(old.withColumn("job_id", F.concat(F.lit("9"), "job_id").cast(jobs.schema["job_id"].dataType))).write.parquet(f"{workdir}/slurm_jobs.parquet")
+    filled = runs.jobs_at_bucket(spark, workdir).filter(F.size("jobs") > 0)
+    days = {r[0] for r in nodes.select(F.to_date("snapshot_datetime")).distinct().collect()}
+    assert {r[0] for r in filled.select(F.to_date("snapshot_datetime")).distinct().collect()} == days | {d - timedelta(days=40) for d in days}
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     outputs = []
