@@ -205,7 +205,8 @@ def whitened_embeddings(vectors: DataFrame, components: int = COMPONENTS) -> Dat
     explained = F.array(*[F.lit(float(e)) for e in model.values / np.trace(found.covariance)])
     distances = F.zip_with("x", F.array(*[F.lit(s).cast("long") for s in found.sums]), lambda x, s: x * found.n - s)
     deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
-    return (whitened(rows, model).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return (whitened(rows, model).withColumn("deviation", deviation)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
             .withColumns({"component": F.col("at") + 1, "n": F.lit(found.n).cast("long"), "explained": F.get(explained, "at"),
                           "identity_error": F.lit(float(error))})
             .select("vec_id", *_COLUMNS))
