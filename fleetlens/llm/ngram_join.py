@@ -33,7 +33,7 @@ PERCENT = 75
 #: The n-grams whose frequency decides the order; all others count as equally rare.
 FREQUENT = 100_000
 #: N-grams (8 bytes each) a task holds to count repeated ones.
-COUNTED = 3_000_000
+COUNTED = 1_000_000
 #: Rows of one prefix list that one task handles; longer lists are cut.
 LIST_ROWS = 20_000
 #: Texts on either side of a block of comparisons.
@@ -262,7 +262,7 @@ def _near(percent: int):
     return run
 
 
-def _met(bounds: np.ndarray, rows: np.ndarray, visitors: np.ndarray, pairs: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _met(bounds: np.ndarray, rows: np.ndarray, visitors: np.ndarray, pairs: int = 50_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each of ``rows`` with each of ``visitors`` of the same group, some ``pairs`` at a time."""
     first = np.searchsorted(visitors, bounds)
     group = np.searchsorted(bounds, rows, side="right") - 1
