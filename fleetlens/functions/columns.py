@@ -54,6 +54,27 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+def node_names(node_list: str | Column) -> Column:
+    """The nodes of a scheduler's node list as an array, without repeats.
+
+    Brackets abbreviate numbered names, whose numbers keep their leading zeros:
+    ``cn00[01,03-05],gn7`` names cn0001, cn0003, cn0004, cn0005 and gn7."""
+    def span(part: Column) -> Column:
+        low, high = (F.substring_index(part, "-", side) for side in (1, -1))
+        numbers = F.sequence(low.try_cast("long"), high.try_cast("long"))
+        padded = F.transform(numbers, lambda n: F.lpad(n.cast("string"), F.greatest(F.length(low), F.length(n.cast("string"))), "0"))
+        return F.coalesce(padded, F.array(part))
+
+    def names(entry: Column) -> Column:
+        inside, tail = (F.regexp_extract(entry, r"\[([^\]]*)\](.*)", group) for group in (1, 2))
+        numbered = F.transform(F.flatten(F.transform(F.split(inside, ","), span)),
+                               lambda n: F.concat(F.substring_index(entry, "[", 1), n, tail))
+        return F.when(inside != "", numbered).otherwise(F.array(entry))
+
+    entries = F.regexp_extract_all(col(node_list), F.lit(r"[^,\[]+(?:\[[^\]]*\][^,]*)?"), F.lit(0))
+    return F.array_distinct(F.flatten(F.transform(entries, lambda e: names(F.trim(e)))))
+
+
 # ---------------------------------------------------------------- time
 
 _EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"

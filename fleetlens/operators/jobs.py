@@ -107,6 +107,25 @@ def efficiency_report(memory: DataFrame, cpu: DataFrame) -> DataFrame:
                     "cpu_waste_pct", "wasted_core_hours", "cpu_coverage_pct"))
 
 
+def efficiency_trend(jobs: DataFrame) -> DataFrame:
+    """Per user and week (from Monday, by start time): how much of the memory requested
+    and of the core time reserved the finished jobs used, in percent.
+
+    Each percentage covers the jobs measured for it, and is NULL without any."""
+    week = F.date_trunc("week", "start_time").cast("date").alias("week")
+    mem = (F.col("max_rss_gb") > 0) & (F.col("req_mem_gb") > 0)
+    cpu = (F.col("total_cpu_seconds") > 0) & (F.col("alloc_cpus") > 0) & (F.col("elapsed_seconds") > 0)
+    reserved = (F.col("alloc_cpus").cast("long") * F.col("elapsed_seconds")).cast("decimal(20,0)")
+
+    def share(measured, used, of):
+        return round_exact(F.sum(F.when(measured, exact(used))) * 100 / F.sum(F.when(measured, of)), 1)
+
+    return (jobs.filter(F.col("start_time").isNotNull() & F.col("state").isin(*FINISHED_STATES)).groupBy("username", week)
+            .agg(F.count("*").alias("jobs"), F.count_if(mem).alias("mem_measured"),
+                 share(mem, "max_rss_gb", exact("req_mem_gb")).alias("mem_efficiency_pct"), F.count_if(cpu).alias("cpu_measured"),
+                 share(cpu, "total_cpu_seconds", reserved).alias("cpu_efficiency_pct")))
+
+
 def stale_open_jobs(jobs: DataFrame, cutoff: datetime, now: datetime) -> DataFrame:
     """Jobs with no end time that started before ``cutoff``: records that
     never closed and would otherwise count as running until ``now``."""

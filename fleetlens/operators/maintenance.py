@@ -12,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
-from fleetlens.functions.columns import ntz_literal
+from fleetlens.functions.columns import ntz_literal, round_even
 
 SUMMARY_KEY = ["host", "pid", "username", "comm"]
 # Columns of a job that change while it runs; the rest keep their first value.
@@ -32,6 +32,28 @@ def replace_time_range(old: DataFrame, fresh: DataFrame, start: datetime, end: d
     return old.filter(~inside).unionByName(fresh.filter(inside))
 
 
+def restore_memory_columns(processes: DataFrame) -> DataFrame:
+    """Samples whose RSS is 0 while their PSS isn't were stored with both exchanged:
+    puts the value back into ``rss``."""
+    exchanged = (F.col("rss") == 0) & (F.col("pss") > 0)
+    return processes.withColumns({"rss": F.when(exchanged, F.col("pss")).otherwise(F.col("rss")),
+                                  "pss": F.when(exchanged, F.lit(0).cast("long")).otherwise(F.col("pss"))})
+
+
+def mark_extra_samples(processes: DataFrame, seconds: int = 300) -> DataFrame:
+    """Adds ``extra``: whether a process has a better sample in the same interval of
+    ``seconds``, as it has where a second collector ran.
+
+    Samples with a measured PSS are better, then later ones; the remaining columns
+    make the order total, so the choice doesn't depend on how rows arrive. Samples
+    without host or process id can't be matched and are never extra."""
+    first = [F.col("pss") > 0, *map(F.col, ("snapshot_time_epoch", "cputimes", "pss", "rss"))]
+    rest = [F.col(c) for c in processes.columns if c not in ("snapshot_time_epoch", "cputimes", "pss", "rss")]
+    interval = F.floor(F.col("snapshot_time_epoch") / seconds)
+    best = F.row_number().over(Window.partitionBy("host", "pid", "username", "comm", interval).orderBy(*[c.desc_nulls_last() for c in first + rest]))
+    return processes.withColumn("extra", (best > 1) & F.col("host").isNotNull() & F.col("pid").isNotNull())
+
+
 def merge_process_summary(old: DataFrame, fresh: DataFrame, greatest_args: bool = False) -> DataFrame:
     """One row per key of either side (NULL keys match NULL keys): the
     greatest peaks, maxima, last sighting and sample count; the least first
@@ -55,6 +77,9 @@ def expire_process_summary(summary: DataFrame, now: datetime, days: int = 90) ->
 
 
 JOB_COLUMNS = schemas.column_names(schemas.SLURM_JOBS)
+# The stored job table: with the order keys that folds go by, and each job's block.
+JOB_STORE = (schemas.SLURM_JOBS + ", _first STRUCT<e: BIGINT, n: BIGINT>, _last STRUCT<e: BIGINT, n: BIGINT>, "
+             "_block BIGINT")
 
 
 # Job ids grow with submission time; ids per stored block of the job table.
@@ -94,6 +119,27 @@ def fold_jobs(ordered: DataFrame, progress: Sequence[str] = JOB_PROGRESS_COLUMNS
     return agg.select(*cols, "_first", "_last", job_block().alias("_block"))
 
 
+def peak_rows(peaks: DataFrame) -> DataFrame:
+    """Step peaks of captures (snapshot_time_epoch, job_id, max_rss_gb) as rows of the
+    job table that say nothing else about their job (``_first`` is NULL)."""
+    known = {"job_id": F.col("job_id"), "max_rss_gb": round_even("max_rss_gb", 2),
+             "_last": F.struct(F.col("snapshot_time_epoch").alias("e"), F.lit(-1).cast("bigint").alias("n")), "_block": job_block()}
+    return peaks.select(*[known.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in schemas.columns(JOB_STORE)])
+
+
+def fold_jobs_and_peaks(rows: DataFrame) -> DataFrame:
+    """``fold_jobs`` for captures that may arrive in pieces: a job's peak memory is the
+    greatest of all step rows of its latest capture, even of those that came in
+    earlier or later than the job's own row. Peaks of captures whose own row is still
+    to come are kept as rows of their own (see ``peak_rows``)."""
+    jobs = fold_jobs(rows.filter("_first is not null"))
+    peaks = (rows.groupBy("job_id", F.col("_last.e").alias("snapshot_time_epoch")).agg(F.max("max_rss_gb").alias("max_rss_gb"))
+             .join(jobs.select("job_id", F.col("_last.e").alias("seen")), "job_id", "left"))
+    mine = peaks.filter("snapshot_time_epoch = seen").select("job_id", F.col("max_rss_gb").alias("peak"))
+    return (jobs.join(mine, "job_id", "left").withColumn("max_rss_gb", F.greatest("max_rss_gb", "peak")).drop("peak")
+            .unionByName(peak_rows(peaks.filter("seen is null or snapshot_time_epoch > seen"))))
+
+
 def upsert_jobs(old: DataFrame, fresh: DataFrame, progress: Sequence[str] = JOB_PROGRESS_COLUMNS) -> DataFrame:
     """Fold parsed accounting rows (with ``snapshot_time_epoch`` and
     ``line_no``) into the job table: a new job takes its earliest row; every

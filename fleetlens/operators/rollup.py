@@ -4,9 +4,8 @@ Write side: ``filter_service_accounts`` -> ``cpu_rate`` -> ``load_rollup``.
 Read side: ``effective_memory`` -> ``cap_memory`` -> ``resample_load``.
 
 Partitioning: the rate needs each process id's samples in time order, so it
-shuffles on (host, pid, day) and carries the previous day's last sample in
--- never on host alone, as a fleet has few hosts and one host can carry a
-large share of rows. The rollup is a plain grouped sum with map-side partial
+shuffles on (host, pid) -- never on host alone, as a fleet has few hosts and
+one host can carry a large share of rows. The rollup is a plain grouped sum with map-side partial
 aggregation.
 """
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import as_double, exact, floor_minutes, ntz_literal, round_exact
-from fleetlens.operators.series import with_day, with_previous
+from fleetlens.operators.series import with_previous
 from fleetlens.sources.archive import scan_time_range
 
 # Accounts excluded from usage by default: system and scheduler daemons.
@@ -49,11 +48,9 @@ def cpu_rate(processes: DataFrame) -> DataFrame:
     counter increase over the epoch increase. First samples, idle samples,
     counter drops (pid reuse) and zero intervals give no positive rate and are
     dropped together with their memory; so are implausible rates. Adds
-    ``cpu_norm``. The previous sample is found per (host, pid, day) with the
-    day's first row taking the last sample of the key's previous day, so a
-    long-lived or busy process id never has to fit in one task."""
+    ``cpu_norm``."""
     cols = processes.columns
-    rows = with_day(processes.filter(F.col("host").isNotNull() & F.col("pid").isNotNull()))
+    rows = processes.filter(F.col("host").isNotNull() & F.col("pid").isNotNull())
     rows = with_previous(rows, ["host", "pid"], ["snapshot_time_epoch", "cputimes"],
                          ["snapshot_time_epoch", "cputimes"])
     prev_epoch, prev_cpu = F.col("prev_snapshot_time_epoch"), F.col("prev_cputimes")

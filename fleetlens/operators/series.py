@@ -1,13 +1,4 @@
-"""Per-key time-series windows that never sort a key's whole history in one
-task.
-
-A process id can be sampled for years, and one key may hold a large share
-of all rows. The windows here therefore partition by (key, day of the
-epoch) and bring in what crosses a day boundary -- the previous sample, or
-a running count -- from a series with one row per (key, day), whose length
-is bounded by the number of days. Raw rows are shuffled once; the day-level
-series is small.
-"""
+"""Windows over the time series of a key: previous samples, runs and the first rows."""
 
 from __future__ import annotations
 
@@ -28,26 +19,18 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
     """Adds ``prev_<v>`` for each of ``values``: the value on the previous row
     of the same key in ``order`` (NULL on a key's first row).
 
-    ``df`` must carry ``_day`` (see ``with_day``) and ``order`` must sort
-    within a day like across days (epoch first)."""
-    part = [*keys, DAY]
-    w = Window.partitionBy(*part).orderBy(*order)
-    out = df
-    for v in values:
-        out = out.withColumn(prefix + v, F.lag(v).over(w))
-    # Aggregated from the windowed rows, which are already partitioned by
-    # (key, day): no second scan and no extra shuffle of raw rows.
-    last = (out.groupBy(*part)
-            .agg(F.max(F.struct(*[F.col(c) for c in order], *[F.col(v).alias(f"_v_{v}") for v in values]))
-                 .alias("_last")))
-    carry = (last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(DAY)))
-             .select(*part, "_carry"))
-    first_in_day = F.row_number().over(w) == 1
-    out = out.withColumn("_first", first_in_day).join(carry, part, "left")
-    for v in values:
-        out = out.withColumn(prefix + v, F.when(F.col("_first"), F.col(f"_carry._v_{v}"))
-                             .otherwise(F.col(prefix + v)))
-    return out.drop("_first", "_carry")
+    One shuffle on ``keys``. Meant for keys with one row per sweep, such as a
+    process id on a host: about 100,000 rows in a year."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumns({prefix + v: F.lag(v).over(w) for v in values})
+
+
+def top_rows(df: DataFrame, keys: list[str], order: list, k: int) -> DataFrame:
+    """The first ``k`` rows of each key in ``order``, numbered from 1 as ``_nth``.
+
+    Spark keeps the first ``k`` of each task's rows before it shuffles them, so a
+    key with very many rows moves few."""
+    return df.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).filter(F.col("_nth") <= k)
 
 
 def segmented(df: DataFrame, keys: list[str], order: list[str], counter: str) -> DataFrame:

@@ -9,11 +9,12 @@ then rank with a distributed ``orderBy().limit()``, so the load is read once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import as_double, exact, round_exact
+from fleetlens.functions.columns import as_double, exact, round_exact, safe_div
 from fleetlens.operators.rollup import BUCKET_MINUTES, CAP_MEMORY_SQL, LOAD_ROLLUP_SQL, resample_load_sql
+from fleetlens.operators.series import top_rows
 
 METRICS = ("cpu", "mem")
 
@@ -223,6 +224,48 @@ def user_activity_sessions(load: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .drop("session"))
 
 
+def _hours(total) -> Column:
+    """Hours from a sum over 5-minute rows."""
+    return as_double(total) * (BUCKET_MINUTES / 60)
+
+
+USAGE_TOTALS = "section STRING, name STRING, core_hours DOUBLE, gb_hours DOUBLE"
+
+
+def usage_totals(capped: DataFrame) -> DataFrame:
+    """Core-hours and memory GB-hours by host, by user and by program: one row per
+    section ('host', 'user', 'program') and name.
+
+    All three come from one pass with grouping sets, so every section has the same
+    total. Memory of unlisted hosts counts as 0."""
+    sections = {"host": "host", "user": "username", "program": "comm"}
+    totals = capped.groupingSets([[F.col(c)] for c in sections.values()], *sections.values()).agg(
+        F.sum(exact("cpu_norm")).alias("cpu"), F.sum(exact(F.coalesce("mem", F.lit(0.0)))).alias("mem"),
+        *[F.grouping(c).alias(f"no_{c}") for c in sections.values()])
+    section, name = (F.coalesce(*[F.when(F.col(f"no_{c}") == 0, v) for c, v in pairs]) for pairs in (
+        [(c, F.lit(s)) for s, c in sections.items()], [(c, F.col(c)) for c in sections.values()]))
+    return totals.select(section.alias("section"), name.alias("name"), _hours("cpu").alias("core_hours"), _hours("mem").alias("gb_hours"))
+
+
+def user_monthly_statement(capped: DataFrame, programs: int = 10) -> DataFrame:
+    """Per local month and user: core-hours and memory GB-hours, their shares of all use
+    in the month (NULL without any), and the commands with the most core-hours.
+
+    The load is summed once per (month, user, command); totals and shares come from
+    that far smaller table. Memory of unlisted hosts counts as 0."""
+    month = F.trunc("snapshot_datetime", "month").alias("month")
+    used = capped.groupBy(month, "username", "comm").agg(
+        F.sum(exact("cpu_norm")).alias("cpu"), F.sum(exact(F.coalesce("mem", F.lit(0.0)))).alias("mem"))
+    users = used.groupBy("month", "username").agg(F.sum("cpu").alias("cpu"), F.sum("mem").alias("mem"))
+    everyone = users.groupBy("month").agg(F.sum("cpu").alias("all_cpu"), F.sum("mem").alias("all_mem"))
+    top = (top_rows(used, ["month", "username"], [F.desc("cpu"), "comm"], programs).groupBy("month", "username")
+           .agg(F.array_sort(F.collect_list(F.struct("_nth", "comm", _hours("cpu").alias("core_hours")))).alias("top")))
+    return (users.join(everyone, "month").join(top, ["month", "username"])
+            .select("month", "username", _hours("cpu").alias("core_hours"), _hours("mem").alias("gb_hours"),
+                    (100 * safe_div(F.col("cpu"), F.col("all_cpu"))).alias("cpu_share_pct"),
+                    (100 * safe_div(F.col("mem"), F.col("all_mem"))).alias("mem_share_pct"),
+                    F.transform("top", lambda t: F.struct(t["comm"].alias("comm"), t["core_hours"].alias("core_hours"))).alias("top_programs")))
+
 
 # Independent statements in DuckDB SQL over views named after the tables;
 # the tests compare the Spark jobs with them.

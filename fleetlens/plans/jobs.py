@@ -8,6 +8,7 @@ visible once the manifest naming them is written, and merges are idempotent.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.columns import ntz_literal
-from fleetlens.operators import capacity, maintenance, rollup
+from fleetlens.operators import alerts, capacity, maintenance, rollup, usage
 from fleetlens.sources import captures as cap
+from fleetlens.sources.archive import scan_time_range
 from fleetlens.sources.store import StoredTable
 
 PROCESS_COLUMNS = schemas.column_names(schemas.PROCESSES)
@@ -47,9 +49,13 @@ def _append_stats(fresh: DataFrame, stats: StoredTable) -> None:
 
 def append_snapshots(batch: DataFrame, history: StoredTable, tag: str | None = None) -> bool:
     """Append sampled rows to a history partitioned by local day, without
-    deduplication; existing days' files are untouched. With ``tag`` a second
-    append of the same batch is skipped."""
-    return history.append(batch, tag=tag)
+    deduplication. With ``tag`` a second append of the same batch is skipped.
+
+    Existing files are untouched, but for past days that many appends have spread
+    over as many folders: these are merged."""
+    added = history.append(batch, tag=tag)
+    history.merge_folders()
+    return added
 
 
 def replace_load_range(fresh: DataFrame, load_table: StoredTable, start: datetime, end: datetime) -> DataFrame:
@@ -87,10 +93,10 @@ def ingest_gpu_captures(captures: DataFrame, history: StoredTable, stats: Stored
 
 
 def last_samples(processes: DataFrame) -> DataFrame:
-    """The last sample of every (host, pid) and local day: about a hundredth of
-    the samples, and all that rates on later days need of a day."""
+    """The last sample of every (host, pid) and local day, service accounts aside:
+    about a hundredth of the samples, and all that rates on later days need of a day."""
     day = F.to_date("snapshot_datetime").alias("_day")
-    return (processes.groupBy("host", "pid", day)
+    return (rollup.filter_service_accounts(processes).groupBy("host", "pid", day)
             .agg(F.max_by(F.struct(*processes.columns), F.struct("snapshot_time_epoch", "cputimes")).alias("r"))
             .select("r.*"))
 
@@ -140,6 +146,95 @@ def rebuild_load(processes: DataFrame, load_table: StoredTable, start: datetime,
     load_table.replace_days(content, days, tag=tag)
 
 
+def last_sample_table(history: StoredTable) -> StoredTable:
+    """Where a process history keeps its ``last_samples``."""
+    return StoredTable(history.spark, f"{history.root}/last_samples", schemas.PROCESSES, by_day="snapshot_datetime")
+
+
+def add_samples(batch: DataFrame, history: StoredTable, load_table: StoredTable, last: StoredTable | None = None,
+                tag: str | None = None) -> list[date]:
+    """Store new process samples and bring the load table up to date, whatever days the
+    samples are from. Returns the days whose load may have changed.
+
+    Besides its own bucket, a sample changes the rate of its successor. That one is
+    on the same day, or the first of its process id on a later day; ``last`` (a
+    maintained table of ``last_samples``) tells which. So only the batch's days, and
+    those few later ones, are read from the history and computed anew, with
+    predecessors from ``last``. Run again under the same ``tag``, nothing changes."""
+    last = last or last_sample_table(history)
+    append_snapshots(batch, history, tag)
+    local_day = F.to_date("snapshot_datetime").alias("day")
+    keys = batch.select("host", "pid", local_day).filter("day is not null").distinct()
+    own = {r[0] for r in keys.select("day").distinct().collect()}
+    if not own:
+        return []
+    missing = {date.fromisoformat(d) for d in set(history.days()) - set(last.days()) if d[:1].isdigit()}
+    last.replace_days(last_samples(history.read(sorted(own | missing))), sorted(own | missing))
+    later = [d for d in last.days() if d > min(own).isoformat()]
+    after = (last.read(later).select("host", "pid", local_day.alias("later")).join(keys, ["host", "pid"]).filter("later > day")
+             .groupBy("host", "pid", "day").agg(F.min("later").alias("later")).select("later").distinct())
+    days = sorted(own | ({r[0] for r in after.collect()} if later else set()))
+    if tag is None or not load_table.applied(tag):
+        earlier = [d for d in last.days() if d < days[-1].isoformat() and date.fromisoformat(d) not in days]
+        fresh = rollup.load_from_processes(history.read(days).unionByName(last.read(earlier)))
+        load_table.replace_days(fresh.filter(F.to_date("snapshot_datetime").isin(days)).select(*LOAD_COLUMNS), days, tag=tag)
+    return days
+
+
+def update_alerts(hosts: DataFrame, load_table: StoredTable, alerts_table: StoredTable, changes: StoredTable, days: list[date],
+                  tag: str | None = None) -> None:
+    """Bring the capacity alerts of some days in line with the load table.
+
+    What changed is first appended to ``changes``, once per ``tag``, for those who
+    act on alerts: each raised, corrected or withdrawn one appears there once."""
+    if not days or (tag is not None and alerts_table.applied(tag)):
+        return
+    fresh = alerts.capacity_alerts(rollup.capped_load(load_table.read(days), hosts), hosts).persist()
+    changes.append(alerts.alert_changes(alerts_table.read(days), fresh), tag=tag)
+    alerts_table.replace_days(fresh, days, tag=tag)
+    fresh.unpersist()
+
+
+def publish_usage_report(processes: DataFrame, hosts: DataFrame, load_table: StoredTable, report: StoredTable, now: datetime,
+                         start: date, end: date, last: DataFrame | None = None) -> DataFrame:
+    """Scheduled report: refresh the stored load table, then publish usage by host, user
+    and program from ``start`` to ``end`` (both inclusive) in place of the last report.
+
+    Only the refresh reads process samples; readers see the old report until the new
+    one is complete."""
+    refresh_load_summary(processes, load_table, now, last)
+    load = scan_time_range(load_table.read(_days(start, end + timedelta(days=1))), start, end)
+    report.replace(usage.usage_totals(rollup.capped_load(load, hosts)))
+    return report.read()
+
+
+REPAIRED_OUT = schemas.PROCESSES + ", repair INT"
+
+
+def repair_process_history(history: StoredTable, removed: StoredTable) -> DataFrame:
+    """Repair job: put exchanged memory columns right and take the extra samples of a
+    second collector out of the history, into ``removed`` (``REPAIRED_OUT``, by repair).
+
+    The rows are marked once and stored; then the extra ones are kept aside, and a
+    single commit replaces the days that change. A job that stops before it leaves the
+    old history in place, and its number and removed rows to the next one. Run again,
+    it finds nothing to do."""
+    number = history.last_applied("repair") + 1
+    old = history.read()
+    marked = maintenance.mark_extra_samples(
+        maintenance.restore_memory_columns(old.withColumn("was_rss", F.col("rss")))
+        .withColumn("restored", F.col("rss") != F.col("was_rss")).drop("was_rss"))
+    stage = StoredTable(history.spark, f"{history.root}/repairs/{number}-{uuid.uuid4().hex}", schemas.PROCESSES + ", restored BOOLEAN, extra BOOLEAN",
+                        by_day="snapshot_datetime")
+    stage.replace(marked)
+    changed = [r[0] for r in stage.read().filter("restored or extra").select(F.to_date("snapshot_datetime")).distinct().collect()]
+    if changed:
+        rows = stage.read(changed)
+        removed.replace_days(rows.filter("extra").select(*PROCESS_COLUMNS, F.lit(number).alias("repair")), [number])
+        history.replace_days(rows.filter("not extra").select(*PROCESS_COLUMNS), changed, tag=f"repair#{number}")
+    return history.read()
+
+
 def refresh_load_summary(processes: DataFrame, load_table: StoredTable, now: datetime,
                          last: DataFrame | None = None) -> DataFrame:
     """Periodic rollup: recompute the trailing day (from ``now`` - 1 day,
@@ -160,6 +255,32 @@ def backfill_load_summary(processes: DataFrame, load_table: StoredTable, start:
     return load_table.read()
 
 
+PARTS = 64
+
+
+def summary_table(spark, root: str) -> StoredTable:
+    """A per-process summary in parts by a hash of the key, each rewritten on its own."""
+    return StoredTable(spark, root, f"part INT, {schemas.PROCESS_SUMMARY}", by_key="part")
+
+
+def fold_summary(fresh: DataFrame, table: StoredTable, now: datetime, retention_days: int = 90, parts: int = PARTS,
+                 tag: str | None = None) -> None:
+    """Merge summarized samples into a ``summary_table`` and drop rows unseen for
+    ``retention_days``, rewriting only the parts that either touches.
+
+    The number of parts must stay the same for a table. Expired rows are found by the
+    files' statistics of one column."""
+    if tag is not None and table.applied(tag):
+        return
+    part = F.pmod(F.xxhash64(*maintenance.SUMMARY_KEY), F.lit(parts)).cast("int").alias("part")
+    fresh = fresh.persist()
+    expired = table.read().filter(F.col("last_seen") < ntz_literal(now - timedelta(days=retention_days))).select("part")
+    touched = [r[0] for r in fresh.select(part).union(expired).distinct().collect()]
+    merged = maintenance.merge_process_summary(table.read(touched).drop("part"), fresh, greatest_args=True)
+    table.replace_days(maintenance.expire_process_summary(merged, now, retention_days).select(part, "*"), touched, tag=tag)
+    fresh.unpersist()
+
+
 def refresh_process_summary(processes: DataFrame, summary_table: StoredTable, now: datetime,
                             retention_days: int = 90) -> DataFrame:
     """Summarize the trailing day, merge into the stored summary and expire
@@ -170,32 +291,33 @@ def refresh_process_summary(processes: DataFrame, summary_table: StoredTable, no
     return summary_table.read()
 
 
-JOB_STORE = (schemas.SLURM_JOBS + ", _first STRUCT<e: BIGINT, n: BIGINT>, _last STRUCT<e: BIGINT, n: BIGINT>, "
-             "_block BIGINT")
-
-
 def job_table(spark, root: str, initial: DataFrame | None = None) -> StoredTable:
     """The job table with its fold keys, partitioned by job-id block; seeded
     from ``initial`` (stored rows sort before every capture) when empty."""
-    table = StoredTable(spark, root, JOB_STORE, by_key="_block")
+    table = StoredTable(spark, root, maintenance.JOB_STORE, by_key="_block")
     if initial is not None and not table.manifest()["parts"]:
         table.replace(maintenance.with_job_order(initial), tag="initial")
     return table
 
 
+def current_jobs(table: StoredTable) -> DataFrame:
+    return table.read().filter("_first is not null").select(*maintenance.JOB_COLUMNS)
+
+
 def collect_job_accounting(captures: DataFrame, table: StoredTable, tag: str | None = None) -> DataFrame:
     """Hourly job: parse accounting captures (with step peak memory) and
-    fold them into the job table; replaying captures changes nothing. Only
-    the id blocks the captures touch are read and rewritten (their list is
-    a handful of numbers)."""
+    fold them into the job table; replaying captures changes nothing, and a
+    capture may come in pieces, in any order. Only the id blocks the captures
+    touch are read and rewritten (their list is a handful of numbers)."""
     if tag is not None and table.applied(tag):
-        return table.read().select(*maintenance.JOB_COLUMNS)
-    fresh = maintenance.with_job_order(cap.accounting_rows(captures), "snapshot_time_epoch", "line_no").persist()
+        return current_jobs(table)
+    rows = maintenance.with_job_order(cap.accounting_rows(captures), "snapshot_time_epoch", "line_no")
+    fresh = rows.unionByName(maintenance.peak_rows(cap.job_step_peak_memory(captures))).persist()
     blocks = [r[0] for r in fresh.select("_block").distinct().collect()]
-    merged = maintenance.fold_jobs(table.read(blocks).unionByName(fresh))
+    merged = maintenance.fold_jobs_and_peaks(table.read(blocks).unionByName(fresh))
     table.replace_days(merged, blocks, tag=tag)
     fresh.unpersist()
-    return table.read().select(*maintenance.JOB_COLUMNS)
+    return current_jobs(table)
 
 
 NODE_STORE = schemas.SLURM_NODE_ALLOC + ", snapshot_time_epoch BIGINT"

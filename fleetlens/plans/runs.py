@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.columns import ntz_literal
-from fleetlens.operators import anomalies, capacity, jobs, maintenance, processes, rollup, timelines, usage
+from fleetlens.operators import alerts, anomalies, blind_spots, capacity, jobs, maintenance, processes, rollup, timelines, usage
 from fleetlens.plans import jobs as plan_jobs
 from fleetlens.plans import reports
 from fleetlens.sources import archive, captures
@@ -536,20 +536,38 @@ def stream_load_rollup(spark: SparkSession, base_dir: str, root: str | None = No
 
 def stream_process_summary(spark: SparkSession, base_dir: str, root: str | None = None,
                            now: datetime | None = None) -> DataFrame:
+    return process_summary_by_part(spark, base_dir, root, now).drop("part")
+
+
+def process_summary_by_part(spark: SparkSession, base_dir: str, root: str | None = None,
+                            now: datetime | None = None) -> DataFrame:
+    """The streamed per-process summary with the part that holds each row."""
     now = now or archive_window(spark, base_dir).now
     root = root or new_workspace(spark, "stream_process_summary")
-    table = StoredTable(spark, f"{root}/process_summary", schemas.PROCESS_SUMMARY)
+    table = plan_jobs.summary_table(spark, f"{root}/process_summary")
     src = streams.read_stream(spark, table_path(base_dir, "processes"), schemas.PROCESSES)
     streams.run_to_end(streams.stream_process_summary(src, table, f"{root}/_checkpoint", now))
     return table.read()
 
 
+def stream_capacity_alerts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Alerts on hosts near their capacity, kept current by a stream of samples."""
+    root = root or new_workspace(spark, "stream_capacity_alerts")
+    history, load_table, found, changes = (
+        StoredTable(spark, f"{root}/{name}", ddl, by_day="snapshot_datetime")
+        for name, ddl in (("processes", schemas.PROCESSES), ("load_summary", schemas.LOAD_SUMMARY), ("alerts", alerts.ALERTS),
+                          ("alert_changes", alerts.CHANGES)))
+    src = streams.read_stream(spark, table_path(base_dir, "processes"), schemas.PROCESSES)
+    streams.run_to_end(streams.stream_capacity_alerts(src, _hosts(spark, base_dir), history, load_table, found, changes, f"{root}/_checkpoint"))
+    return found.read()
+
+
 def stream_jobs(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     root = root or new_workspace(spark, "stream_jobs")
     table = plan_jobs.job_table(spark, f"{root}/slurm_jobs", _jobs(spark, base_dir))
     src = streams.read_stream(spark, table_path(base_dir, "captures"), schemas.CAPTURES)
     streams.run_to_end(streams.stream_jobs(src, table, f"{root}/_checkpoint"))
-    return table.read().select(*maintenance.JOB_COLUMNS)
+    return plan_jobs.current_jobs(table)
 
 
 def stream_capacity(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -561,6 +579,42 @@ def stream_capacity(spark: SparkSession, base_dir: str, root: str | None = None)
     return history.read().select(*maintenance.NODE_COLUMNS)
 
 
+# ------------------------------------------------------------ oversight
+
+def monitoring_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blind_spots.monitoring_gaps(_processes(spark, base_dir), _hosts(spark, base_dir))
+
+
+def idle_memory_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blind_spots.idle_memory_hours(_processes(spark, base_dir))
+
+
+def off_scheduler_usage(spark: SparkSession, base_dir: str, open_since: datetime | None = None) -> DataFrame:
+    """Jobs still open that started over a week before the archive count as never closed."""
+    open_since = open_since or stale_cutoff(archive_window(spark, base_dir))
+    return blind_spots.off_scheduler_usage(load(spark, base_dir), _jobs(spark, base_dir), _nodes(spark, base_dir), open_since)
+
+
+def gpu_idle_holders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blind_spots.gpu_idle_holders(*[read_table(spark, base_dir, t) for t in ("gpu_stats", "gpu_process_samples")])
+
+
+def user_monthly_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return usage.user_monthly_statement(capped(spark, base_dir))
+
+
+def efficiency_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.efficiency_trend(_jobs(spark, base_dir))
+
+
+def repair_process_history(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """A copy of the process samples as a stored history, after its repair."""
+    root = root or new_workspace(spark, "repair_process_history")
+    history = StoredTable(spark, f"{root}/processes", schemas.PROCESSES, by_day="snapshot_datetime")
+    history.append(_processes(spark, base_dir), tag="initial")
+    return plan_jobs.repair_process_history(history, StoredTable(spark, f"{root}/removed", plan_jobs.REPAIRED_OUT, by_key="repair"))
+
+
 # ------------------------------------------------------------ added reports
 
 def queue_wait_report(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:

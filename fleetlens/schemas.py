@@ -27,6 +27,10 @@ SLURM_NODE_ALLOC = (
     f"alloc_mem_gb DOUBLE, total_mem_gb DOUBLE, state STRING, boot_time TIMESTAMP_NTZ, "
     f"jobs ARRAY<{JOB_STRUCT}>"
 )
+GPU_PROCESS_SAMPLES = (
+    "host STRING, gpu_index INT, pid BIGINT, username STRING, process_name STRING, "
+    "memory_mb BIGINT, snapshot_time_epoch BIGINT, snapshot_datetime TIMESTAMP_NTZ"
+)
 HOSTS = "host STRING, cpu_limit INT, mem_limit DOUBLE, has_gpu BOOLEAN"
 CAPTURES = (
     "host STRING, command STRING, snapshot_time_epoch BIGINT, line_no INT, line STRING"
@@ -45,6 +49,7 @@ PROCESS_SUMMARY = (
 TABLES = {
     "processes": PROCESSES,
     "gpu_stats": GPU_STATS,
+    "gpu_process_samples": GPU_PROCESS_SAMPLES,
     "slurm_jobs": SLURM_JOBS,
     "slurm_node_alloc": SLURM_NODE_ALLOC,
     "hosts": HOSTS,
@@ -54,17 +59,22 @@ TABLES = {
 }
 
 
-def column_names(ddl: str) -> list[str]:
-    """Top-level column names of a DDL schema string."""
-    names, depth, token = [], 0, ""
+def columns(ddl: str) -> list[tuple[str, str]]:
+    """Top-level column names of a DDL schema string, with their types."""
+    found, depth, token = [], 0, ""
     for ch in ddl + ",":
         if ch in "<(":
             depth += 1
         elif ch in ">)":
             depth -= 1
         if ch == "," and depth == 0:
-            names.append(token.strip().split()[0])
+            name, kind = token.strip().split(None, 1)
+            found.append((name, kind))
             token = ""
         else:
             token += ch
-    return names
+    return found
+
+
+def column_names(ddl: str) -> list[str]:
+    return [name for name, _ in columns(ddl)]

@@ -132,14 +132,12 @@ def conform_schema(frames: list[DataFrame], table: str) -> DataFrame:
     ``boot_time``, ``jobs``), others with NULL; a missing ``peak_mem`` is the
     greater of the stored peaks; and present columns are cast to
     the declared type. Repeated rows stay."""
-    ddl = schemas.TABLES[table]
-    names = schemas.column_names(ddl)
-    types = dict(zip(names, _ddl_types(ddl)))
+    types = dict(schemas.columns(schemas.TABLES[table]))
     out = None
     for df in frames:
         have = set(df.columns)
         cols = []
-        for name in names:
+        for name in types:
             if name == "peak_mem" and name not in have:
                 peak = F.greatest("peak_rss", "peak_pss") if "peak_pss" in have else F.col("peak_rss")
                 cols.append(peak.cast(types[name]).alias(name))
@@ -153,21 +151,6 @@ def conform_schema(frames: list[DataFrame], table: str) -> DataFrame:
     return out
 
 
-def _ddl_types(ddl: str) -> list[str]:
-    types, depth, token = [], 0, ""
-    for ch in ddl + ",":
-        if ch in "<(":
-            depth += 1
-        elif ch in ">)":
-            depth -= 1
-        if ch == "," and depth == 0:
-            types.append(token.strip().split(None, 1)[1])
-            token = ""
-        else:
-            token += ch
-    return types
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 

@@ -2,7 +2,7 @@
 
 A table lives under one root folder::
 
-    root/data/<version>/[day=YYYY-MM-DD/ | part=KEY/]part-*.parquet   immutable data
+    root/data/<version>/[day=YYYY-MM-DD/ | key=KEY/]part-*.parquet   immutable data
     root/_manifest/<seq>.json                                        which data is current
 
 Every write puts new files in a fresh ``data/<version>`` folder and then
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 WHOLE = "*"
 DAY = "day"
-PART = "part"
+KEY = "key"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -121,6 +121,10 @@ class StoredTable:
         already part of the table."""
         return _applied(self.manifest(), tag)
 
+    def last_applied(self, name: str) -> int:
+        """The number of the last write tagged ``name#number``, or 0."""
+        return self.manifest()["applied"].get(name, 0)
+
     # -------------------------------------------------------- read
     def read(self, days: list | None = None) -> DataFrame:
         """The current table, or only the given partitions (dates of a
@@ -144,7 +148,7 @@ class StoredTable:
         version = f"data/{uuid.uuid4().hex}"
         target = f"{self.root}/{version}"
         if self.partitioned:
-            name = DAY if self.by_day else PART
+            name = DAY if self.by_day else KEY
             value = F.to_date(F.col(self.by_day)) if self.by_day else F.col(self.by_key)
             (df.withColumn(name, value.cast("string"))
              .hint("rebalance", name).write.mode("errorifexists").partitionBy(name).parquet(target))
@@ -168,6 +172,18 @@ class StoredTable:
         self._commit(dict(current, parts=parts, applied=_with_tag(current, tag)))
         return True
 
+    def merge_folders(self, folders: int = 10) -> list[str]:
+        """Rewrite as one folder each partition that appends have spread over
+        ``folders`` or more, but for the greatest, which still grows. Returns them.
+
+        Keeps the number of paths a reader lists near the number of days, however
+        often rows are appended."""
+        parts = self.manifest()["parts"]
+        spread = [k for k, paths in parts.items() if len(paths) >= folders and k != max(parts)]
+        if spread:
+            self.replace_days(self.read(spread), spread)
+        return spread
+
     def replace_days(self, df: DataFrame, days: list, tag: str | None = None) -> None:
         """Make ``df`` the whole content of the given partitions (``days``:
         dates, or key values); a listed partition without rows in ``df``

@@ -72,7 +72,7 @@ def test_streams_read_folder_tables_and_survive_a_new_checkpoint(spark, sf, work
     procs.filter(~cut).repartition(2).write.parquet(f"{workdir}/b")
     history, load, last = (StoredTable(spark, f"{workdir}/{n}", ddl, by_day="snapshot_datetime") for n, ddl in
                            (("h", schemas.PROCESSES), ("l", schemas.LOAD_SUMMARY), ("s", schemas.PROCESSES)))
-    summary = StoredTable(spark, f"{workdir}/p", schemas.PROCESS_SUMMARY)
+    summary = plan_jobs.summary_table(spark, f"{workdir}/p")
     for part in "ab":  # each with a checkpoint of its own
         stream = streams.read_stream(spark, f"{workdir}/{part}", schemas.PROCESSES)
         streams.run_to_end(streams.stream_load_rollup(stream, history, load, f"{workdir}/ck-{part}", last))
@@ -81,7 +81,7 @@ def test_streams_read_folder_tables_and_survive_a_new_checkpoint(spark, sf, work
     kept = history.read()
     assert 0.9 * procs.count() < kept.count() <= procs.count()  # rows over a day late are left to a backfill
     assert same_rows(rows_of(load.read()), rows_of(rollup.load_from_processes(kept)))
-    assert same_rows(rows_of(summary.read().drop("snapshot_count")), rows_of(rollup.process_summary(procs).drop("snapshot_count")))
+    assert same_rows(rows_of(summary.read().drop("part", "snapshot_count")), rows_of(rollup.process_summary(procs).drop("snapshot_count")))
 
 
 def test_late_sample_in_the_repeated_hour_mends_its_successor(spark, workdir):
