@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetlens.llm.components import components
-from fleetlens.llm.tables import read, stored, text_or_empty, whole_groups
+from fleetlens.llm.tables import frugal, read, stored, text_or_empty, whole_groups
 from fleetlens.llm.words import SHINGLE_WORDS, mix, shingle_sets
 
 #: Similarity from which two texts are linked, in hundredths.
@@ -98,6 +98,7 @@ def _profiles(size: int):
     """Per text its set's size, signature and parity bitmap; and, per task, how
     many different sets hold each n-gram that several hold."""
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signs, held, size_held = set(), [], 0
         for batch in batches:
@@ -161,6 +162,7 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray, seen: np.ndarray):
     Within a task, equal sets are listed once. A frequent n-gram's list is dealt
     over parts of about LIST_ROWS rows."""
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signs, out, rows = set(), [], 0
         for batch in batches:
@@ -236,6 +238,7 @@ def _across(entries: DataFrame, briefs: DataFrame, percent: int) -> DataFrame:
 def _near(percent: int):
     """The pairs of each block that pass the length, positional and suffix filters."""
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, ["gram", "x", "y"]):
             x, y, row, doc, n, place, component = (
@@ -310,6 +313,7 @@ def _suffix_filter(percent: int):
             bits = bits[:half] ^ bits[half:]
         return bits
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cols = {c: batch.column(c) for c in ("parity_a", "parity_b")}
@@ -326,6 +330,7 @@ def _suffix_filter(percent: int):
 
 
 def _sets(size: int, *keys: str):
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 256):

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from fleetlens.llm.tables import read, stored, text_or_empty
+from fleetlens.llm.tables import frugal, read, stored, text_or_empty
 from fleetlens.llm.words import slices, split_words
 
 SEQUENCE_TOKENS = 2048
@@ -250,6 +250,7 @@ def word_ids(vocabulary: str) -> WordIds:
 
 
 def _tokenized(vocabulary: str, end_id: int, slot_tokens: int):
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, slots = word_ids(vocabulary), _Slots(slot_tokens, TaskContext.get().partitionId())
         for batch in batches:
@@ -275,6 +276,7 @@ def _gathered(slot_tokens: int, level: int, last: bool):
     """Fills slots from the remains of several tasks; the last task then joins
     what all sources have left."""
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = _Slots(slot_tokens, (level << 40) + TaskContext.get().partitionId())
         for batch in batches:

@@ -18,12 +18,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tables import read, text_or_empty
+from fleetlens.llm.tables import frugal, read, text_or_empty
 
 #: Labelled documents used: half for the dictionaries, half for the curve.
 SAMPLE = 10_000
-#: Bytes of each document that the dictionaries are trained on.
-SAMPLE_BYTES = 4_000
+#: The dictionaries are trained on pieces of whole documents, of so many bytes; and on so many pieces at most.
+PIECE_BYTES = 4_000
+PIECES = 8_000
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
 _FEATURES = ["difference", "size"]
@@ -38,15 +39,20 @@ class Model(NamedTuple):
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0/1).
 
-    Takes up to ``sample`` labelled documents, chosen by a hash of their id. Rows
+    Takes up to ``sample`` labelled documents, chosen by a hash of their id, and of
+    half of them up to PIECES pieces, from anywhere in their texts. Rows
     with a null id or label are left out. Where a label has no document, every
     score is the other one's share (0.5 without any)."""
     chosen = (labels.filter("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample))
     rows = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     first = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)) == 0
-    seen = rows.filter(first).select("quality", F.substring(F.encode("text", "utf-8"), 1, SAMPLE_BYTES).alias("head")).collect()
-    good, bad = (_dictionary([bytes(r["head"]) for r in seen if r["quality"] == q]) for q in (1, 0))
+    data = F.encode("text", "utf-8")
+    starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(PIECE_BYTES))
+    seen = (rows.filter(first).select("doc_id", "quality", F.explode(F.transform(starts, lambda at: F.struct(
+                at.alias("at"), F.substring(data, at, F.lit(PIECE_BYTES)).alias("data")))).alias("piece"))
+            .orderBy(F.xxhash64("doc_id", "piece.at"), "doc_id", "piece").limit(PIECES).select("quality", "piece.data").collect())
+    good, bad = (_dictionary([bytes(r["data"]) for r in seen if r["quality"] == q]) for q in (1, 0))
     rest = rows.filter(~first).select("quality", "text").mapInArrow(_sizes(good, bad, ["quality"]), "quality int, difference double, size double").collect()
     x = np.array([(r["difference"], r["size"], 1.0) for r in rest]).reshape(-1, 3)
     return Model(good, bad, tuple(_logistic(x, np.array([r["quality"] for r in rest], dtype=float))))
@@ -67,6 +73,7 @@ def keep_good(docs: DataFrame, model: Model) -> DataFrame:
     """The rows of ``docs``, with all their columns, that the model predicts 1 for."""
     a, b, c = model.weights
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = _Sizes(model.good, model.bad)
         for batch in batches:
@@ -91,6 +98,7 @@ class _Sizes:
 
 
 def _sizes(good: bytes, bad: bytes, keep: list[str]):
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = _Sizes(good, bad)
         for batch in batches:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fleetlens.llm.tables import free_name, read, text_or_empty
+from fleetlens.llm.tables import free_name, frugal, read, text_or_empty
 from fleetlens.llm.words import Words, powers, mix, slices, split_words
 
 SPAN_WORDS = 20
@@ -89,6 +89,7 @@ def _spans(span_words: int):
     first can be the first of all; the others, marked ``later``, are dealt out by
     their place instead, so no run's rows gather in one task."""
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
         for batch in batches:
@@ -143,6 +144,7 @@ def _first_marked(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 
 
 def _without(repeats: str, name: str, columns: list[str]):
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = batch.column("text").to_pylist(), np.zeros(len(batch), np.int64)

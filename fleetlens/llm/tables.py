@@ -3,7 +3,9 @@ reading input columns by name."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,23 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def frugal(run: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """``run``, giving free memory back to the system when a task ends.
+
+    Python workers live on after a task and share the executor's memory with
+    whatever runs next, so what they keep for later is lost to it."""
+
+    @wraps(run)
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+        if trim:
+            trim(0)
+
+    return tidy
+
+
 def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """The batches joined to at least ``rows`` rows each, but for the last."""
     held: list[pa.RecordBatch] = []

@@ -15,7 +15,10 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 #: Bytes of text hashed at a time (a longer text is still taken whole).
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 17
+
+#: Powers of the hash base that a worker keeps; texts need as many as they have bytes.
+_KEPT_POWERS = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, dtype=bool)
@@ -40,7 +43,7 @@ _FOLDED = mix(_LOWER.astype(np.uint64) + np.uint64(1))
 _EXACT = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``size`` powers of the hash base and of its inverse, modulo 2**64."""
     inverse = pow(_BASE, -1, 1 << 64)
@@ -112,7 +115,7 @@ def split_words(texts: pa.Array, fold: bool = True, cut: Callable[[np.ndarray],
     end = np.flatnonzero(~gap & after) + 1
     first = np.searchsorted(start, bounds)
     text = np.repeat(np.arange(n), np.diff(first))
-    up, down = powers(1 << max(20, int(size).bit_length()))
+    up, down = powers(_KEPT_POWERS) if size < _KEPT_POWERS else powers.__wrapped__(size + 1)
     total = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum((_FOLDED if fold else _EXACT)[data] * up[:size], out=total[1:])
     hashed = mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))

@@ -250,3 +250,14 @@ def test_conversations_read_back_from_their_windows(spark, tokenizers):
         assert r["turns_sha256"] == hashlib.sha256("".join(f"{role}\n{t}\n" for _, _, role, t in held).encode()).hexdigest()
         assert (r["loss_chars"], r["loss_sha256"]) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
     assert chat_windows.chat_windows(frame.limit(0), os.path.join(tokenizers, packing.VOCABULARY)).count() == 0
+
+
+def test_quality_learns_from_the_end_of_long_texts(spark):
+    """Made-up texts that only differ after their first 12,000 characters."""
+    rng = random.Random(11)
+    start = " ".join(sentence(rng, 12) for _ in range(400))[:12_000]
+    texts = [(i, start + " ".join(sentence(rng, 12, ("de", "en")[i % 2]) for _ in range(150))) for i in range(80)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    out = quality.score(docs, quality.train(docs, labels)).filter("doc_id >= 60").collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in out) >= 18
