@@ -151,6 +151,16 @@ def test_quality_learns_from_labels(spark):
     assert {r["score"] for r in quality.score(docs, unlabelled).collect()} == {0.5}
 
 
+def test_mixing_tells_domains_by_their_rare_words(spark):
+    # Made-up texts: 3,000 frequent words say nothing, and each domain has 500 rare ones.
+    rng = random.Random(8)
+    common = [f"w{i}" for i in range(3000)]
+    rows = [(i, " ".join(rng.choices(common, k=200) + rng.choices([f"{'xy'[i % 2]}{j}" for j in range(500)], k=10)), "xy"[i % 2]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    found = mixing.document_rates(docs, docs.select("doc_id", "domain").filter("doc_id < 400"), {"x": 1.0, "y": 1.0}).filter("doc_id >= 400").collect()
+    assert sum(r[f"p_{r['doc_id'] % 2}"] > 0.5 for r in found) >= 190
+
+
 def test_mixing_reaches_its_targets(spark, empty):
     rng = random.Random(6)
     rows = [(i, sentence(rng, 50, ("en", "en", "en", "de")[i % 4]), ("en", "en", "en", "de")[i % 4], 1) for i in range(400)]
@@ -164,6 +174,7 @@ def test_mixing_reaches_its_targets(spark, empty):
         if r["tokens"]:
             tokens[("en", "en", "en", "de")[r["doc_id"] % 4]] += r["tokens"] * r["rate"]
     assert tokens["en"] == pytest.approx(tokens["de"], rel=0.01) and sum(tokens.values()) == pytest.approx(401 * 50, rel=0.01)
+    assert {r["distance"] <= mixing.TOLERANCE for r in found} == {True}
     grown = mixing.mixed(docs, labelled, shares, least=1.0)
     assert grown.columns == docs.columns
     assert Counter(r["doc_id"] for r in docs.collect()) <= Counter(r["doc_id"] for r in grown.collect())
