@@ -35,33 +35,33 @@ def user_series(resampled: DataFrame, hosts: DataFrame, k: int = 10) -> DataFram
     metric), the rest folded into ``other``; zero-filled over the buckets
     observed on that host; values at 2 decimals.
 
-    Both metrics come out of one aggregate per (host, bucket, user) and are
-    stacked with ``explode``. Everything after that runs on one (metric,
-    host) partitioning: user totals and ranks are windows, each row carries
-    its host's label set (at most k + 1 names), and each bucket's values
-    become a small label map that is expanded over that set, so zero-filling
-    needs no join. Output: metric, host, username, snapshot_datetime, value."""
+    Both metrics come out of one aggregate per (host, bucket, user). Users are
+    ranked on their totals, a table of one row per host and user, and only
+    their labels go back to the buckets. Each bucket's values become a small label
+    map that is expanded over the host's labels (at most k + 1), which fills in zeros.
+    Output: metric, host, username, snapshot_datetime, value."""
     per = (_listed(resampled, hosts)
            .groupBy("host", "snapshot_datetime", "username")
            .agg(F.sum(exact("cpu_norm")).alias("cpu"),
                 F.sum(exact(F.coalesce(F.col("mem"), F.lit(0.0)))).alias("mem")))
-    stacked = per.select(
-        "host", "snapshot_datetime", "username",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("v")) for m in METRICS]))
-        .alias("m")).select("m.metric", "host", "snapshot_datetime", "username", "m.v")
+    by_metric = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("v")) for m in METRICS])).alias("m")
+    totals = (per.groupBy("host", "username").agg(*[F.sum(m).alias(m) for m in METRICS])
+              .select("host", "username", by_metric).select("m.metric", "host", "username", "m.v"))
     host_w = Window.partitionBy("metric", "host")
-    total = F.sum("v").over(Window.partitionBy("metric", "host", "username"))
-    rank = F.dense_rank().over(host_w.orderBy(F.desc("total"), F.asc("username")))
-    labelled = (stacked.withColumn("total", total).withColumn("r", rank)
-                .withColumn("label", F.when(F.col("r") <= k, F.col("username")).otherwise(F.lit("other")))
-                .withColumn("labels", F.collect_set("label").over(host_w)))
+    rank = F.row_number().over(host_w.orderBy(F.desc("v"), F.asc("username")))
+    names = (totals.withColumn("label", F.when(rank <= k, F.col("username")).otherwise(F.lit("other")))
+             .select("metric", "host", "username", "label"))
+    labels = names.groupBy("metric", "host").agg(F.collect_set("label").alias("labels"))
+    labelled = (per.select("host", "snapshot_datetime", "username", by_metric)
+                .select("m.metric", "host", "snapshot_datetime", "username", "m.v")
+                .join(names, ["metric", "host", "username"]))
     # A label with several users ('other') appears several times in a bucket;
     # sum its entries instead of letting the map keep one.
     per_bucket = (labelled.groupBy("metric", "host", "snapshot_datetime", "label")
-                  .agg(F.sum("v").alias("v"), F.first("labels").alias("labels"))
+                  .agg(F.sum("v").alias("v"))
                   .groupBy("metric", "host", "snapshot_datetime")
-                  .agg(F.map_from_entries(F.collect_list(F.struct("label", "v"))).alias("_values"),
-                       F.first("labels").alias("labels")))
+                  .agg(F.map_from_entries(F.collect_list(F.struct("label", "v"))).alias("_values"))
+                  .join(labels, ["metric", "host"]))
     zero = F.lit(0).cast("decimal(38,10)")
     return (per_bucket.select("metric", "host", "snapshot_datetime", "_values",
                               F.explode("labels").alias("username"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import capacity, processes, rollup, timelines, usage
-from fleetlens.sources.archive import scan_time_range
+from fleetlens.sources.archive import scan_time_range, stored
 
 
 def _series(df: DataFrame, key: str, fields: list[str], name: str) -> DataFrame:
@@ -29,13 +29,13 @@ def overview_report(hosts: DataFrame, capped: DataFrame, gpu: DataFrame, nodes:
     """One record per monitored host with its limits and time-ordered series:
     load (cores, memory, capped memory) with its largest contributors, GPU, scheduler allocation with the
     jobs present, reboots and drain periods. An absent series is NULL."""
-    resampled = rollup.resample_load(capped, start, end)
+    resampled = stored(rollup.resample_load(capped, start, end), "resampled-load")
     width = rollup.report_width_minutes(start, end)
     load = timelines.host_load_series(resampled, hosts)
     contributors = timelines.top_contributors(resampled, hosts)
     gpu_series = timelines.resample_gpu(timelines.gpu_host_totals(scan_time_range(gpu, start, end)), hosts, width)
     nodes = scan_time_range(nodes, start, end)
-    alloc = timelines.resample_allocation(nodes, width)
+    alloc = stored(timelines.resample_allocation(nodes, width), "allocation")
     intervals = timelines.job_node_intervals(jobs, start, end, now, open_since)
     present = timelines.jobs_at_bucket(alloc, intervals, start, end)
     alloc = alloc.drop("jobs").join(present, ["host", "snapshot_datetime"], "left")
@@ -59,7 +59,7 @@ def overview_report(hosts: DataFrame, capped: DataFrame, gpu: DataFrame, nodes:
 def per_user_report(hosts: DataFrame, capped: DataFrame, start: date, end: date) -> DataFrame:
     """Per monitored host: top-user CPU and memory series (others folded into
     'other') and the per-user mean and peak consumers."""
-    resampled = rollup.resample_load(capped, start, end)
+    resampled = stored(rollup.resample_load(capped, start, end), "resampled-load")
     series = usage.user_series(resampled, hosts)
     consumers = usage.top_consumers(resampled, hosts)
     s = (series.groupBy("host", "metric", "username")

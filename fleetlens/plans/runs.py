@@ -21,7 +21,7 @@ from fleetlens.operators import alerts, anomalies, blind_spots, capacity, jobs,
 from fleetlens.plans import jobs as plan_jobs
 from fleetlens.plans import reports
 from fleetlens.sources import archive, captures
-from fleetlens.sources.archive import (ReportWindow, allocation_window, archive_window, default_window, job_window, new_workspace,
+from fleetlens.sources.archive import (ReportWindow, allocation_window, archive_window, default_window, job_history, job_window, new_workspace,
                                        read_table, scan_time_range as scan_range, table_exists, table_path)
 from fleetlens.sources.store import StoredTable
 from fleetlens.streaming import jobs as streams
@@ -240,17 +240,17 @@ def _half_hours(spark, base_dir, window, time_averaged=False):
 # ------------------------------------------------------------ jobs
 
 def memory_efficiency(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
-    w = window or job_window(spark, base_dir)
+    w = window or job_history(spark, base_dir)
     return jobs.memory_efficiency(_jobs(spark, base_dir), w.start, w.end)
 
 
 def cpu_efficiency(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
-    w = window or job_window(spark, base_dir)
+    w = window or job_history(spark, base_dir)
     return jobs.cpu_efficiency(_jobs(spark, base_dir), w.start, w.end)
 
 
 def efficiency_report(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
-    w = window or job_window(spark, base_dir)
+    w = window or job_history(spark, base_dir)
     return jobs.efficiency_report(memory_efficiency(spark, base_dir, w), cpu_efficiency(spark, base_dir, w))
 
 
@@ -618,7 +618,7 @@ def repair_process_history(spark: SparkSession, base_dir: str, root: str | None
 # ------------------------------------------------------------ added reports
 
 def queue_wait_report(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
-    w = window or job_window(spark, base_dir)
+    w = window or job_history(spark, base_dir)
     return jobs.queue_wait_report(_jobs(spark, base_dir), w.start, w.end)
 
 

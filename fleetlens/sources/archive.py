@@ -54,10 +54,6 @@ class ReportWindow:
         return (self.end - self.start).days
 
 
-# Days a report on jobs covers, up to the last submission.
-JOB_REPORT_DAYS = 10
-
-
 def archive_window(spark: SparkSession, base_dir: str) -> ReportWindow:
     """The archive's own period: from the first to the last sampled day, taken
     at the midnight after the last sample.
@@ -73,11 +69,22 @@ def archive_window(spark: SparkSession, base_dir: str) -> ReportWindow:
     return _whole_days(lo, hi)
 
 
+def job_history(spark: SparkSession, base_dir: str) -> ReportWindow:
+    """The whole job table: from the first day on which a job started to the
+    last one. Reads one column of it."""
+    return _whole_days(*read_table(spark, base_dir, "slurm_jobs").agg(F.min("start_time"), F.max("start_time")).first())
+
+
+# Days up to the last submission whose jobs are laid out by node.
+JOB_LAYOUT_DAYS = 10
+
+
 def job_window(spark: SparkSession, base_dir: str) -> ReportWindow:
-    """The period of a report on jobs: the last ``JOB_REPORT_DAYS`` days on
-    which jobs were submitted. Reads one column of the job table."""
+    """The period for which jobs are laid out over nodes, and before which open
+    records are stale: the last ``JOB_LAYOUT_DAYS`` days on which jobs were
+    submitted. Reads one column of the job table."""
     hi = read_table(spark, base_dir, "slurm_jobs").agg(F.max("submit_time")).first()[0]
-    return _whole_days(hi and hi - timedelta(days=JOB_REPORT_DAYS - 1), hi)
+    return _whole_days(hi and hi - timedelta(days=JOB_LAYOUT_DAYS - 1), hi)
 
 
 def allocation_window(spark: SparkSession, base_dir: str) -> ReportWindow:
@@ -175,6 +182,14 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/fleetlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh workspace and read back, so that plans which use
+    it several times compute it once, and lost executors don't undo it."""
+    path = new_workspace(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scan_time_range_sql(start: str, end_next: str) -> str:
     """DuckDB statement of ``scan_time_range`` over a ``processes`` view."""
     return (f"SELECT * FROM processes WHERE snapshot_datetime "

@@ -3,13 +3,13 @@
 import math
 import re
 from collections import defaultdict
-from datetime import datetime
+from datetime import date, datetime
 
 import duckdb
 import pytest
 
 from fleetlens.plans import runs
-from fleetlens.sources.archive import read_table
+from fleetlens.sources.archive import ReportWindow, read_table
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -29,7 +29,7 @@ def test_queue_waits(spark, data_dir, folder):
         if start is None or submit is None or not (lo <= start <= hi):
             continue
         waits[(user, part)].append(max(0, int((start - submit).total_seconds())))
-    got = {(r.username, r.partition_name): r for r in runs.queue_wait_report(spark, base).collect()}
+    got = {(r.username, r.partition_name): r for r in runs.queue_wait_report(spark, base, ReportWindow(lo.date(), date(2025, 11, 5), hi)).collect()}
     assert set(got) == set(waits)
     for key, ws in waits.items():
         ws = sorted(ws)

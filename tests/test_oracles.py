@@ -1,14 +1,16 @@
 """Spark jobs against independent DuckDB statements over the same tables."""
 
-import pytest
+from datetime import date, datetime
+from functools import partial
 
-from datetime import date
+import pytest
 
 from fleetlens.operators import jobs, maintenance, processes, rollup, timelines, usage
 from fleetlens.plans import runs
 from fleetlens.sources import archive
 from helpers import _key, duck, rows_of, same_rows
 
+TEN_DAYS = archive.ReportWindow(date(2025, 10, 27), date(2025, 11, 5), datetime(2025, 11, 6))
 SEARCH_SQL = processes.search_processes_sql(rollup.PROCESS_SUMMARY_SQL, "2025-10-30 00:00:00", ["python", "train"])
 
 
@@ -55,8 +57,8 @@ CASES = {
     "resample_allocation": (runs.resample_allocation, timelines.RESAMPLE_ALLOCATION_SQL),
     "reboot_events": (runs.reboot_events, timelines.REBOOT_EVENTS_SQL),
     "job_node_intervals": (runs.job_node_intervals, timelines.JOB_NODE_INTERVALS_SQL),
-    "memory_efficiency": (runs.memory_efficiency, jobs.MEMORY_EFFICIENCY_SQL),
-    "cpu_efficiency": (runs.cpu_efficiency, jobs.CPU_EFFICIENCY_SQL),
+    "memory_efficiency": (partial(runs.memory_efficiency, window=TEN_DAYS), jobs.MEMORY_EFFICIENCY_SQL),
+    "cpu_efficiency": (partial(runs.cpu_efficiency, window=TEN_DAYS), jobs.CPU_EFFICIENCY_SQL),
     "stale_open_jobs": (runs.stale_open_jobs, jobs.STALE_OPEN_JOBS_SQL),
     "duplicate_sample_audit": (runs.duplicate_sample_audit, processes.DUPLICATE_SAMPLE_AUDIT_SQL),
     "process_segments": (runs.process_segments, processes.PROCESS_SEGMENTS_SQL),
@@ -74,7 +76,7 @@ CASES = {
     "drain_intervals": (runs.drain_intervals, timelines.DRAIN_INTERVALS_SQL),
     "host_catalog": (runs.host_catalog, timelines.HOST_CATALOG_SQL),
     "allocation_vs_usage": (runs.allocation_vs_usage, timelines.ALLOCATION_VS_USAGE_SQL),
-    "efficiency_report": (runs.efficiency_report, jobs.EFFICIENCY_REPORT_SQL),
+    "efficiency_report": (partial(runs.efficiency_report, window=TEN_DAYS), jobs.EFFICIENCY_REPORT_SQL),
 }
 
 

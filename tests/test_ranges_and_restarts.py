@@ -65,6 +65,15 @@ def test_job_reports_need_only_the_job_table(spark, sf, workdir):
         assert same_rows(rows_of(report(spark, workdir)), rows_of(report(spark, sf)))
 
 
+def test_efficiency_and_waits_cover_all_jobs_by_default(spark, sf):
+    js = read_table(spark, sf, "slurm_jobs")
+    finished = js.filter(F.col("start_time").isNotNull() & F.col("state").isin("COMPLETED", "TIMEOUT", "CANCELLED"))
+    jobs = dict(finished.groupBy("username").count().collect())
+    for report in (runs.memory_efficiency, runs.cpu_efficiency):
+        got = {r.username: r.jobs for r in report(spark, sf).collect()}
+        assert got and got.items() <= jobs.items()
+
+
 def test_streams_read_folder_tables_and_survive_a_new_checkpoint(spark, sf, workdir):
     procs = read_table(spark, sf, "processes").filter("snapshot_datetime >= timestamp_ntz'2025-11-01'")
     cut = F.col("snapshot_datetime") < F.lit("2025-11-03 07:10:00").cast("timestamp_ntz")

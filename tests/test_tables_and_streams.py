@@ -206,3 +206,16 @@ def test_ingest_and_capacity_jobs_are_replay_safe(spark, sf, workdir):
     assert rows_of(plan_jobs.collect_capacity(caps, nodes, live)) == snap
     assert rows_of(nodes.read()) == node_rows
     assert same_rows(rows_of(nodes.read().drop("snapshot_time_epoch")), rows_of(runs.upsert_latest(spark, sf)))
+
+
+def test_ancestry_of_deep_trees_and_rings(spark):
+    # Made-up process links: a chain of 1,000, a ring of five with a tail of three, and a process that is its own parent.
+    links = [(p, p - 1) for p in range(1, 1001)]
+    links += [(2000 + i, 2000 + (i + 1) % 5) for i in range(5)] + [(3000, 2002), (3001, 3000), (3002, 3001), (4000, 4000)]
+    df = spark.createDataFrame([("h", e, p, q) for e in (1, 2) for p, q in links],
+                               "host string, snapshot_time_epoch long, pid int, ppid int")
+    got = {(r.snapshot_time_epoch, r.pid): (r.root_pid, r.depth) for r in processes.process_ancestry(df).collect()}
+    want = {p: (1, p - 1) for p in range(1, 1001)}
+    want |= {2000 + i: (2000 + (i + 4) % 5, 4) for i in range(5)}
+    want |= {3000 + i: (2001, 5 + i) for i in range(3)} | {4000: (4000, 0)}
+    assert got == {(e, p): v for e in (1, 2) for p, v in want.items()}
