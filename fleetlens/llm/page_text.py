@@ -13,12 +13,13 @@ quote the same passage are not a template."""
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from os.path import commonprefix
 from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,10 @@ SKIPPED = SILENT | frozenset("nav header footer aside form menu dialog".split())
 MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                   "disqus footer gdpr header menu modal nav navbar navigation newsletter notice popup promo promoted related "
                   "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: What a name inside an article may hold beside such a word and still mark a part
+#: that isn't text: "ad-slot" does, "ad-hoc" and "related-work" don't.
+BOXES = frozenset("area articles bar block box button buttons container form inner item items links list post posts section slot "
+                  "thread unit wrapper".split())
 #: Elements that run within a line of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
@@ -43,8 +48,9 @@ CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "
 ARTICLE = frozenset(("article", "main"))
 
 
-#: A comment, declaration or tag; anything else is text.
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+#: A comment, declaration or tag; anything else is text. A tag without an end stops
+#: before the next one or before a quote without a partner, so no place is read twice.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>?""", re.S)
 _MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.I)
 #: Elements whose content is not markup, and where it ends.
 RAW = {t: re.compile(f"</{t}", re.I) for t in ("script", "style", "textarea", "title")}
@@ -57,6 +63,7 @@ class _Lines:
         self.lines: list[tuple[str, bool, int]] = []
         self.text: list[str] = []
         self.open: list[tuple[str, int, int, int]] = []  # elements, and the three counts before each
+        self.names: Counter[str] = Counter()  # of the open elements
         self.skipped = self.articles = self.around = 0
 
     def feed(self, html: str) -> None:
@@ -90,12 +97,12 @@ class _Lines:
             return
         if self.open and self.open[-1][0] in CLOSED_BY.get(tag, ()):
             self.leave()
-        marks = {w for v in _MARKED.findall(attributes) for w in re.split(r"[^a-z]+", v.lower())} if attributes else set()
-        marked = bool(marks & MARKS)
+        marked = bool(attributes) and any(_marks(n, self.articles > 0) for v in _MARKED.findall(attributes) for n in v.lower().split())
         inside = tag == "header" and self.articles > 0  # an article's own heading
         skip = (tag in SKIPPED and not inside) or (tag not in ARTICLE and tag not in ("html", "body") and marked)
         silent = self.skipped and tag in ARTICLE and any(t in SILENT for t, *_ in self.open)
         self.open.append((tag, self.skipped, self.articles, self.around))
+        self.names[tag] += 1
         if tag in ARTICLE and self.skipped and not self.articles and not silent:
             self.around += self.skipped + marked
             self.skipped = 0
@@ -106,17 +113,28 @@ class _Lines:
         self.articles += tag in ARTICLE
 
     def leave(self) -> None:
-        _, self.skipped, self.articles, self.around = self.open.pop()
+        tag, self.skipped, self.articles, self.around = self.open.pop()
+        self.names[tag] -= 1
 
     def end(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
-        if any(t == tag for t, *_ in self.open):
+        if self.names[tag]:
             while self.open[-1][0] != tag:
                 self.leave()
             self.leave()
 
 
+def _marks(name: str, in_article: bool) -> bool:
+    """Whether an element's name says that it holds no text of the page itself.
+
+    Within an article all of the name must say so, and a header is the article's own."""
+    words = set(re.findall("[a-z]+", name))
+    if in_article:
+        return bool(words & MARKS - {"header"}) and words <= MARKS | BOXES
+    return bool(words & MARKS)
+
+
 def page_lines(html: str) -> list[tuple[str, bool]]:
     """The page's own lines, each with whether an article holds it.
 
@@ -130,25 +148,55 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
     return [(t, article) for t, article, around in parser.lines if not around or (article and around == fewest)]
 
 
+#: Most bits that comparing two pages keeps at a time (32 MB).
+TABLE_BITS = 1 << 28
+
+
 def shared_lines(a: list, b: list) -> set[int]:
-    """Indexes in ``a`` of a longest common subsequence with ``b``."""
-    places: dict[object, list[int]] = {}
-    for j, line in enumerate(b):
-        places.setdefault(line, []).append(j)
-    ends: list[int] = []  # the least end in b of a common subsequence of each length
-    last: list[tuple] = []
-    for i, line in enumerate(a):
-        for j in reversed(places.get(line, ())):
-            k = bisect_left(ends, j)
-            ends[k:k + 1] = [j]
-            last[k:k + 1] = [(i, last[k - 1] if k else None)]
-    found, chain = set(), last[-1] if last else None
-    while chain:
-        found.add(chain[0])
-        chain = chain[1]
+    """Indexes in ``a`` of a longest common subsequence with ``b``.
+
+    Each line of ``a`` gives a row of bits, clear where one more line of ``b``
+    makes the common subsequence longer. Where all rows together are too large,
+    ``a`` is halved, and ``b`` cut where both halves share most."""
+    if not a or not b:
+        return set()
+    if len(a) * len(b) > TABLE_BITS and len(a) > 1:
+        half = len(a) // 2
+        left, right = (_lengths(x, y) for x, y in ((a[:half], b), (a[half:][::-1], b[::-1])))
+        cut = int(np.argmax(left + right[::-1]))
+        return shared_lines(a[:half], b[:cut]) | {half + i for i in shared_lines(a[half:], b[cut:])}
+    rows = list(_rows(a, b))
+    found, i, j = set(), len(a) - 1, len(b) - 1
+    while i >= 0 and j >= 0:
+        if a[i] == b[j]:
+            found.add(i)
+            i, j = i - 1, j - 1
+        elif rows[i] >> j & 1:
+            j -= 1
+        else:
+            i -= 1
     return found
 
 
+def _rows(a: list, b: list) -> Iterator[int]:
+    places: dict[object, int] = {}
+    for j, line in enumerate(b):
+        places[line] = places.get(line, 0) | 1 << j
+    row = every = (1 << len(b)) - 1
+    for line in a:
+        same = row & places.get(line, 0)
+        row = (row + same | row - same) & every
+        yield row
+
+
+def _lengths(a: list, b: list) -> np.ndarray:
+    """What ``a`` shares with the first 0, 1, ... lines of ``b``."""
+    for row in _rows(a, b):
+        pass
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(b) // 8 + 1, "little"), np.uint8), bitorder="little")[:len(b)]
+    return np.concatenate([[0], np.cumsum(1 - bits.astype(np.int64))])
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (code points) of every row of ``pages``.
 
