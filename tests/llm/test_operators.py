@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -251,6 +252,13 @@ def test_conversations_read_back_from_their_windows(spark, tokenizers):
     assert windows.filter("window > 0 and repeated > 1").count() > 0
     for w in windows.filter("conv_id is not null").collect():
         assert w["text"].startswith("<|role|>system<|text|>Rules")
+    encode = packing.word_ids(os.path.join(tokenizers, packing.VOCABULARY))
+    sizes = []
+    for w in windows.collect():
+        held = [t + "<|end|>" for t in w["text"].split("<|end|>")[:-1]]
+        sizes.append(int(encode(pa.array(held))[1][-1]))
+        assert sizes[-1] <= 200 or len(held) - held[0].startswith("<|role|>system") == 1
+    assert sum(sizes) > 100 * len(sizes)
     by = defaultdict(list)
     for conv, turn, role, text in turns:
         by[conv].append((turn is not None, turn, role or "", text or ""))
