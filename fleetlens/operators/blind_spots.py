@@ -85,6 +85,41 @@ def off_scheduler_usage(load: DataFrame, jobs: DataFrame, nodes: DataFrame, open
                     (as_double("off") * HOURS).alias("off_scheduler_core_hours")))
 
 
+def unmeasured_job_memory(processes: DataFrame, jobs: DataFrame, open_since: datetime) -> DataFrame:
+    """Peak memory of finished jobs for which accounting has none, from the samples of
+    their user on their nodes while they ran.
+
+    ``upper_gb`` is the greatest memory of the user in one sweep of a node, and may
+    include other work of theirs; ``peak_gb`` looks only at the ``sole_sweeps`` in
+    which they had no other job there. Jobs never closed (started before
+    ``open_since``) own no samples. Samples are first cut to the days, nodes and users
+    of such jobs, then summed per sweep; jobs meet them on (host, user, day), so a
+    long job or a busy user is spread over its days."""
+    def spans(rows: DataFrame) -> DataFrame:
+        days = F.sequence(F.to_date("start_time"), F.to_date("runs_to"))
+        return (rows.filter(F.col("start_time") <= F.col("runs_to")).withColumn("day", F.explode(days))
+                .withColumn("host", F.explode(node_names("node_list"))))
+
+    unmeasured = F.col("end_time").isNotNull() & (F.col("max_rss_gb") == 0)
+    last = jobs.filter(unmeasured).agg(F.max("end_time")).scalar()
+    started = jobs.filter(F.col("end_time").isNotNull() | (F.col("start_time") >= ntz_literal(open_since)))
+    runs = spans(started.select("job_id", "username", "req_mem_gb", "node_list", "start_time", F.coalesce("end_time", last).alias("runs_to"),
+                                F.coalesce(unmeasured, F.lit(False)).alias("unmeasured")))
+    key = ["host", "username", "day"]
+    kb = F.when(F.col("pss") > 0, F.col("pss")).otherwise(F.col("rss"))
+    held = (processes.filter(F.col("host").isNotNull() & F.col("pid").isNotNull())
+            .select("host", "username", F.to_date("snapshot_datetime").alias("day"), "snapshot_time_epoch", "snapshot_datetime", "pid", kb.alias("kb"))
+            .join(runs.filter("unmeasured").select(*key).distinct(), key, "left_semi")
+            .groupBy(*key, "snapshot_time_epoch", "snapshot_datetime", "pid").agg(F.max("kb").alias("kb"))
+            .groupBy(*key, "snapshot_time_epoch", "snapshot_datetime").agg(F.sum("kb").alias("kb")))
+    owners = F.count("*").over(Window.partitionBy(*key, "snapshot_time_epoch"))
+    owned = (held.join(runs, key).filter(F.col("snapshot_datetime").between(F.col("start_time"), F.col("runs_to")))
+             .withColumn("sole", owners == 1).filter("unmeasured"))
+    return (owned.groupBy("job_id", "username", "req_mem_gb")
+            .agg(F.count("*").alias("sweeps"), (F.max("kb") / 1048576).alias("upper_gb"), F.count_if("sole").alias("sole_sweeps"),
+                 (F.max(F.when(F.col("sole"), F.col("kb"))) / 1048576).alias("peak_gb")))
+
+
 def gpu_idle_holders(gpu: DataFrame, samples: DataFrame, idle_pct: float = IDLE_GPU_PCT) -> DataFrame:
     """Per sweep, the GPU devices that do nothing while processes hold their memory: how
     much, and whose processes (``?`` for an unknown owner).

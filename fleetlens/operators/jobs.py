@@ -12,11 +12,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import exact, ntz_literal, round_even, round_exact, safe_div
+from fleetlens.functions.columns import exact, node_names, ntz_literal, round_even, round_exact, safe_div
 from fleetlens.sources.archive import range_bounds
 
 # Job states whose usage figures are final.
 FINISHED_STATES = ("COMPLETED", "TIMEOUT", "CANCELLED")
+# Job states in which the work was lost.
+FAILED_STATES = ("FAILED", "OUT_OF_MEMORY", "NODE_FAIL")
+# What the scheduler writes as the node list of a job without nodes.
+NO_NODES = "None assigned"
 
 
 def finished_jobs(jobs: DataFrame, start: date, end: date) -> DataFrame:
@@ -282,3 +286,31 @@ def queue_wait_report(jobs: DataFrame, start: date, end: date, accuracy: int = 1
                     round_even(F.col("q")[1] / 60.0, 1).alias("p90_wait_min"),
                     round_even(F.col("max_wait") / 60.0, 1).alias("max_wait_min"),
                     round_even(F.col("mean_wait") / 60.0, 1).alias("mean_wait_min"))
+
+
+def job_failure_report(jobs: DataFrame) -> DataFrame:
+    """Ended jobs by how they failed, and the core-hours that failures lost, in three
+    sections: by user, by partition and by node.
+
+    Finds faulty nodes and failing workloads, which the efficiency reports leave out.
+    Each node of a job is charged the whole job, as any of them may have caused the
+    failure; so only the other two sections add up to the same totals. All sections
+    come from one pass that combines rows before the shuffle."""
+    ended = jobs.filter(F.col("start_time").isNotNull() & F.col("state").isin(*FINISHED_STATES, *FAILED_STATES))
+
+    def entry(section, name):
+        return F.struct(F.lit(section).alias("section"), name.alias("name"))
+
+    placed = F.col("node_list").isNotNull() & (F.col("node_list") != NO_NODES)
+    nodes = F.when(placed, F.transform(node_names("node_list"), lambda n: entry("host", n)))
+    entries = F.concat(F.array(entry("user", F.col("username")), entry("partition", F.col("partition_name"))),
+                       F.coalesce(nodes, F.array().cast("array<struct<section:string,name:string>>")))
+    failed = F.col("state").isin(*FAILED_STATES)
+    core_seconds = F.when(failed, F.col("alloc_cpus").cast("bigint") * F.col("elapsed_seconds"))
+    return (ended.select(F.explode(entries).alias("of"), "state", core_seconds.alias("lost"))
+            .groupBy("of.section", "of.name")
+            .agg(F.count("*").alias("jobs"), *[F.count_if(F.col("state") == s).alias(s.lower()) for s in FAILED_STATES],
+                 F.coalesce(F.sum("lost"), F.lit(0)).alias("lost"))
+            .select("section", "name", "jobs", "failed", "out_of_memory", "node_fail",
+                    (100.0 * (F.col("failed") + F.col("out_of_memory") + F.col("node_fail")) / F.col("jobs")).alias("failure_pct"),
+                    (F.col("lost") / 3600.0).cast("double").alias("lost_core_hours")))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.columns import ntz_literal, round_even
+from fleetlens.operators.jobs import NO_NODES
 
 SUMMARY_KEY = ["host", "pid", "username", "comm"]
 # Columns of a job that change while it runs; the rest keep their first value.
@@ -119,6 +120,32 @@ def fold_jobs(ordered: DataFrame, progress: Sequence[str] = JOB_PROGRESS_COLUMNS
     return agg.select(*cols, "_first", "_last", job_block().alias("_block"))
 
 
+def repair_jobs(jobs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``jobs`` with what the node history tells about them: the start and nodes of jobs
+    first stored as pending, and the end of jobs that accounting never saw end.
+
+    A job ran at least from the first to the last minute in which a node lists it, and
+    for ``elapsed_seconds``. It counts as ended only if that is before the newest
+    complete minute, one in which every node with busy cores names its jobs. Known
+    values stay, so a second repair changes nothing. Other columns of ``jobs`` stay."""
+    at, start, end = F.col("snapshot_datetime"), F.col("start_time"), F.col("end_time")
+    unnamed = F.col("jobs").isNull() | ((F.size("jobs") == 0) & (F.coalesce("alloc_cpus", F.lit(0)) > 0))
+    newest = nodes.groupBy(at).agg(F.bool_or(unnamed).alias("gaps")).filter("not gaps").agg(F.max(at)).scalar()
+    listed = (nodes.select(at, "host", F.explode("jobs").alias("job")).groupBy(F.col("job.jobid").alias("job_id"))
+              .agg(F.struct(F.min(at).alias("first"), F.max(at).alias("last"), F.max("job.cpus").alias("cpus"),
+                            F.array_join(F.array_sort(F.collect_set("host")), ",").alias("hosts")).alias("_listed")))
+    ran = F.make_dt_interval(secs=F.col("elapsed_seconds"))
+    without_nodes = F.col("node_list").isNull() | F.col("node_list").isin("", NO_NODES)
+    return (jobs.join(listed, "job_id", "left")
+            .withColumns({
+                "start_time": F.coalesce(start, F.when(end.isNotNull() & (F.col("elapsed_seconds") > 0), end - ran).otherwise(F.col("_listed.first"))),
+                "node_list": F.when(without_nodes & F.col("_listed").isNotNull(), F.col("_listed.hosts")).otherwise(F.col("node_list")),
+                "alloc_cpus": F.when(F.col("alloc_cpus") == 0, F.coalesce("_listed.cpus", "alloc_cpus")).otherwise(F.col("alloc_cpus"))})
+            .withColumn("_ended", F.when(start.isNotNull(), F.greatest("_listed.last", start + ran)))
+            .withColumn("end_time", F.coalesce(end, F.when(F.col("_ended") < newest, F.col("_ended"))))
+            .select(*jobs.columns))
+
+
 def peak_rows(peaks: DataFrame) -> DataFrame:
     """Step peaks of captures (snapshot_time_epoch, job_id, max_rss_gb) as rows of the
     job table that say nothing else about their job (``_first`` is NULL)."""

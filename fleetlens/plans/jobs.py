@@ -18,7 +18,7 @@ from fleetlens import schemas
 from fleetlens.functions.columns import ntz_literal
 from fleetlens.operators import alerts, capacity, maintenance, rollup, usage
 from fleetlens.sources import captures as cap
-from fleetlens.sources.archive import scan_time_range
+from fleetlens.sources.archive import scan_time_range, stored
 from fleetlens.sources.store import StoredTable
 
 PROCESS_COLUMNS = schemas.column_names(schemas.PROCESSES)
@@ -320,6 +320,25 @@ def collect_job_accounting(captures: DataFrame, table: StoredTable, tag: str | N
     return current_jobs(table)
 
 
+def repair_job_table(table: StoredTable, nodes: DataFrame) -> DataFrame:
+    """Repair job: complete the stored job table from the node history (see
+    ``maintenance.repair_jobs``) as a new version of it.
+
+    The repaired rows are stored first; then one commit replaces the id blocks that
+    change. A job that stops before it leaves the old table in place, and a second run
+    finds nothing to do."""
+    old = table.read()
+    fixed = ["start_time", "node_list", "alloc_cpus", "end_time"]
+    known = old.filter("_first is not null").withColumn("_was", F.struct(*fixed))
+    repaired = stored(maintenance.repair_jobs(known, nodes).withColumn("_changed", ~F.col("_was").eqNullSafe(F.struct(*fixed))).drop("_was"),
+                      "repaired-jobs")
+    blocks = [r[0] for r in repaired.filter("_changed").select("_block").distinct().collect()]
+    if blocks:
+        rows = repaired.filter(F.col("_block").isin(blocks)).drop("_changed")
+        table.replace_days(rows.unionByName(table.read(blocks).filter("_first is null")), blocks)
+    return current_jobs(table)
+
+
 NODE_STORE = schemas.SLURM_NODE_ALLOC + ", snapshot_time_epoch BIGINT"
 SNAPSHOT_STORE = (
     "updated_at TIMESTAMP_NTZ, cpu_used_pct DOUBLE, mem_used_pct DOUBLE, cpu_free BIGINT, "

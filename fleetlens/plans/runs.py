@@ -595,6 +595,20 @@ def off_scheduler_usage(spark: SparkSession, base_dir: str, open_since: datetime
     return blind_spots.off_scheduler_usage(load(spark, base_dir), _jobs(spark, base_dir), _nodes(spark, base_dir), open_since)
 
 
+def unmeasured_job_memory(spark: SparkSession, base_dir: str, open_since: datetime | None = None) -> DataFrame:
+    """Jobs still open that started over a week before the archive count as never closed."""
+    open_since = open_since or stale_cutoff(archive_window(spark, base_dir))
+    return blind_spots.unmeasured_job_memory(_processes(spark, base_dir), _jobs(spark, base_dir), open_since)
+
+
+def job_failure_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.job_failure_report(_jobs(spark, base_dir))
+
+
+def node_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return capacity.node_availability(_nodes(spark, base_dir))
+
+
 def gpu_idle_holders(spark: SparkSession, base_dir: str) -> DataFrame:
     return blind_spots.gpu_idle_holders(*[read_table(spark, base_dir, t) for t in ("gpu_stats", "gpu_process_samples")])
 
@@ -615,6 +629,12 @@ def repair_process_history(spark: SparkSession, base_dir: str, root: str | None
     return plan_jobs.repair_process_history(history, StoredTable(spark, f"{root}/removed", plan_jobs.REPAIRED_OUT, by_key="repair"))
 
 
+def repair_job_table(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """A copy of the job table as a stored one, after its repair from the node history."""
+    table = plan_jobs.job_table(spark, root or new_workspace(spark, "repair_job_table"), _jobs(spark, base_dir))
+    return plan_jobs.repair_job_table(table, _nodes(spark, base_dir))
+
+
 # ------------------------------------------------------------ added reports
 
 def queue_wait_report(spark: SparkSession, base_dir: str, window: ReportWindow | None = None) -> DataFrame:
