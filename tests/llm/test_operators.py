@@ -240,6 +240,36 @@ def test_embedding_links_match_brute_force(spark, monkeypatch):
     assert {r["component_id"] for r in found if r["kept"]} == {r["component_id"] for r in found}
 
 
+def test_equal_vectors_count_as_links_of_each_other(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "BLOCK", 16)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=40)
+    near = x + 0.01 * rng.normal(size=40)
+    rows = [(i, x.tolist()) for i in range(50, 90)] + [(i, near.tolist()) for i in range(10)] + [(i, [0.0] * 40) for i in range(100, 103)]
+    rows += [(i, [1.0, 0.1 * (i % 2)]) for i in range(200, 206)]  # other lengths in the same table
+    found = {r["vec_id"]: r for r in embedding_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert all((found[i]["n_links"], found[i]["component_id"]) == (49, 0) for i in (*range(10), *range(50, 90)))
+    assert all((found[i]["n_links"], found[i]["component_id"]) == (0, i) for i in range(100, 103))
+    assert all((found[i]["n_links"], found[i]["component_id"]) == (5, 200) for i in range(200, 206))
+
+
+def test_buckets_stay_small_and_keep_near_vectors_together():
+    rng = np.random.default_rng(4)
+    x = embedding_links.unit(rng.normal(size=(1500, 64)))
+    away = rng.normal(size=x.shape)
+    away = embedding_links.unit(away - (away * x).sum(1)[:, None] * x)
+    pairs = x, 0.9 * x + np.sqrt(1 - 0.81) * away  # a cosine of exactly 0.9
+    for vectors in (1_000, 100_000, 10_000_000, 1_000_000_000):
+        bits = embedding_links.hash_bits(vectors)
+        a, b = (embedding_links.bucket_codes(v, bits).reshape(len(x), embedding_links.table_count(bits), -1) for v in pairs)
+        met = (a[:, :, :, None] == b[:, :, None, :]).any(axis=(1, 2, 3))
+        assert met.mean() > 0.97
+        _, sizes = np.unique(a.reshape(len(x), -1) + (np.repeat(np.arange(a.shape[1]), a.shape[2]) << 32), return_counts=True)
+        if vectors <= 10_000_000:  # above, 1,500 vectors hardly ever meet
+            meetings = (sizes * (sizes - 1)).sum() / len(x) ** 2 * vectors  # of each vector with unlike ones
+            assert meetings < 300
+
+
 def test_conversations_read_back_from_their_windows(spark, tokenizers):
     rng = random.Random(9)
     turns = []
