@@ -4,9 +4,10 @@ A vector is rotated pseudo-randomly (three rounds of sign flips and a fast
 Hadamard transform); its hash is the coordinate of largest magnitude, with sign.
 Several hashes make a bucket, and there are several tables of buckets. In each, a
 vector also visits the buckets of its runner-up coordinates. The larger the table
-of vectors, the more hashes make a bucket, so that unlike vectors rarely meet and
-the comparisons grow with the vectors, not with their square; more tables make up
-for the pairs that this parts (see ``hash_bits``).
+of vectors, the more hashes make a bucket, so that unlike vectors rarely meet: among
+random vectors of length 64, each meets about 150 others in a table of 100,000 and 750
+in one of 10 million. More tables make up for the near pairs that this parts (see
+``hash_bits``).
 
 Equal vectors are taken as one. Vectors of a bucket are compared exactly, in double
 precision; a pair that meets in several buckets counts in the first of them only.

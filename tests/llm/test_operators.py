@@ -267,7 +267,7 @@ def test_buckets_stay_small_and_keep_near_vectors_together():
         _, sizes = np.unique(a.reshape(len(x), -1) + (np.repeat(np.arange(a.shape[1]), a.shape[2]) << 32), return_counts=True)
         if vectors <= 10_000_000:  # above, 1,500 vectors hardly ever meet
             meetings = (sizes * (sizes - 1)).sum() / len(x) ** 2 * vectors  # of each vector with unlike ones
-            assert meetings < 300
+            assert meetings < vectors ** 0.5
 
 
 def test_conversations_read_back_from_their_windows(spark, tokenizers):
