@@ -144,6 +144,44 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in order."""
     for i, j in slices(texts):
-        hashed, first = shingles(split_words(texts.slice(i, j - i)), size)
+        part = texts.slice(i, j - i)
+        if len(part) == 1:
+            yield _shingle_set(part, size)
+            continue
+        hashed, first = shingles(split_words(part), size)
         for a, b in zip(first[:-1], first[1:]):
             yield np.unique(hashed[a:b])
+
+
+def _shingle_set(text: pa.Array, size: int) -> np.ndarray:
+    """The shingle hashes of one text, which may be very long: it is read in pieces, each
+    of which begins with the last words of the one before."""
+    held, found = np.zeros(0, np.uint64), []
+
+    def runs(hashes: np.ndarray) -> np.ndarray:
+        return np.unique(shingles(nothing._replace(first=np.array([0, len(hashes)]), hash=hashes), size)[0])
+
+    nothing = split_words(text.slice(0, 0))
+    for piece in pieces(text):
+        held = np.concatenate([held, split_words(piece).hash])
+        if len(held) >= size:
+            found.append(runs(held))
+            held = held[len(held) - size + 1:]
+    return np.unique(np.concatenate(found)) if found else runs(held)
+
+
+def pieces(text: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """One text in pieces of about ``limit`` bytes that end before white space (a longer
+    word is taken whole). They share the text's memory."""
+    begin, end = (int(x) for x in byte_offsets(text))
+    data = np.frombuffer(text.buffers()[2], dtype=np.uint8) if end > begin else None
+    while begin < end:
+        stop = min(begin + limit, end)
+        while stop < end:
+            gap = _SPACE[data[stop:min(stop + limit, end)]]
+            if gap.any():
+                stop += int(gap.argmax())
+                break
+            stop += len(gap)
+        yield pa.Array.from_buffers(pa.large_string(), 1, [None, pa.py_buffer(np.array([begin, stop])), text.buffers()[2]])
+        begin = stop
