@@ -3,6 +3,7 @@ expected values computed in plain Python from the same rows."""
 
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -312,6 +313,32 @@ def test_a_stopped_repair_leaves_the_old_history(spark, sf, workdir, monkeypatch
     assert removed.read().count() == gone
 
 
+def test_a_repair_moves_and_writes_samples_once(spark, sf, workdir):
+    history = day_table(spark, f"{workdir}/h", schemas.PROCESSES)
+    history.append(runs._processes(spark, sf))
+    size = lambda: sum(f.stat().st_size for f in Path(workdir, "h").rglob("*.parquet"))
+    before = size()
+    plan_jobs.repair_process_history(history, StoredTable(spark, f"{workdir}/r", plan_jobs.REPAIRED_OUT, by_key="repair"))
+    assert size() < 2.5 * before
+    plan = maintenance.mark_extra_samples(history.read())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning" in plan
+
+
+def test_adopted_files_are_repaired_into_days(spark, sf, workdir):
+    samples = runs._processes(spark, sf)
+    history = day_table(spark, f"{workdir}/h", schemas.PROCESSES)
+    history.adopt([f"{sf}/processes.parquet"])
+    day = samples.agg(F.to_date(F.min("snapshot_datetime"))).first()[0]
+    assert history.read().count() == samples.count()
+    assert history.read([day]).count() == samples.filter(F.to_date("snapshot_datetime") == day).count() > 0
+    with pytest.raises(ValueError):
+        history.replace_days(samples.limit(0), [day])
+    removed = StoredTable(spark, f"{workdir}/r", plan_jobs.REPAIRED_OUT, by_key="repair")
+    left = plan_jobs.repair_process_history(history, removed)
+    assert left.count() + removed.read().count() == samples.count()
+    assert history.days() == sorted(str(r[0]) for r in left.select(F.to_date("snapshot_datetime")).distinct().collect())
+
+
 def test_captures_split_over_batches_in_any_order(spark, sf, workdir):
     captures = runs._captures(spark, sf).filter("command = 'sacct'")
     expected = rows_of(maintenance.upsert_jobs(runs._jobs(spark, sf), plan_jobs.cap.accounting_rows(captures)))
