@@ -4,6 +4,7 @@ All host names, users, commands and captured lines here are made up for
 the tests.
 """
 
+import re
 from datetime import date, datetime
 
 
@@ -80,6 +81,13 @@ def test_summary_and_pid_reuse(spark):
     assert summary[99].segments == 0 and summary[99].comm is None
 
 
+def test_runs_are_numbered_with_one_sort_of_the_samples(spark):
+    segs = processes.segment_rows(_procs(spark, EXAMPLE_A), datetime(2023, 12, 31), datetime(2024, 1, 2))
+    plan = segs._jdf.queryExecution().executedPlan().toString()
+    # The day summary that is joined to the samples sorts them once more, in tasks of its own.
+    assert len(re.findall(r"Sort \[.*snapshot_time_epoch", plan)) == 2
+
+
 def test_filter_service_accounts_is_exact(spark):
     rows = [(1, 1, u, "c", 1, 1, 0, 1, 1, 1, None, "", 1, datetime(2024, 1, 1), "h0")
             for u in ["root", "Root", "svc-x", "svcx", "1001", "１２", "u1 ", "12a"]]
