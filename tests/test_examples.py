@@ -7,6 +7,7 @@ the tests.
 import re
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.operators import capacity, jobs, processes, rollup, timelines, usage
@@ -88,6 +89,14 @@ def test_runs_are_numbered_with_one_sort_of_the_samples(spark):
     assert len(re.findall(r"Sort \[.*snapshot_time_epoch", plan)) == 2
 
 
+def test_last_command_of_equally_late_samples_does_not_depend_on_their_order(spark):
+    known = _procs(spark, [("h0", 1, 0, 5, 10, 0)])
+    unknown = known.withColumn("ppid", F.lit(None).cast("int"))
+    for rows in (known.union(unknown), unknown.union(known)):
+        segs = processes.segment_rows(rows.coalesce(1), datetime(2023, 12, 31), datetime(2024, 1, 2))
+        assert [r.ppid for r in processes.process_run_summary(segs, processes.process_keys(rows)).collect()] == [1]
+
+
 def test_filter_service_accounts_is_exact(spark):
     rows = [(1, 1, u, "c", 1, 1, 0, 1, 1, 1, None, "", 1, datetime(2024, 1, 1), "h0")
             for u in ["root", "Root", "svc-x", "svcx", "1001", "１２", "u1 ", "12a"]]
