@@ -38,8 +38,10 @@ VOCABULARY = "word_bpe_49k.json"
 GATHERED = 64
 #: Most (task, source) pairs that are broadcast (about 40 bytes each).
 BROADCAST_ROWS = 500_000
-#: Words whose ids a worker remembers.
+#: Words whose ids a task remembers.
 REMEMBERED = 400_000
+#: Bytes of text tokenized at a time (a longer text is still taken whole).
+TOKENIZED_BYTES = 1 << 18
 
 _PIECES = ("doc_id long, source string, start long, ids array<int>, doc_tokens long, "
            "queue string, task long, slot long, slot_offset int, full boolean")
@@ -157,7 +159,7 @@ class _Slots:
         return pa.record_batch([pa.array(doc, long), pa.array(source, pa.string()), pa.array(start, long), ids, pa.array(tokens, long),
                                 pa.array(queue, pa.string()), pa.array(task, long), pa.array(slot, long), pa.array(offset, pa.int32()), pa.array(full, pa.bool_())], _COLUMNS)
 
-    def flush(self, least: int = 20_000) -> Iterator[pa.RecordBatch]:
+    def flush(self, least: int = 4_000) -> Iterator[pa.RecordBatch]:
         if len(self.rows) >= least:
             yield self.batch(self.rows)
             self.rows = []
@@ -186,7 +188,7 @@ def _between_letters_and_marks(data: np.ndarray) -> np.ndarray:
 
 class WordIds:
     """Token ids of whole texts, looked up by word: the tokenizer only sees words
-    that this worker does not remember. Words end at white space, and between a
+    that it has not met of late. Words end at white space, and between a
     letter and a punctuation mark."""
 
     def __init__(self, vocabulary: str):
@@ -216,7 +218,7 @@ class WordIds:
         return ids, size
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # sorted hashes, and where each word's ids are
         self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -225,14 +227,19 @@ class WordIds:
         unique, at, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.clear()
-        index = np.array([self.known.get(h, -1) for h in unique.tolist()], dtype=np.int64)
+        near = np.searchsorted(self.known, unique)
+        index = np.full(len(unique), -1)
+        found = np.flatnonzero(near < len(self.known))
+        found = found[self.known[near[found]] == unique[found]]
+        index[found] = self.place[near[found]]
         new = np.flatnonzero(index < 0)
         if len(new):
             data = words.data.tobytes()
             spans = zip(words.start[at[new]].tolist(), words.end[at[new]].tolist())
             ids, size = self.encode([data[a:b].decode() for a, b in spans])
             index[new] = np.arange(len(new)) + len(self.known)
-            self.known.update(zip(unique[new].tolist(), index[new].tolist()))
+            self.known = np.insert(self.known, near[new], unique[new])
+            self.place = np.insert(self.place, near[new], index[new])
             self.first = np.concatenate([self.first, np.cumsum(size) + self.first[-1]])
             self.ids = np.concatenate([self.ids, ids])
         word = index[inverse]
@@ -244,7 +251,7 @@ class WordIds:
 
 @lru_cache(maxsize=1)
 def word_ids(vocabulary: str) -> WordIds:
-    """This worker's tokenizer, kept from task to task."""
+    """This worker's tokenizer. Tasks let go of it when they end, as the worker stays."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
     return WordIds(vocabulary)
 
@@ -255,7 +262,7 @@ def _tokenized(vocabulary: str, end_id: int, slot_tokens: int):
         encode, slots = word_ids(vocabulary), _Slots(slot_tokens, TaskContext.get().partitionId())
         for batch in batches:
             docs, sources, texts = batch.column("doc_id").to_pylist(), batch.column("source").to_pylist(), batch.column("text")
-            for i, j in slices(texts, 2 << 20):
+            for i, j in slices(texts, TOKENIZED_BYTES):
                 ids, first = encode(texts.slice(i, j - i))
                 for k in range(i, j):
                     own = np.append(ids[first[k - i]:first[k - i + 1]], np.int32(end_id))
@@ -264,6 +271,7 @@ def _tokenized(vocabulary: str, end_id: int, slot_tokens: int):
         yield from slots.flush(1)
         slots.rows = list(slots.loose())
         yield from slots.flush(1)
+        word_ids.cache_clear()
 
     return run
 

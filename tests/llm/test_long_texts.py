@@ -1,13 +1,15 @@
 """Texts that are hashed in pieces have the shingles of the whole text."""
 
+import os
 import random
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetlens.llm import words
+from fleetlens.llm import packing, words
 
 
 def whole(text, size):
@@ -32,3 +34,15 @@ def test_memory_of_a_long_text_stays_bounded():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(found) == 7 and peak < 40_000_000
+
+
+def test_memory_of_tokenizing_many_texts_stays_bounded(monkeypatch):
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    packing.word_ids(vocabulary)
+    docs = pa.record_batch({"doc_id": range(4000), "source": ["web"] * 4000, "text": [f"the same few words again {i} " * 60 for i in range(4000)]})  # 7 MB
+    tracemalloc.start()
+    tokens = sum(len(b.column("ids").values) for b in packing._tokenized(vocabulary, 1, 256)(iter([docs])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tokens > 4000 * 60 * 6 and peak < 60_000_000
