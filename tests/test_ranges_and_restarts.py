@@ -107,6 +107,31 @@ def test_late_sample_in_the_repeated_hour_mends_its_successor(spark, workdir):
     assert same_rows(rows_of(load.read()), rows_of(rollup.load_from_processes(samples(spark, [first, successor, late]))))
 
 
+def test_new_samples_are_rated_without_reading_them_back(spark, workdir, monkeypatch):
+    history, load = (StoredTable(spark, f"{workdir}/{n}", ddl, by_day="snapshot_datetime") for n, ddl in
+                     (("h", schemas.PROCESSES), ("l", schemas.LOAD_SUMMARY)))
+
+    def at(minute, cpu, host="n1", pid=7, day=2):
+        return (host, pid, "ann", "job", cpu, 4000, 60 * minute, day and datetime(2025, 11, day) + timedelta(minutes=minute), "x")
+
+    # Repeated samples, and some without a host, process id or time.
+    batches = [[at(0, 0), at(10, 300), at(10, 300), at(20, 500, host=None), at(20, 500, pid=None), at(5, 299, day=None)],
+               [at(5, 100), at(5, 100), at(30, 900), at(7, 120, day=None)], [at(1500, 2000)]]
+    read = []
+    monkeypatch.setattr(rollup, "load_from_processes", lambda df, job=rollup.load_from_processes: read.append(df.inputFiles()) or job(df))
+    for i, rows in enumerate(batches):
+        older = {f for f in history.read().inputFiles() if "/day=2025" in f}
+        plan_jobs.add_samples(samples(spark, rows), history, load, tag=f"s#{i}")
+        assert {f for f in read[-1] if "/h/data/" in f} == (older if i == 1 else set())
+    monkeypatch.undo()
+    stored = history.read()
+    assert stored.count() == sum(map(len, batches))
+    assert same_rows(rows_of(load.read()), rows_of(rollup.load_from_processes(stored.filter("snapshot_datetime is not null"))))
+    before = rows_of(load.read())
+    plan_jobs.add_samples(samples(spark, batches[-1]), history, load, tag="s#2")
+    assert same_rows(rows_of(load.read()), before)
+
+
 def test_a_large_day_is_written_as_several_files(spark, workdir):
     table = StoredTable(spark, f"{workdir}/t", "ts timestamp_ntz, x string", by_day="ts")
     before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
