@@ -132,6 +132,36 @@ def test_new_samples_are_rated_without_reading_them_back(spark, workdir, monkeyp
     assert same_rows(rows_of(load.read()), before)
 
 
+def test_last_samples_of_a_batch_are_taken_from_it(spark, workdir, monkeypatch):
+    history, load, last = (StoredTable(spark, f"{workdir}/{n}", ddl, by_day="snapshot_datetime") for n, ddl in
+                           (("h", schemas.PROCESSES), ("l", schemas.LOAD_SUMMARY), ("s", schemas.PROCESSES)))
+
+    def at(minute, cpu, pid=7, host="n1", user="ann", day=2):
+        return (host, pid, user, "job", cpu, 4000, 60 * minute, day and datetime(2025, 11, day) + timedelta(minutes=minute), "x")
+
+    def add(rows, tag):
+        """Returns whether only samples that were stored before were read from the history for the last ones."""
+        older, read = history.read().inputFiles(), []
+        with monkeypatch.context() as patch:
+            patch.setattr(plan_jobs, "last_samples", lambda df, job=plan_jobs.last_samples: read.extend(df.inputFiles()) or job(df))
+            plan_jobs.add_samples(samples(spark, rows), history, load, last, tag)
+        stored = history.read().filter("snapshot_datetime is not null")
+        known = ["host", "pid", "snapshot_time_epoch", "cputimes"]
+        assert same_rows(rows_of(last.read(), known), rows_of(plan_jobs.last_samples(stored), known))
+        assert same_rows(rows_of(load.read()), rows_of(rollup.load_from_processes(stored)))
+        return {f for f in read if "/h/data/" in f} <= set(older)
+
+    # Repeated samples, and some of service accounts or without a host, process id or time.
+    assert add([at(0, 0), at(10, 300), at(10, 300), at(10, 5, pid=None), at(2000, 5, user="root")], "s#0")
+    assert add([at(5, 100), at(20, 700), at(20, 700), at(20, 9, host=None), at(9, 9, day=None), at(3, 1, pid=8)], "s#1")
+    history.append(samples(spark, [at(40, 1500), at(41, 50, pid=9)]))  # by another job
+    assert add([at(30, 900)], "s#2")
+    stopped = [at(60, 1700), at(1700, 2500)]
+    history.append(samples(spark, stopped), tag="s#3")  # and then the job stopped
+    assert add(stopped, "s#3")
+    assert history.read().count() == 16
+
+
 def test_a_large_day_is_written_as_several_files(spark, workdir):
     table = StoredTable(spark, f"{workdir}/t", "ts timestamp_ntz, x string", by_day="ts")
     before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
