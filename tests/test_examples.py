@@ -244,6 +244,21 @@ def test_jobs_at_bucket_interval_lookup(spark):
     assert got == {(0, 0): [], (0, 30): ["101"], (1, 0): ["101", "102"], (2, 0): ["101", "102"], (3, 0): []}
 
 
+def test_contributors_rank_both_metrics_over_one_pass_of_the_load(spark):
+    rows = [("h0", 0, "b", "x", 2.0, 1.0), ("h0", 0, "a", "y", 2.0, None), ("h0", 0, "a", "x", 2.0, 5.0), ("h0", 0, None, "x", 3.0, 5.0),
+            ("h0", 0, "c", None, None, 0.0), ("h0", 30, "a", "x", 1.0, None), ("h1", 0, "a", "x", 9.0, 9.0), (None, 0, "a", "x", 9.0, 9.0)]
+    load = (spark.createDataFrame([(h, T0.replace(minute=m), *rest) for h, m, *rest in rows],
+                                  "host string, snapshot_datetime timestamp_ntz, username string, comm string, cpu_norm double, mem double")
+            .groupBy("host", "snapshot_datetime", "username", "comm").agg(F.sum("cpu_norm").alias("cpu_norm"), F.sum("mem").alias("mem")))
+    hosts = _hosts(spark)
+    top = timelines.top_contributors(load, hosts.union(hosts), k=3)  # a host listed twice counts once
+    assert sorted((r.metric, r.snapshot_datetime.minute, r.rank, r.username, r.comm, r.value) for r in top.collect()) == [
+        ("cpu", 0, 1, None, "x", 3.0), ("cpu", 0, 2, "a", "x", 2.0), ("cpu", 0, 3, "a", "y", 2.0), ("cpu", 30, 1, "a", "x", 1.0),
+        ("mem", 0, 1, None, "x", 5.0), ("mem", 0, 2, "a", "x", 5.0), ("mem", 0, 3, "b", "x", 1.0)]
+    plan = timelines.top_contributors(load, F.broadcast(hosts))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # for the sums and for the ranks
+
+
 def test_duplicate_audit_tells_swapped_nulls_apart(spark):
     base = (1, 1, "u1", "c", 5, 5, 0, 5, 1, 1, None, "", E0, T0, "h0")
     rows = [base, base, base,
