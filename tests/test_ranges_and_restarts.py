@@ -162,6 +162,26 @@ def test_last_samples_of_a_batch_are_taken_from_it(spark, workdir, monkeypatch):
     assert history.read().count() == 16
 
 
+def test_successors_are_only_looked_for_on_days_that_the_batch_leaves_out(spark, workdir, monkeypatch):
+    history, load, last = (StoredTable(spark, f"{workdir}/{n}", ddl, by_day="snapshot_datetime") for n, ddl in
+                           (("h", schemas.PROCESSES), ("l", schemas.LOAD_SUMMARY), ("s", schemas.PROCESSES)))
+
+    def at(day, cpu, pid=7):
+        return ("n1", pid, "ann", "job", cpu, 4000, 86400 * day, datetime(2025, 11, day), "x")
+
+    def add(*rows):
+        """Returns the changed days, and those whose last samples were read."""
+        read = []
+        with monkeypatch.context() as patch:
+            patch.setattr(last, "read", lambda days, job=last.read: read.extend(days) or job(days))
+            days = plan_jobs.add_samples(samples(spark, rows), history, load, last)
+        assert same_rows(rows_of(load.read()), rows_of(rollup.load_from_processes(history.read())))
+        return [d.day for d in days], read
+
+    assert add(at(2, 100), at(3, 900), at(3, 900), at(5, 3000), at(6, 4000), at(6, 9, pid=None)) == ([2, 3, 5, 6], [])
+    assert add(at(4, 1000), at(4, 5, pid=None)) == ([4, 5], ["2025-11-05", "2025-11-06", "2025-11-02", "2025-11-03"])
+
+
 def test_a_large_day_is_written_as_several_files(spark, workdir):
     table = StoredTable(spark, f"{workdir}/t", "ts timestamp_ntz, x string", by_day="ts")
     before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
